@@ -161,21 +161,25 @@ def parse_profiles(log: DataFrame) -> DataFrame:
     )
 
 
-def decode_messages(log: DataFrame, within: list[Column] | None = None) -> DataFrame:
+def decode_messages(log: DataFrame, dedupe: bool = True) -> DataFrame:
     """Typed messages: one row per valid distinct position of the messages log.
 
-    ``within`` lets the caller choose columns of the decoded row (for
-    example the grouping key of the next operator) on which the position
-    de-duplication is partitioned, so that its shuffle is reused.
+    With ``dedupe=False`` a position stored twice gives two equal rows; a
+    caller that shuffles the rows anyway (a keyed scan or aggregate) drops
+    the copies inside its own exchange instead of paying for a second one.
     """
     rows = parse_messages(log).filter(F.col("reason").isNull())
-    return distinct_positions(rows, within).select(*MESSAGE_COLUMNS)
+    if dedupe:
+        rows = distinct_positions(rows)
+    return rows.select(*MESSAGE_COLUMNS)
 
 
-def decode_profiles(log: DataFrame, within: list[Column] | None = None) -> DataFrame:
+def decode_profiles(log: DataFrame, dedupe: bool = True) -> DataFrame:
     """Typed profile changes: one row per upsert or delete of the users changelog."""
     rows = parse_profiles(log).filter(F.col("reason").isNull())
-    return distinct_positions(rows, within).select(*PROFILE_COLUMNS)
+    if dedupe:
+        rows = distinct_positions(rows)
+    return rows.select(*PROFILE_COLUMNS)
 
 
 def quarantine(parsed: DataFrame) -> DataFrame:

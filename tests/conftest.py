@@ -32,12 +32,12 @@ def spark():
         .config("spark.driver.memory", "6g")
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
     )
+    # Tests own their session, so they name the checkpoint folder themselves.
+    if not SparkSession.getActiveSession():
+        builder = builder.config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     apply_recommended_conf(session)
-    # Tests own their session, so they name the checkpoint folder themselves.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
 
