@@ -20,7 +20,8 @@ order (a bucket column that never decreases along the order):
    the within-bucket prefix.
 
 The rows are shuffled once; steps 2-4 move only the bucket table. Copies
-of a row (same ``unique`` columns) are removed inside the same shuffle.
+of a row are removed inside the same shuffle when ``unique`` names the
+columns that identify a row (its copies must be equal whole rows).
 """
 
 from __future__ import annotations
@@ -100,7 +101,9 @@ def prefix_scan(
     part = [*keys, _BKT]
     staged = df.withColumn(_BKT, bucket).repartition(*part)
     if unique:
-        staged = staged.dropDuplicates([*part, *unique])
+        # Copies are equal whole rows: a key-only distinct merges them
+        # inside the (key, bucket) partitioning without a new exchange.
+        staged = staged.distinct()
 
     upper = 0 if inclusive else -1
     w_in = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, upper)

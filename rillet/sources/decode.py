@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillet.sources.topics import TOPIC_POSITION, distinct_positions, text
+from rillet.sources.topics import text
 
 NULL_VALUE = "null_value"
 BAD_JSON = "bad_json"
@@ -63,13 +63,9 @@ def _get(v: Column, type_name: str) -> Column:
     return F.call_function("try_variant_get", v, F.lit("$"), F.lit(type_name))
 
 
-def parse_messages(log: DataFrame) -> DataFrame:
-    """Every stored row of the messages log with its decoded fields and ``reason``.
-
-    ``reason`` is null for a valid record. Rows stored twice are not merged
-    here; see :func:`decode_messages`.
-    """
-    parsed = log.select(
+def _staged(log: DataFrame) -> DataFrame:
+    """Envelope columns plus the value parsed once as ``_doc`` (null unless a JSON object)."""
+    return log.select(
         "topic",
         "partition",
         "offset",
@@ -77,13 +73,36 @@ def parse_messages(log: DataFrame) -> DataFrame:
         text("key").alias("key"),
         text("value").alias("value"),
         F.col("value").isNull().alias("_null"),
+        # An object is a parsed document whose first non-blank character is
+        # a brace; checking the text avoids walking the whole document.
         F.expr(
             "CASE WHEN is_valid_utf8(cast(value AS string)) "
+            "AND (startswith(cast(value AS string), '{') OR cast(value AS string) RLIKE '^[ \\t\\r\\n]*[{]') "
             "THEN try_parse_json(cast(value AS string)) END"
         ).alias("_doc"),
     )
+
+
+def _barrier(df: DataFrame) -> DataFrame:
+    """Stop Catalyst from inlining the parse into later filters.
+
+    A filter on ``reason`` would otherwise be pushed below the projection
+    with the parse substituted into every field check -- a dozen parses per
+    record. Filters are not pushed through a generator's output, so the
+    row passes through a one-element ``inline`` and is parsed exactly once.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
+
+
+def parse_messages(log: DataFrame) -> DataFrame:
+    """Every stored row of the messages log with its decoded fields and ``reason``.
+
+    ``reason`` is null for a valid record. Rows stored twice are not merged
+    here; see :func:`decode_messages`. ``value`` keeps the raw text for the
+    quarantine and is pruned away when not selected.
+    """
+    parsed = _staged(log)
     doc = F.col("_doc")
-    is_obj = F.call_function("schema_of_variant", doc).startswith("OBJECT")
     f_time, f_user, f_topic, f_rate = (
         _field("_doc", "time"),
         _field("_doc", "userId"),
@@ -94,22 +113,24 @@ def parse_messages(log: DataFrame) -> DataFrame:
     typed = _is_int(f_time, False) & _is_text(f_user, True) & _is_text(f_topic, False) & _is_int(f_rate, True)
     reason = (
         F.when(F.col("_null"), F.lit(NULL_VALUE))
-        .when(doc.isNull() | ~is_obj, F.lit(BAD_JSON))
+        .when(doc.isNull(), F.lit(BAD_JSON))
         .when(missing, F.lit(MISSING_FIELD))
         .when(~typed, F.lit(BAD_TYPE))
     )
-    return parsed.select(
-        "topic",
-        "partition",
-        "offset",
-        "ts",
-        "key",
-        "value",
-        _get(f_time, "bigint").alias("time"),
-        _get(f_user, "string").alias("user_id"),
-        _get(f_topic, "string").alias("subject"),
-        _get(f_rate, "int").alias("rate"),
-        reason.alias("reason"),
+    return _barrier(
+        parsed.select(
+            "topic",
+            "partition",
+            "offset",
+            "ts",
+            "key",
+            "value",
+            _get(f_time, "bigint").alias("time"),
+            _get(f_user, "string").alias("user_id"),
+            _get(f_topic, "string").alias("subject"),
+            _get(f_rate, "int").alias("rate"),
+            reason.alias("reason"),
+        )
     )
 
 
@@ -119,21 +140,8 @@ def parse_profiles(log: DataFrame) -> DataFrame:
     A null value with a key is a delete (valid). A null value without a key
     cannot delete anything and is quarantined as ``null_value``.
     """
-    parsed = log.select(
-        "topic",
-        "partition",
-        "offset",
-        F.col("timestamp").alias("ts"),
-        text("key").alias("key"),
-        text("value").alias("value"),
-        F.col("value").isNull().alias("_null"),
-        F.expr(
-            "CASE WHEN is_valid_utf8(cast(value AS string)) "
-            "THEN try_parse_json(cast(value AS string)) END"
-        ).alias("_doc"),
-    )
+    parsed = _staged(log)
     doc = F.col("_doc")
-    is_obj = F.call_function("schema_of_variant", doc).startswith("OBJECT")
     f_user, f_rank, f_age = _field("_doc", "userId"), _field("_doc", "rank"), _field("_doc", "age")
     missing = _absent(f_user) | _absent(f_rank)
     age_ok = _absent(f_age) | _is_int(f_age, True)
@@ -142,44 +150,46 @@ def parse_profiles(log: DataFrame) -> DataFrame:
     reason = (
         F.when(deleted, F.lit(None).cast("string"))
         .when(F.col("_null"), F.lit(NULL_VALUE))
-        .when(doc.isNull() | ~is_obj, F.lit(BAD_JSON))
+        .when(doc.isNull(), F.lit(BAD_JSON))
         .when(missing, F.lit(MISSING_FIELD))
         .when(~typed, F.lit(BAD_TYPE))
     )
-    return parsed.select(
-        "topic",
-        "partition",
-        "offset",
-        "ts",
-        "key",
-        "value",
-        F.when(~deleted, _get(f_user, "string")).alias("user_id"),
-        F.when(~deleted, _get(f_rank, "int")).alias("rank"),
-        F.when(~deleted, _get(f_age, "int")).alias("age"),
-        deleted.alias("deleted"),
-        reason.alias("reason"),
+    return _barrier(
+        parsed.select(
+            "topic",
+            "partition",
+            "offset",
+            "ts",
+            "key",
+            "value",
+            F.when(~deleted, _get(f_user, "string")).alias("user_id"),
+            F.when(~deleted, _get(f_rank, "int")).alias("rank"),
+            F.when(~deleted, _get(f_age, "int")).alias("age"),
+            deleted.alias("deleted"),
+            reason.alias("reason"),
+        )
     )
 
 
 def decode_messages(log: DataFrame, dedupe: bool = True) -> DataFrame:
     """Typed messages: one row per valid distinct position of the messages log.
 
+    Copies of a position are equal whole rows, so they are merged with a
+    key-only ``distinct`` over the narrow typed columns (a hash aggregate
+    that reduces map-side) rather than by keeping the first of each column.
+
     With ``dedupe=False`` a position stored twice gives two equal rows; a
     caller that shuffles the rows anyway (a keyed scan or aggregate) drops
     the copies inside its own exchange instead of paying for a second one.
     """
-    rows = parse_messages(log).filter(F.col("reason").isNull())
-    if dedupe:
-        rows = distinct_positions(rows)
-    return rows.select(*MESSAGE_COLUMNS)
+    rows = parse_messages(log).filter(F.col("reason").isNull()).select(*MESSAGE_COLUMNS)
+    return rows.distinct() if dedupe else rows
 
 
 def decode_profiles(log: DataFrame, dedupe: bool = True) -> DataFrame:
     """Typed profile changes: one row per upsert or delete of the users changelog."""
-    rows = parse_profiles(log).filter(F.col("reason").isNull())
-    if dedupe:
-        rows = distinct_positions(rows)
-    return rows.select(*PROFILE_COLUMNS)
+    rows = parse_profiles(log).filter(F.col("reason").isNull()).select(*PROFILE_COLUMNS)
+    return rows.distinct() if dedupe else rows
 
 
 def quarantine(parsed: DataFrame) -> DataFrame:
@@ -188,8 +198,7 @@ def quarantine(parsed: DataFrame) -> DataFrame:
     The filter runs before the de-duplication shuffle, so only the (rare)
     bad records and their raw text are shuffled.
     """
-    bad = parsed.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
-    return distinct_positions(bad)
+    return parsed.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS).distinct()
 
 
 def message_quarantine(log: DataFrame) -> DataFrame:

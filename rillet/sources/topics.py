@@ -49,8 +49,19 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """Read a landed topic log with its explicit schema (no inference)."""
-    return spark.read.schema(LOG_SCHEMA).parquet(path)
+    """Read a landed topic log with its explicit schema (no inference).
+
+    Decoding JSON costs far more CPU than reading the bytes. When the files
+    give fewer scan splits than the cluster has cores (a small log in a few
+    large row groups), the raw records are spread round-robin first so the
+    decoding uses every core; a large log already has enough splits and is
+    decoded where it is read.
+    """
+    df = spark.read.schema(LOG_SCHEMA).parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def read_log_stream(
@@ -93,34 +104,27 @@ def text(c: Column | str) -> Column:
     return F.col(c).cast("string") if isinstance(c, str) else c.cast("string")
 
 
-def distinct_positions(log: DataFrame, within: list[Column] | None = None) -> DataFrame:
+def distinct_positions(log: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset).
 
-    Copies of a position are equal whole rows, so any column of the row can
-    join the grouping key. ``within`` names such columns: the rows are then
-    hash-partitioned on them first, and the same exchange serves a later
-    aggregate or window keyed on ``within`` (one shuffle instead of two).
+    Rows equal in topic, partition and offset are copies of one record,
+    whole rows alike, so a key-only ``distinct`` merges them: a hash
+    aggregate reduced map-side, with no per-column ``first`` buffers.
     """
-    if within:
-        names = [f"_w{i}" for i in range(len(within))]
-        staged = log.select("*", *[c.alias(n) for c, n in zip(within, names)])
-        return (
-            staged.repartition(*names)
-            .dropDuplicates([*names, *TOPIC_POSITION])
-            .drop(*names)
-        )
-    return log.dropDuplicates(TOPIC_POSITION)
+    return log.distinct()
 
 
 def raw_records(log: DataFrame) -> DataFrame:
     """Distinct records with key and value decoded as text, nothing parsed."""
-    return distinct_positions(log).select(
-        "topic",
-        "partition",
-        "offset",
-        "timestamp",
-        text("key").alias("key"),
-        text("value").alias("value"),
+    return distinct_positions(
+        log.select(
+            "topic",
+            "partition",
+            "offset",
+            "timestamp",
+            text("key").alias("key"),
+            text("value").alias("value"),
+        )
     )
 
 
