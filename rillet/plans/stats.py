@@ -7,11 +7,14 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+
+from rillet.plans.sqlparts import WITH_TYPED, floor_to, ms, trunc_div, trunc_mean, ts_of_ms
 from pyspark.sql import types as T
 
 from rillet.functions import formats
 from rillet.plans.common import messages
 from rillet.plans.profiles import merge_profiles
+from rillet.plans.profiles import merged_sql as profile_sql_merged
 
 
 def _means(s, n):
@@ -137,3 +140,55 @@ def subject_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return grouped.filter(F.col("variant_count") >= 2).select(
         "normal_form", F.array_sort("_v").alias("variants"), "variant_count", "message_count"
     )
+
+
+# Reference SQL (DuckDB) for the queries above; see rillet.plans.sqlparts.
+_HOUR = ts_of_ms(floor_to("time", 3_600_000))
+_DAY = "(DATE '1970-01-01' + CAST(floor(time / 86400000) AS INTEGER))"
+
+SUBJECT_TRUNCATED_MEAN_SQL = f"""{WITH_TYPED}
+SELECT subject, CAST(sum(rate) AS BIGINT) AS rate_sum, count(*) AS message_count,
+  {trunc_mean("sum(rate)", "count(*)")} AS truncated_mean, avg(rate) AS exact_mean
+FROM messages GROUP BY subject"""
+
+SUBJECT_DAILY_STATS_SQL = f"""{WITH_TYPED}
+SELECT subject, {_DAY} AS day, count(*) AS messages, count(DISTINCT user_id) AS distinct_users,
+  min(rate) AS min_rate, max(rate) AS max_rate,
+  {trunc_mean("sum(rate)", "count(*)")} AS truncated_mean, avg(rate) AS exact_mean
+FROM messages GROUP BY subject, {_DAY}"""
+
+TOP_SUBJECTS_PER_HOUR_SQL = f"""{WITH_TYPED},
+c AS (SELECT {_HOUR} AS hour, subject, count(*) AS messages FROM messages GROUP BY 1, 2),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY hour ORDER BY messages DESC, subject) AS INTEGER) AS rank FROM c)
+SELECT hour, rank, subject, messages FROM r WHERE rank <= 5"""
+
+TOP_USERS_BY_MESSAGES_SQL = f"""{WITH_TYPED},
+c AS (SELECT user_id, count(*) AS messages FROM messages GROUP BY 1),
+r AS (SELECT *, CAST(row_number() OVER (ORDER BY messages DESC, user_id) AS INTEGER) AS rank FROM c)
+SELECT rank, user_id, messages, CAST(messages AS DOUBLE) / (SELECT count(*) FROM messages) AS share
+FROM r WHERE rank <= 100"""
+
+HOURLY_ACTIVE_USERS_SQL = f"""{WITH_TYPED}
+SELECT {_HOUR} AS hour, count(*) AS messages, count(DISTINCT user_id) AS active_users,
+  count(DISTINCT subject) AS subjects
+FROM messages GROUP BY 1"""
+
+USER_ACTIVITY_SUMMARY_SQL_TEMPLATE = """{with_merged},
+per_user AS (
+  SELECT user_id, count(*) AS messages, CAST(sum(rate) AS BIGINT) AS rate_sum,
+    {trunc} AS truncated_mean, avg(rate) AS exact_mean, min(time) AS first_time, max(time) AS last_time,
+    count(DISTINCT subject) AS distinct_subjects
+  FROM messages GROUP BY user_id
+)
+SELECT p.*, c.rank AS current_rank, c.age AS current_age FROM per_user p LEFT JOIN current c USING (user_id)"""
+
+SUBJECT_VARIANTS_SQL = f"""{WITH_TYPED},
+s AS (SELECT subject, count(*) AS n FROM messages GROUP BY subject),
+f AS (SELECT *, lower(trim(nfc_normalize(subject))) AS normal_form FROM s)
+SELECT normal_form, list_sort(list(subject)) AS variants, CAST(count(*) AS INTEGER) AS variant_count,
+  CAST(sum(n) AS BIGINT) AS message_count
+FROM f GROUP BY normal_form HAVING count(*) >= 2"""
+
+USER_ACTIVITY_SUMMARY_SQL = USER_ACTIVITY_SUMMARY_SQL_TEMPLATE.format(
+    with_merged=f"{WITH_TYPED}, {profile_sql_merged()}", trunc=trunc_mean("sum(rate)", "count(*)")
+)

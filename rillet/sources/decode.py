@@ -207,3 +207,99 @@ def message_quarantine(log: DataFrame) -> DataFrame:
 
 def profile_quarantine(log: DataFrame) -> DataFrame:
     return quarantine(parse_profiles(log))
+
+
+# Reference SQL (DuckDB dialect) for the decoders, written independently
+# of the VARIANT-based Spark code: DuckDB's JSON functions classify each
+# field. The views ``message_log`` and ``profile_log`` hold the landed logs.
+# ``decoded_messages`` / ``decoded_profiles`` carry every distinct record
+# with its reason; the typed tables are the rows whose reason is null.
+_JSON_INT = "json_type(doc, '$.{f}') IN ('BIGINT', 'UBIGINT') AND try_cast(json_extract(doc, '$.{f}') AS BIGINT) IS NOT NULL"
+_JSON_INT32 = (
+    "json_type(doc, '$.{f}') IN ('BIGINT', 'UBIGINT') "
+    "AND try_cast(json_extract(doc, '$.{f}') AS BIGINT) BETWEEN -2147483648 AND 2147483647"
+)
+_ABSENT = "coalesce(json_type(doc, '$.{f}'), 'NULL') = 'NULL'"
+
+DECODED_MESSAGES_SQL = f"""
+decoded_messages AS (
+  SELECT 'messages' AS topic, "partition", "offset", ts, key,
+    CASE WHEN reason IS NULL THEN CAST(json_extract(doc, '$.time') AS BIGINT) END AS time,
+    CASE WHEN reason IS NULL THEN json_extract_string(doc, '$.userId') END AS user_id,
+    CASE WHEN reason IS NULL THEN json_extract_string(doc, '$.topic') END AS subject,
+    CASE WHEN reason IS NULL THEN CAST(json_extract(doc, '$.rate') AS INTEGER) END AS rate,
+    value, reason
+  FROM (
+    SELECT *,
+      CASE
+        WHEN value IS NULL THEN 'null_value'
+        WHEN doc IS NULL THEN 'bad_json'
+        WHEN {_ABSENT.format(f='time')} OR {_ABSENT.format(f='userId')}
+          OR {_ABSENT.format(f='topic')} OR {_ABSENT.format(f='rate')} THEN 'missing_field'
+        WHEN NOT ({_JSON_INT.format(f='time')})
+          OR json_type(doc, '$.userId') <> 'VARCHAR' OR json_extract_string(doc, '$.userId') = ''
+          OR json_type(doc, '$.topic') <> 'VARCHAR'
+          OR NOT ({_JSON_INT32.format(f='rate')}) THEN 'bad_type'
+      END AS reason
+    FROM (
+      SELECT *, CASE WHEN value IS NOT NULL AND json_valid(value) AND json_type(value) = 'OBJECT'
+                     THEN value END AS doc
+      FROM (
+        SELECT DISTINCT "partition", "offset", "timestamp" AS ts,
+          decode(key) AS key, decode(value) AS value
+        FROM message_log
+      )
+    )
+  )
+)"""
+
+DECODED_PROFILES_SQL = f"""
+decoded_profiles AS (
+  SELECT 'users' AS topic, "partition", "offset", ts, key,
+    CASE WHEN reason IS NULL AND NOT deleted THEN json_extract_string(doc, '$.userId') END AS user_id,
+    CASE WHEN reason IS NULL AND NOT deleted THEN CAST(json_extract(doc, '$.rank') AS INTEGER) END AS rank,
+    CASE WHEN reason IS NULL AND NOT deleted THEN TRY_CAST(json_extract(doc, '$.age') AS INTEGER) END AS age,
+    deleted, value, reason
+  FROM (
+    SELECT *,
+      CASE
+        WHEN deleted THEN NULL
+        WHEN value IS NULL THEN 'null_value'
+        WHEN doc IS NULL THEN 'bad_json'
+        WHEN {_ABSENT.format(f='userId')} OR {_ABSENT.format(f='rank')} THEN 'missing_field'
+        WHEN json_type(doc, '$.userId') <> 'VARCHAR' OR json_extract_string(doc, '$.userId') = ''
+          OR NOT ({_JSON_INT32.format(f='rank')})
+          OR NOT ({_ABSENT.format(f='age')} OR ({_JSON_INT32.format(f='age')})) THEN 'bad_type'
+      END AS reason
+    FROM (
+      SELECT *, value IS NULL AND key IS NOT NULL AS deleted,
+        CASE WHEN value IS NOT NULL AND json_valid(value) AND json_type(value) = 'OBJECT'
+             THEN value END AS doc
+      FROM (
+        SELECT DISTINCT "partition", "offset", "timestamp" AS ts,
+          decode(key) AS key, decode(value) AS value
+        FROM profile_log
+      )
+    )
+  )
+)"""
+
+# Typed views over the two CTEs above.
+TYPED_SQL = f"""
+{DECODED_MESSAGES_SQL},
+{DECODED_PROFILES_SQL},
+messages AS (
+  SELECT "partition", "offset", ts, key, time, user_id, subject, rate
+  FROM decoded_messages WHERE reason IS NULL
+),
+profile_changes AS (
+  SELECT "partition", "offset", ts, key, user_id, rank, age, deleted
+  FROM decoded_profiles WHERE reason IS NULL
+)"""
+
+DECODE_MESSAGES_SQL = f"WITH {TYPED_SQL}\nSELECT * FROM messages"
+DECODE_PROFILES_SQL = f"WITH {TYPED_SQL}\nSELECT * FROM profile_changes"
+QUARANTINE_RECORDS_SQL = f"""WITH {TYPED_SQL}
+SELECT topic, "partition", "offset", key, value, reason FROM decoded_messages WHERE reason IS NOT NULL
+UNION ALL
+SELECT topic, "partition", "offset", key, value, reason FROM decoded_profiles WHERE reason IS NOT NULL"""
