@@ -15,11 +15,19 @@ def test_fold_equals_windowed_mean(spark, odd_dir):
 
 
 def test_fold_authors_newest_first(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    from rillet.operators.windows import assign_ts_windows
+    from rillet.plans.common import messages
+
     f = custom.custom_fold(spark, odd_dir).select("subject", "window_start", "authors")
-    u = windows.users_posting_message  # event-time windows differ, so compare per-window order on record time
-    del u
-    for r in f.limit(50).collect():
-        assert isinstance(r.authors, list) and len(r.authors) >= 1
+    m = assign_ts_windows(messages(spark, odd_dir), "ts", "10 seconds")
+    want = m.groupBy("subject", "window_start").agg(
+        F.sort_array(F.collect_list(F.struct("ts", "partition", "offset", "user_id")), asc=False).alias("l")
+    ).select("subject", "window_start", F.transform("l", lambda x: x["user_id"]).alias("authors"))
+    assert sorted((r[0], r[1], tuple(r[2])) for r in f.collect()) == sorted(
+        (r[0], r[1], tuple(r[2])) for r in want.collect()
+    )
 
 
 def test_window_apply_equals_sliding_count(spark, odd_dir):
