@@ -9,13 +9,12 @@ return what the dedicated queries return, which is how they are tested.
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rillet.operators import custom
+from rillet.operators import custom, steps
 from rillet.operators.windows import assign_ms_windows, assign_ts_windows
 from rillet.plans.common import arrival, messages, profile_changes
 
@@ -92,26 +91,11 @@ def custom_window_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _mean_filter_step(key: tuple, state: tuple[int, int], rows: pd.DataFrame):
-    """Keep a row when no earlier row exists or trunc(earlier mean) > rate + 1; count every row."""
-    s0, n0 = state
-    rate = rows["rate"].to_numpy(dtype=np.int64)
-    prior_sum = s0 + np.concatenate(([0], np.cumsum(rate)[:-1]))
-    prior_n = n0 + np.arange(len(rate), dtype=np.int64)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        q = np.where(prior_n > 0, np.trunc(prior_sum / np.maximum(prior_n, 1)), 0).astype(np.int64)
-    # Exact truncated division for large sums, without float rounding.
-    q = np.where(prior_n > 0, np.sign(prior_sum) * (np.abs(prior_sum) // np.maximum(prior_n, 1)), 0)
-    keep = (prior_n == 0) | (q > rate + 1)
-    new_state = (int(s0 + rate.sum()), int(n0 + len(rate)))
-    return new_state, rows.loc[keep, ["partition", "offset", "user_id", "subject", "rate", "time"]]
-
-
 def custom_stateful_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-subject running-mean filter as a keyed state machine with (sum, count) state."""
     m = messages(spark, tables_dir).select("partition", "offset", "ts", "user_id", "subject", "rate", "time")
     return custom.keyed_state(
-        m, "subject", ["ts", "partition", "offset"], _mean_filter_step, lambda: (0, 0), LOW_RANK_SCHEMA
+        m, "subject", ["ts", "partition", "offset"], steps.mean_filter_step, lambda: (0, 0), LOW_RANK_SCHEMA
     )
 
 
