@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillet.session import path_exists
 from rillet.sources import decode, topics
 
 # The order in which records arrived, used by every order-sensitive query.
@@ -15,13 +16,39 @@ def arrival() -> list[Column]:
     return [F.col(c) for c in ARRIVAL]
 
 
+# Typed tables that a decode job may have written into a tables folder.
+TYPED_MESSAGES = "messages"
+TYPED_PROFILE_CHANGES = "profile_changes"
+
+
 def messages(spark: SparkSession, tables_dir: str, dedupe: bool = True) -> DataFrame:
+    """Decoded messages of a tables folder.
+
+    When the folder holds the typed messages table written by a decode job,
+    it is read directly (already validated and free of copies); otherwise
+    the raw log is decoded.
+    """
+    typed = f"{tables_dir.rstrip('/')}/{TYPED_MESSAGES}"
+    if path_exists(spark, typed):
+        return spark.read.schema(MESSAGES_SCHEMA).parquet(typed)
     return decode.decode_messages(topics.read_messages_log(spark, tables_dir), dedupe=dedupe)
 
 
 def profile_changes(spark: SparkSession, tables_dir: str, dedupe: bool = True) -> DataFrame:
+    """Decoded profile changes of a tables folder (the typed table when present)."""
+    typed = f"{tables_dir.rstrip('/')}/{TYPED_PROFILE_CHANGES}"
+    if path_exists(spark, typed):
+        return spark.read.schema(PROFILE_CHANGES_SCHEMA).parquet(typed)
     return decode.decode_profiles(topics.read_profiles_log(spark, tables_dir), dedupe=dedupe)
 
 
+MESSAGES_SCHEMA = (
+    "partition int, offset bigint, ts timestamp, key string, time bigint, user_id string, subject string, rate int"
+)
+PROFILE_CHANGES_SCHEMA = (
+    "partition int, offset bigint, ts timestamp, key string, user_id string, rank int, age int, deleted boolean"
+)
+
+
 def snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topics.read_snapshot(spark, tables_dir)

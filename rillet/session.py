@@ -56,3 +56,67 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     if unique:
         segs.append(uuid.uuid4().hex)
     return "/".join([base, *segs])
+
+
+def hadoop_fs(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path`` and the path object (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = hadoop_fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file: written under a hidden name, then renamed into place.
+
+    ``path`` must not exist yet; readers see either no file or the whole file.
+    """
+    fs, p = hadoop_fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    tmp = jvm.org.apache.hadoop.fs.Path(p.getParent(), "." + p.getName() + "." + uuid.uuid4().hex + ".tmp")
+    out = fs.create(tmp, True)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+    if not fs.rename(tmp, p):
+        raise RuntimeError(f"could not publish {path}")
+
+
+def publish(spark: SparkSession, root: str, target: str) -> None:
+    """Make ``target`` the current version of ``root`` (an atomic, append-only pointer)."""
+    import time
+
+    name = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex}"
+    fs, p = hadoop_fs(spark, f"{root}/_published")
+    fs.mkdirs(p)
+    write_text_atomically(spark, f"{root}/_published/{name}", target)
+
+
+def published(spark: SparkSession, root: str) -> str | None:
+    """The target most recently published under ``root``."""
+    fs, p = hadoop_fs(spark, f"{root}/_published")
+    if not fs.exists(p):
+        return None
+    names = sorted(st.getPath().getName() for st in fs.listStatus(p) if not st.getPath().getName().startswith("."))
+    return read_text(spark, f"{root}/_published/{names[-1]}") if names else None
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    fs, p = hadoop_fs(spark, path)
+    if not fs.exists(p):
+        return None
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(p)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        return "\n".join(lines)
+    finally:
+        stream.close()

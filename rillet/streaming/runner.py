@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rillet.session import work_path
+from rillet.session import hadoop_fs, work_path
 from rillet.sources import topics
 
 # Copies of a record share its broker timestamp, so positions are
@@ -70,9 +70,7 @@ def end_marker_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+    return hadoop_fs(spark, path)
 
 
 def mark_started(spark: SparkSession, folder: str) -> None:
