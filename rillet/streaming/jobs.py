@@ -429,3 +429,84 @@ def low_rating_users_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_dir(spark, "low_rating_users")
     run_available(start_low_rating_users(spark, stream_path(tables_dir, topics.MESSAGES_LOG), f"{root}/out", f"{root}/ck"))
     return read_low_rating_table(spark, f"{root}/out")
+
+
+# -- explicit late-row accounting ---------------------------------------------
+
+DROPPED_SCHEMA = (
+    "partition int, offset long, user_id string, subject string, time long, watermark long, lateness_ms long, batch int"
+)
+WINDOW_COUNT_SCHEMA = "subject string, window_start long, message_count long, batch int"
+
+
+def _earlier_max_time(spark: SparkSession, out: str, batch_id: int) -> int | None:
+    fs, p = runner._hadoop_fs(spark, f"{out}/progress")
+    if not fs.exists(p):
+        return None
+    prog = spark.read.schema("max_time long, batch int").parquet(f"{out}/progress")
+    row = prog.filter(F.col("batch") < batch_id).agg(F.max("max_time")).first()
+    return None if row is None else row[0]
+
+
+def start_watermark_drops(
+    spark: SparkSession,
+    source: str,
+    out: str,
+    checkpoint: str,
+    delay_ms: int = 2_000,
+    size_ms: int = 10_000,
+    trigger: dict | None = None,
+    max_files: int | None = None,
+) -> StreamingQuery:
+    """Event-time windows with a short watermark, naming every message dropped as late.
+
+    The watermark of a micro-batch is the newest payload time of all
+    earlier batches minus ``delay_ms`` -- the rule Spark applies to
+    event-time aggregates. Messages behind it go to ``out/dropped`` with
+    the watermark they missed; the others are counted per subject and
+    ``size_ms`` window in ``out/windows``. Each batch also records its
+    newest time in ``out/progress``; all three are written per batch id,
+    so a replayed batch makes the same decision and replaces its own output.
+    """
+    rows = dedupe_positions(_messages(spark, source, max_files)).filter(F.col("reason").isNull()).select(
+        "partition", "offset", "ts", "user_id", "subject", "time"
+    )
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            earlier = _earlier_max_time(spark, out, batch_id)
+            wm = None if earlier is None else earlier - delay_ms
+            late = F.lit(False) if wm is None else F.col("time") < F.lit(wm)
+            batch.filter(late).select(
+                "partition", "offset", "user_id", "subject", "time",
+                F.lit(wm).cast("long").alias("watermark"),
+                (F.lit(wm) - F.col("time")).cast("long").alias("lateness_ms"),
+            ).write.mode("overwrite").parquet(f"{out}/dropped/batch={batch_id}")
+            accepted = batch.filter(~late)
+            accepted.groupBy(
+                "subject", (F.col("time") - F.pmod(F.col("time"), F.lit(size_ms))).alias("window_start")
+            ).agg(F.count(F.lit(1)).alias("message_count")).write.mode("overwrite").parquet(
+                f"{out}/windows/batch={batch_id}"
+            )
+            batch.agg(F.max("time").alias("max_time")).write.mode("overwrite").parquet(
+                f"{out}/progress/batch={batch_id}"
+            )
+        finally:
+            batch.unpersist()
+
+    return _start(rows.writeStream.foreachBatch(step), checkpoint, trigger)
+
+
+def read_dropped(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.schema(DROPPED_SCHEMA).parquet(f"{out}/dropped")
+
+
+def read_window_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Counted messages per subject and window, summed over batches."""
+    return (
+        spark.read.schema(WINDOW_COUNT_SCHEMA)
+        .parquet(f"{out}/windows")
+        .groupBy("subject", "window_start")
+        .agg(F.sum("message_count").alias("message_count"))
+    )

@@ -138,3 +138,32 @@ def test_windows_close_at_end_of_input(spark, landed):
     # Only the re-delivered copies arrive behind the watermark; dropping them is right.
     assert runner.dropped_by_watermark(q) + runner.dropped_by_watermark(q2) <= 5
     assert _rows(got) == _rows(want)
+
+
+def test_watermark_drops_match_replay(spark, landed):
+    from tests.reference_model import decode_message
+
+    root, files = landed
+    src = _stage(root / "wm", files["messages"], "messages", PARTS)
+    out, ck = str(root / "run-wm" / "out"), str(root / "run-wm" / "ck")
+    runner.run_available(jobs.start_watermark_drops(spark, src, out, ck, delay_ms=2000, max_files=1))
+    got = {(r.partition, r.offset): (r.batch, r.watermark) for r in jobs.read_dropped(spark, out).collect()}
+    # Replay: batch i sees file i; copies of earlier positions never reach it.
+    seen, newest, want = set(), None, {}
+    for i, f in enumerate(files["messages"]):
+        batch = []
+        for r in pq.read_table(f).to_pylist():
+            pos = (r["partition"], r["offset"])
+            fields, reason = decode_message(r["key"], r["value"])
+            if reason or pos in seen:
+                continue
+            seen.add(pos)
+            batch.append((pos, fields[0]))
+        wm = None if newest is None else newest - 2000
+        for pos, t in batch:
+            if wm is not None and t < wm:
+                want[pos] = (i, wm)
+        times = [t for _, t in batch]
+        if times:
+            newest = max(times) if newest is None else max(newest, max(times))
+    assert got == want
