@@ -61,6 +61,6 @@ def _negate(c: Column) -> Column:
     return -c
 
 
-def change_bucket(is_base: Column, ts: Column, width_ms: int = scan.DEFAULT_BUCKET_MS) -> Column:
+def change_bucket(is_base: Column, ts: Column, width_ms: int) -> Column:
     """Scan bucket of a change: base-table rows first, then log changes by time."""
     return F.when(is_base, F.lit(BASE_BUCKET)).otherwise(scan.ts_bucket(ts, width_ms))

@@ -37,6 +37,19 @@ DEFAULT_BUCKET_MS = 60_000
 
 _BKT = "_scan_bucket"
 
+# Session setting that overrides the bucket width, in milliseconds.
+BUCKET_CONF = "rillet.scan.bucketMs"
+
+
+def bucket_width(spark) -> int:
+    """Bucket width for scans: ``rillet.scan.bucketMs`` if set, else one minute.
+
+    Narrower buckets spread a hot key over more tasks; wider ones make the
+    per-bucket totals table smaller. Size it so that the hottest key's
+    rows in one bucket fit a task comfortably.
+    """
+    return int(spark.conf.get(BUCKET_CONF, str(DEFAULT_BUCKET_MS)))
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -66,7 +79,7 @@ def last(c: Column) -> Measure:
     return Measure("last", c)
 
 
-def time_bucket(ms: Column, width_ms: int = DEFAULT_BUCKET_MS) -> Column:
+def time_bucket(ms: Column, width_ms: int) -> Column:
     """Bucket of an epoch-millisecond value; never decreases as ``ms`` grows.
 
     Only monotonicity matters for a bucket, so a floored double division is
@@ -75,7 +88,7 @@ def time_bucket(ms: Column, width_ms: int = DEFAULT_BUCKET_MS) -> Column:
     return F.floor(ms / F.lit(width_ms)).cast("long")
 
 
-def ts_bucket(ts: Column, width_ms: int = DEFAULT_BUCKET_MS) -> Column:
+def ts_bucket(ts: Column, width_ms: int) -> Column:
     """Bucket of a timestamp; never decreases as ``ts`` grows."""
     return time_bucket(F.unix_millis(ts), width_ms)
 

@@ -84,7 +84,7 @@ def subject_transitions(m: DataFrame) -> DataFrame:
         m.select("partition", "offset", "ts", "user_id", "subject"),
         ["user_id"],
         arrival(),
-        scan.ts_bucket(F.col("ts")),
+        scan.ts_bucket(F.col("ts"), scan.bucket_width(m.sparkSession)),
         {"prev_subject": scan.last(F.col("subject"))},
         inclusive=False,
         unique=["partition", "offset"],
