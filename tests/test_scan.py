@@ -81,3 +81,29 @@ def test_global_prefix_without_keys(spark):
     ).collect()
     model = _model(rows, False)
     assert all(g.mx == model[g.i][2] for g in got)
+
+
+def test_hot_key_is_spread_over_tasks(spark):
+    # Made-up data: one key holds a third of the rows, spread over an hour.
+    n = 30_000
+    df = spark.range(n).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 500).cast("string"))).alias("k"),
+        (F.col("id") * 120).alias("t"),
+        F.col("id").alias("i"),
+    )
+    out = scan.prefix_scan(
+        df, ["k"], [F.col("t"), F.col("i")], scan.time_bucket(F.col("t"), 60_000), {"n": scan.count()}
+    )
+    hot = out.filter(F.col("k") == "hot").withColumn("task", F.spark_partition_id())
+    # Small test data would be coalesced into one partition by adaptive
+    # execution; keep the hash partitioning visible.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        per_task = hot.groupBy("task").count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(per_task) > 4
+    assert max(r["count"] for r in per_task) < n / 3 / 2
+    # The running count stays exact across the buckets.
+    counts = sorted(r.n for r in out.filter(F.col("k") == "hot").select("n").collect())
+    assert counts == list(range(1, n // 3 + 1))
