@@ -8,13 +8,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rillet.plans.sqlparts import WITH_TYPED, floor_to, ms, trunc_div, trunc_mean, ts_of_ms
 from pyspark.sql import types as T
 
 from rillet.functions import formats
 from rillet.plans.common import messages
 from rillet.plans.profiles import merge_profiles
 from rillet.plans.profiles import merged_sql as profile_sql_merged
+from rillet.plans.sqlparts import WITH_TYPED, floor_to, trunc_mean, ts_of_ms
 
 
 def _means(s, n):
