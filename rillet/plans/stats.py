@@ -192,3 +192,83 @@ FROM f GROUP BY normal_form HAVING count(*) >= 2"""
 USER_ACTIVITY_SUMMARY_SQL = USER_ACTIVITY_SUMMARY_SQL_TEMPLATE.format(
     with_merged=f"{WITH_TYPED}, {profile_sql_merged()}", trunc=trunc_mean("sum(rate)", "count(*)")
 )
+
+
+HOT_SHARE = 0.01
+
+
+def hot_keys(spark: SparkSession, tables_dir: str, share: float = HOT_SHARE) -> DataFrame:
+    """Keys holding at least ``share`` of a log's records, per kind of key.
+
+    Kinds: the record key, the payload user id and the subject of
+    messages, and the record key of profile changes. These are the keys
+    that would serialise a plain per-key window; knowing them sizes the
+    scan buckets. Counts are exact, map-side reduced aggregates.
+    """
+    from rillet.plans.common import profile_changes
+
+    m = messages(spark, tables_dir)
+    p = profile_changes(spark, tables_dir)
+    keyed = (
+        m.select(F.lit("messages").alias("topic"), F.lit("record_key").alias("kind"), F.col("key").alias("value"))
+        .unionByName(m.select(F.lit("messages").alias("topic"), F.lit("payload_user").alias("kind"), F.col("user_id").alias("value")))
+        .unionByName(m.select(F.lit("messages").alias("topic"), F.lit("subject").alias("kind"), F.col("subject").alias("value")))
+        .unionByName(p.select(F.lit("users").alias("topic"), F.lit("record_key").alias("kind"), F.col("key").alias("value")))
+    )
+    counts = keyed.groupBy("topic", "kind", "value").agg(F.count(F.lit(1)).alias("records"))
+    totals = counts.groupBy("topic", "kind").agg(F.sum("records").alias("_all"))
+    # ``totals`` has one row per (topic, kind): four rows, so the join is cheap
+    # whichever strategy the planner picks.
+    return (
+        counts.join(totals, ["topic", "kind"])
+        .withColumn("share", F.col("records") / F.col("_all"))
+        .filter(F.col("share") >= share)
+        .select("topic", "kind", F.col("value").alias("key"), "records", "share")
+    )
+
+
+def subject_rate_trend(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    """Per subject and UTC day of event time: the exact mean rate and its change against the previous ``days`` days.
+
+    Days are first reduced to (subject, day) sums and counts; the trailing
+    mean is a range frame over those daily rows, at most one per day.
+    """
+    m = messages(spark, tables_dir).withColumn("day", F.to_date(F.timestamp_millis("time")))
+    daily = m.groupBy("subject", "day").agg(
+        F.count(F.lit(1)).alias("messages"), F.sum(F.col("rate").cast("long")).alias("_s")
+    ).withColumn("_d", F.datediff("day", F.lit("1970-01-01")))
+    w = Window.partitionBy("subject").orderBy("_d").rangeBetween(-days, -1)
+    prior_n, prior_s = F.sum("messages").over(w), F.sum("_s").over(w)
+    out = daily.select(
+        "subject",
+        "day",
+        "messages",
+        formats.exact_mean(F.col("_s"), F.col("messages")).alias("exact_mean"),
+        formats.exact_mean(prior_s, prior_n).alias("prior_mean"),
+    )
+    return out.withColumn("change", F.col("exact_mean") - F.col("prior_mean"))
+
+
+HOT_KEYS_SQL = f"""{WITH_TYPED},
+keyed AS (
+  SELECT 'messages' AS topic, 'record_key' AS kind, key AS value FROM messages
+  UNION ALL SELECT 'messages', 'payload_user', user_id FROM messages
+  UNION ALL SELECT 'messages', 'subject', subject FROM messages
+  UNION ALL SELECT 'users', 'record_key', key FROM profile_changes
+),
+c AS (SELECT topic, kind, value, count(*) AS records FROM keyed GROUP BY ALL)
+SELECT topic, kind, value AS key, records,
+  CAST(records AS DOUBLE) / sum(records) OVER (PARTITION BY topic, kind) AS share
+FROM c QUALIFY share >= 0.01"""
+
+SUBJECT_RATE_TREND_SQL = f"""{WITH_TYPED},
+d AS (
+  SELECT subject, (DATE '1970-01-01' + CAST(floor(time / 86400000) AS INTEGER)) AS day,
+    count(*) AS messages, sum(rate) AS s
+  FROM messages GROUP BY 1, 2
+)
+SELECT a.subject, a.day, a.messages, CAST(a.s AS DOUBLE) / a.messages AS exact_mean,
+  CAST(sum(b.s) AS DOUBLE) / sum(b.messages) AS prior_mean,
+  CAST(a.s AS DOUBLE) / a.messages - CAST(sum(b.s) AS DOUBLE) / sum(b.messages) AS change
+FROM d a LEFT JOIN d b ON a.subject = b.subject AND b.day >= a.day - 7 AND b.day < a.day
+GROUP BY a.subject, a.day, a.messages, a.s"""

@@ -29,7 +29,7 @@ BATCH = {
         "timed_message_count", "low_rating_episodes")},
     **{n: getattr(stats, n) for n in (
         "subject_truncated_mean", "subject_daily_stats", "top_subjects_per_hour", "top_users_by_messages",
-        "hourly_active_users", "user_activity_summary", "subject_variants")},
+        "hourly_active_users", "user_activity_summary", "subject_variants", "hot_keys", "subject_rate_trend")},
     **{n: getattr(sketches, n) for n in (
         "approx_distinct_users_per_subject_hour", "approx_rate_quantiles", "heavy_hitter_users",
         "approx_top_subjects_per_day")},
