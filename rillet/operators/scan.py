@@ -39,6 +39,10 @@ _BKT = "_scan_bucket"
 
 # Session setting that overrides the bucket width, in milliseconds.
 BUCKET_CONF = "rillet.scan.bucketMs"
+# A scan without a key (a running maximum over the whole log) puts every
+# record of a bucket in one task, so its buckets are much narrower.
+GLOBAL_BUCKET_CONF = "rillet.scan.globalBucketMs"
+DEFAULT_GLOBAL_BUCKET_MS = 1_000
 
 
 def bucket_width(spark) -> int:
@@ -51,6 +55,11 @@ def bucket_width(spark) -> int:
     return int(spark.conf.get(BUCKET_CONF, str(DEFAULT_BUCKET_MS)))
 
 
+def global_bucket_width(spark) -> int:
+    """Bucket width for scans over the whole log (no key): ``rillet.scan.globalBucketMs`` or one second."""
+    return int(spark.conf.get(GLOBAL_BUCKET_CONF, str(DEFAULT_GLOBAL_BUCKET_MS)))
+
+
 @dataclass(frozen=True)
 class Measure:
     """One prefix aggregate: ``kind`` is count, sum, max or last (last non-null value)."""

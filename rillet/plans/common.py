@@ -21,17 +21,28 @@ TYPED_MESSAGES = "messages"
 TYPED_PROFILE_CHANGES = "profile_changes"
 
 
-def messages(spark: SparkSession, tables_dir: str, dedupe: bool = True) -> DataFrame:
+def messages(
+    spark: SparkSession, tables_dir: str, dedupe: bool = True, columns: list[str] | None = None
+) -> DataFrame:
     """Decoded messages of a tables folder.
 
     When the folder holds the typed messages table written by a decode job,
     it is read directly (already validated and free of copies); otherwise
-    the raw log is decoded.
+    the raw log is decoded. ``columns`` narrows the result; copies are
+    then merged over those columns and the position only, so the
+    de-duplication shuffle carries just what the query reads.
     """
     typed = f"{tables_dir.rstrip('/')}/{TYPED_MESSAGES}"
     if path_exists(spark, typed):
-        return spark.read.schema(MESSAGES_SCHEMA).parquet(typed)
-    return decode.decode_messages(topics.read_messages_log(spark, tables_dir), dedupe=dedupe)
+        rows = spark.read.schema(MESSAGES_SCHEMA).parquet(typed)
+        return rows.select(*columns) if columns else rows
+    if not columns:
+        return decode.decode_messages(topics.read_messages_log(spark, tables_dir), dedupe=dedupe)
+    keep = list(dict.fromkeys([*columns, "partition", "offset"]))
+    rows = decode.decode_messages(topics.read_messages_log(spark, tables_dir), dedupe=False).select(*keep)
+    if dedupe:
+        rows = rows.distinct()
+    return rows.select(*columns)
 
 
 def profile_changes(spark: SparkSession, tables_dir: str, dedupe: bool = True) -> DataFrame:

@@ -24,7 +24,9 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_distinct_users_per_subject_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct authors per subject and event-time hour, with exact message counts."""
-    m = messages(spark, tables_dir).withColumn("hour", F.date_trunc("hour", F.timestamp_millis("time")))
+    m = messages(spark, tables_dir, columns=["subject", "user_id", "time"]).withColumn(
+        "hour", F.date_trunc("hour", F.timestamp_millis("time"))
+    )
     agg = m.groupBy("subject", "hour").agg(
         F.count(F.lit(1)).alias("messages"),
         F.approx_count_distinct("user_id", DISTINCT_RSD).alias("_est"),
@@ -37,7 +39,7 @@ def approx_distinct_users_per_subject_hour(spark: SparkSession, tables_dir: str)
 
 def approx_rate_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median, 90th and 99th percentile rate per subject from a quantile sketch."""
-    q = messages(spark, tables_dir).groupBy("subject").agg(
+    q = messages(spark, tables_dir, columns=["subject", "rate"]).groupBy("subject").agg(
         F.count(F.lit(1)).alias("messages"),
         F.percentile_approx("rate", [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("_q"),
     )
@@ -61,7 +63,7 @@ def heavy_hitter_users(spark: SparkSession, tables_dir: str, share: float = 0.00
 
 def approx_top_subjects_per_day(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
     """The ``top`` subjects per event-time day by message count."""
-    m = messages(spark, tables_dir).withColumn("day", F.to_date(F.timestamp_millis("time")))
+    m = messages(spark, tables_dir, columns=["subject", "time"]).withColumn("day", F.to_date(F.timestamp_millis("time")))
     counts = m.groupBy("day", "subject").agg(F.count(F.lit(1)).alias("approx_messages"))
     w = Window.partitionBy("day").orderBy(F.desc("approx_messages"), F.asc("subject"))
     return (

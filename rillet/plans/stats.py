@@ -23,7 +23,7 @@ def _means(s, n):
 
 def subject_truncated_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean rate per subject over the whole log, truncated (integer division) and exact."""
-    agg = messages(spark, tables_dir).groupBy("subject").agg(
+    agg = messages(spark, tables_dir, columns=["subject", "rate"]).groupBy("subject").agg(
         F.sum(F.col("rate").cast("long")).alias("rate_sum"), F.count(F.lit(1)).alias("message_count")
     )
     return agg.select(
@@ -37,7 +37,9 @@ def subject_truncated_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def subject_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per subject and UTC day of event time: volume, distinct authors, rate range and means."""
-    m = messages(spark, tables_dir).withColumn("day", F.to_date(F.timestamp_millis("time")))
+    m = messages(spark, tables_dir, columns=["subject", "user_id", "rate", "time"]).withColumn(
+        "day", F.to_date(F.timestamp_millis("time"))
+    )
     agg = m.groupBy("subject", "day").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_distinct("user_id").alias("distinct_users"),
@@ -56,7 +58,7 @@ def _event_hour(m: DataFrame) -> DataFrame:
 
 def top_subjects_per_hour(spark: SparkSession, tables_dir: str, top: int = 5) -> DataFrame:
     """The ``top`` most discussed subjects per hour of event time (ties by subject)."""
-    counts = _event_hour(messages(spark, tables_dir)).groupBy("hour", "subject").agg(
+    counts = _event_hour(messages(spark, tables_dir, columns=["subject", "time"])).groupBy("hour", "subject").agg(
         F.count(F.lit(1)).alias("messages")
     )
     w = Window.partitionBy("hour").orderBy(F.desc("messages"), F.asc("subject"))
@@ -86,7 +88,7 @@ def top_users_by_messages(spark: SparkSession, tables_dir: str, top: int = 100)
 
 def hourly_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact distinct users, messages and subjects per hour of event time."""
-    return _event_hour(messages(spark, tables_dir)).groupBy("hour").agg(
+    return _event_hour(messages(spark, tables_dir, columns=["user_id", "subject", "time"])).groupBy("hour").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_distinct("user_id").alias("active_users"),
         F.count_distinct("subject").alias("subjects"),
@@ -130,7 +132,7 @@ def subject_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     Messages are first reduced to one row per exact subject (map-side), so
     the Python normalisation runs once per distinct subject, not per message.
     """
-    per_subject = messages(spark, tables_dir).groupBy("subject").agg(F.count(F.lit(1)).alias("n"))
+    per_subject = messages(spark, tables_dir, columns=["subject"]).groupBy("subject").agg(F.count(F.lit(1)).alias("n"))
     normal = per_subject.withColumn("normal_form", _normal_form(F.col("subject")))
     grouped = normal.groupBy("normal_form").agg(
         F.collect_list("subject").alias("_v"),

@@ -9,11 +9,16 @@ from pyspark.sql import SparkSession
 # Settings every job in this library assumes: UTC timestamps (window
 # labels and hour/day buckets are defined in UTC) and adaptive execution
 # so that shuffle partitions are coalesced and skewed joins are split.
+# Broadcast joins are chosen only from sizes measured at run time: static
+# planning never broadcasts on an estimate, and adaptive execution
+# broadcasts a join side only once its shuffle output is known to be small.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
 }
 
 

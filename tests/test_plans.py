@@ -80,12 +80,18 @@ def test_single_partition_only_for_bounded_tables(plans, name):
 
 def test_scan_shuffles_rows_once_and_reuses_the_exchange(spark, small_dir):
     plan = _plan(spark, running.message_count(spark, small_dir))
-    by_key_bucket = [
-        ln for ln in plan.splitlines()
-        if "Exchange hashpartitioning(key" in ln and "_scan_bucket" in ln and "ReusedExchange" not in ln
+    lines = plan.splitlines()
+    rows_exchange = [
+        ln for ln in lines
+        if "Exchange hashpartitioning(key" in ln and "REPARTITION_BY_COL" in ln and "ReusedExchange" not in ln
     ]
-    assert len(by_key_bucket) == 1
-    assert "ReusedExchange" in plan
+    assert len(rows_exchange) == 1
+    assert any("ReusedExchange" in ln for ln in lines)
+    # Any other exchange on (key, bucket) moves the per-bucket totals, whose
+    # running window sits right below it, not the rows.
+    for i, ln in enumerate(lines):
+        if "Exchange hashpartitioning(key" in ln and "ENSURE_REQUIREMENTS" in ln and "_scan_bucket" in ln:
+            assert "Window [sum(" in lines[i + 1] or "Window [sum(" in lines[i + 2]
 
 
 def test_scan_reads_only_the_columns_it_needs(spark, small_dir):
