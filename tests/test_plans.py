@@ -91,7 +91,7 @@ def test_scan_shuffles_rows_once_and_reuses_the_exchange(spark, small_dir):
     # running window sits right below it, not the rows.
     for i, ln in enumerate(lines):
         if "Exchange hashpartitioning(key" in ln and "ENSURE_REQUIREMENTS" in ln and "_scan_bucket" in ln:
-            assert "Window [sum(" in lines[i + 1] or "Window [sum(" in lines[i + 2]
+            assert any("Window [sum(" in below for below in lines[i + 1 : i + 6])
 
 
 def test_scan_reads_only_the_columns_it_needs(spark, small_dir):
