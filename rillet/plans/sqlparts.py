@@ -1,4 +1,4 @@
-"""Shared pieces of the reference SQL (DuckDB dialect) that check the Spark plans.
+"""Shared pieces of the expected-result SQL (DuckDB dialect) that check the Spark plans.
 
 Each plan module keeps, beside its Spark code, a constant ``NAME_SQL``
 that states the query's result over the views ``message_log``,

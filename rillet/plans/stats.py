@@ -144,7 +144,7 @@ def subject_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the queries above; see rillet.plans.sqlparts.
+# Expected-result SQL (DuckDB) for the queries above; see rillet.plans.sqlparts.
 _HOUR = ts_of_ms(floor_to("time", 3_600_000))
 _DAY = "(DATE '1970-01-01' + CAST(floor(time / 86400000) AS INTEGER))"
 

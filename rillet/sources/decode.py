@@ -209,7 +209,7 @@ def profile_quarantine(log: DataFrame) -> DataFrame:
     return quarantine(parse_profiles(log))
 
 
-# Reference SQL (DuckDB dialect) for the decoders, written independently
+# Expected-result SQL (DuckDB dialect) for the decoders, written independently
 # of the VARIANT-based Spark code: DuckDB's JSON functions classify each
 # field. The views ``message_log`` and ``profile_log`` hold the landed logs.
 # ``decoded_messages`` / ``decoded_profiles`` carry every distinct record

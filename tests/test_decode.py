@@ -2,7 +2,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from rillet.sources import decode, topics
-from tests.reference_model import decode_message, decode_profile
+from tests.row_model import decode_message, decode_profile
 
 
 def _distinct_rows(path):

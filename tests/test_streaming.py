@@ -141,7 +141,7 @@ def test_windows_close_at_end_of_input(spark, landed):
 
 
 def test_watermark_drops_match_replay(spark, landed):
-    from tests.reference_model import decode_message
+    from tests.row_model import decode_message
 
     root, files = landed
     src = _stage(root / "wm", files["messages"], "messages", PARTS)
