@@ -1,16 +1,17 @@
 """Graph analytics over the message stream: communities and attention flow.
 
 Both are iterative DataFrame jobs over aggregated edge tables (user-subject
-pairs, subject-subject transitions), never over raw messages. Iterations
-are built lazily and the lineage is cut with ``checkpoint()`` in the
-shared checkpoint folder every few rounds, so plans stay small; each
-checkpoint also checks convergence, and the loop runs until the fixed
-point is reached.
+pairs, subject-subject transitions), never over raw messages. A round
+reads the previous round's table more than once, so the lineage is cut
+with ``checkpoint()`` in the shared checkpoint folder after every round
+(chaining rounds lazily would re-run earlier rounds exponentially often);
+each checkpoint also checks convergence, and the loop runs until the
+fixed point is reached.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.operators import scan
@@ -19,7 +20,7 @@ from rillet.session import ensure_checkpoint_dir
 
 EDGE_MIN_MESSAGES = 20
 DAMPING = 0.85
-ROUNDS_PER_CHECK = 5
+ROUNDS_PER_CHECK = 1
 TOLERANCE = 1e-13
 
 
@@ -99,42 +100,49 @@ def subject_transitions(m: DataFrame) -> DataFrame:
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING) -> DataFrame:
     """Stationary scores of a weighted directed graph (``node``; ``src``, ``dst``, ``w``).
 
-    Nodes without out-edges spread their score evenly over all nodes.
+    Nodes without out-edges spread their score evenly over all nodes. The
+    mass they hold is a window sum over the node table (one row per node,
+    far smaller than the messages it summarises), so a round is a pure
+    DataFrame transformation over the checkpointed previous round.
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     norm = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")).checkpoint()
     nodes = nodes.join(out_w.withColumnRenamed("src", "node"), "node", "left").checkpoint()
-    size = nodes.agg(F.count(F.lit(1))).scalar()
-    scores = nodes.select("node", (F.lit(1.0) / size).alias("score")).checkpoint()
+    size = nodes.count()
+    everything = Window.partitionBy()
+    scores = nodes.select("node", "out_w", (F.lit(1.0) / size).alias("score")).checkpoint()
     while True:
         current = scores
         for _ in range(ROUNDS_PER_CHECK):
-            dangling = current.join(nodes.filter(F.col("out_w").isNull()), "node").agg(
-                F.coalesce(F.sum("score"), F.lit(0.0))
-            ).scalar()
             flow = (
-                norm.join(current.withColumnRenamed("node", "src"), "src")
+                norm.join(current.select(F.col("node").alias("src"), "score"), "src")
                 .groupBy(F.col("dst").alias("node"))
                 .agg(F.sum(F.col("score") * F.col("p")).alias("inflow"))
             )
-            current = nodes.select("node").join(flow, "node", "left").select(
-                "node",
-                (
-                    F.lit(1.0 - damping) / size
-                    + F.lit(damping) * (F.coalesce(F.col("inflow"), F.lit(0.0)) + dangling / size)
-                ).alias("score"),
+            dangling = F.sum(F.when(F.col("out_w").isNull(), F.col("score"))).over(everything)
+            current = (
+                current.withColumn("_dangling", F.coalesce(dangling, F.lit(0.0)))
+                .join(flow, "node", "left")
+                .select(
+                    "node",
+                    "out_w",
+                    (
+                        F.lit(1.0 - damping) / size
+                        + F.lit(damping) * (F.coalesce(F.col("inflow"), F.lit(0.0)) + F.col("_dangling") / size)
+                    ).alias("score"),
+                )
             )
         current = current.checkpoint()
         delta = (
-            current.join(scores.withColumnRenamed("score", "old"), "node")
+            current.join(scores.select("node", F.col("score").alias("old")), "node")
             .agg(F.max(F.abs(F.col("score") - F.col("old"))))
             .first()[0]
         )
         scores = current
         if delta is None or delta < TOLERANCE:
-            return scores.join(nodes, "node")
+            return scores
 
 
 def subject_transition_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
