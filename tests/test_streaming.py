@@ -167,3 +167,38 @@ def test_watermark_drops_match_replay(spark, landed):
         if times:
             newest = max(times) if newest is None else max(newest, max(times))
     assert got == want
+
+
+def _run_windowed(spark, landed, tag, start_fn):
+    root, files = landed
+    control = str(root / f"{tag}-control")
+    runner.mark_started(spark, control)
+    out, ck = str(root / f"run-{tag}" / "out"), str(root / f"run-{tag}" / "ck")
+    src = _stage(root / tag, files["messages"], "messages", PARTS)
+    runner.run_available(start_fn(spark, src, control, out, ck, max_files=1))
+    runner.mark_end_of_input(spark, control)
+    runner.run_available(start_fn(spark, src, control, out, ck, max_files=1))
+    return out
+
+
+def test_sliding_event_time_stream_equals_batch(spark, landed):
+    out = _run_windowed(spark, landed, "timed", jobs.start_timed_message_count)
+    got = spark.read.schema(jobs.TIMED_COUNT_SCHEMA).parquet(out)
+    assert _rows(got) == _rows(windows.timed_message_count(spark, data_dir("odd")))
+
+
+def test_author_lists_stream_equals_batch(spark, landed):
+    out = _run_windowed(spark, landed, "authors", jobs.start_users_posting_message)
+    got = spark.read.schema(jobs.USERS_POSTING_SCHEMA).parquet(out)
+    want = windows.users_posting_message(spark, data_dir("odd"))
+    def norm(rows):
+        return sorted((r[0], r[1], r[2], tuple(r[3]), r[4]) for r in rows)
+
+    assert norm(got.collect()) == norm(want.collect())
+
+
+def test_low_rating_table_survives_restart(spark, landed):
+    out = _run_twice(spark, landed, "lowr", jobs.start_low_rating_users, ["messages"])
+    got = jobs.read_low_rating_table(spark, out)
+    want = windows.low_rating_users(spark, data_dir("odd"))
+    assert _rows(got, want.columns) == _rows(want)
