@@ -106,13 +106,20 @@ def prefix_scan(
     df: DataFrame,
     keys: list[str],
     order: list[Column],
-    bucket: Column,
+    bucket: Column | None,
     measures: dict[str, Measure],
     inclusive: bool = True,
     unique: list[str] | None = None,
+    keep_bucket: bool = False,
 ) -> DataFrame:
     """Add one column per measure: its aggregate over the key's rows up to this one.
 
+    ``keep_bucket`` keeps the bucket column (``_scan_bucket``) in the
+    output. Passing ``bucket=None`` reuses that column from an earlier
+    scan over the same keys: the rows are then already partitioned on
+    (key, bucket) by the earlier scan's join, and no new shuffle of the
+    rows is needed -- chained scans move only their small bucket tables.
+
     ``keys`` must not be null (filter null keys first): the carried totals
     are joined back with a plain equi-join so that the join reuses the
     (key, bucket) partitioning of the rows. ``order`` must be a total
@@ -121,7 +128,10 @@ def prefix_scan(
     sum and null otherwise).
     """
     part = [*keys, _BKT]
-    staged = df.withColumn(_BKT, bucket).repartition(*part)
+    if bucket is None:
+        staged = df
+    else:
+        staged = df.withColumn(_BKT, bucket).repartition(*part)
     if unique:
         # Copies are equal whole rows: a key-only distinct merges them
         # inside the (key, bucket) partitioning without a new exchange.
@@ -181,5 +191,7 @@ def prefix_scan(
             out.append(F.greatest(w, c).alias(name))
         else:
             out.append(F.coalesce(w, c).alias(name))
-    keep = [c for c in df.columns]
+    keep = [c for c in df.columns if c != _BKT]
+    if keep_bucket:
+        keep.append(_BKT)
     return joined.select(*keep, *out)
