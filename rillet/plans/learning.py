@@ -105,9 +105,9 @@ def rate_prediction(
 
 def save_model(model: PipelineModel, enc: dict[str, DataFrame], path: str) -> None:
     """Save the fitted pipeline and its encoding tables under one folder."""
-    model.write().overwrite().save(f"{path}/pipeline")
+    model.write().save(f"{path}/pipeline")
     for name, df in enc.items():
-        df.write.mode("overwrite").parquet(f"{path}/encodings/{name}")
+        df.write.parquet(f"{path}/encodings/{name}")
 
 
 def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, dict[str, DataFrame]]:

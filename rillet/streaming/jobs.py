@@ -3,8 +3,9 @@
 Every job reads landed topic logs as file streams (or Kafka topics, which
 have the same record shape), keeps its progress and state in a
 checkpoint, and writes through an exactly-once sink: Spark's file sink, or
-``foreachBatch`` writes that replace a folder named by the batch id, so a
-batch replayed after a failure overwrites its own output.
+``foreachBatch`` writes into a new attempt folder per batch, of which
+readers take the latest committed one, so a batch replayed after a
+failure counts once and nothing is deleted.
 
 The ``*_stream(spark, tables_dir)`` functions run a job over everything
 landed so far (``availableNow``), close the remaining windows, and return
@@ -48,29 +49,35 @@ def start_decode_messages(
     """Decode the messages log into ``out/messages`` and ``out/quarantine`` continuously.
 
     Copies of a position are dropped across batches by a watermarked
-    de-duplication; each batch replaces ``.../batch=<id>``, so a replayed
-    batch is written once.
+    de-duplication; each batch writes a new attempt folder, and readers
+    take one committed attempt per batch.
     """
     rows = dedupe_positions(_messages(spark, source, max_files))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            batch.filter(F.col("reason").isNull()).select(*decode.MESSAGE_COLUMNS).write.mode("overwrite").parquet(
-                f"{out}/messages/batch={batch_id}"
+            batch.filter(F.col("reason").isNull()).select(*decode.MESSAGE_COLUMNS).write.parquet(
+                runner.attempt_path(out, "messages", batch_id)
+            )
+            batch.filter(F.col("reason").isNotNull()).select(*decode.QUARANTINE_COLUMNS).write.parquet(
+                runner.attempt_path(out, "quarantine", batch_id)
             )
-            batch.filter(F.col("reason").isNotNull()).select(*decode.QUARANTINE_COLUMNS).write.mode(
-                "overwrite"
-            ).parquet(f"{out}/quarantine/batch={batch_id}")
         finally:
             batch.unpersist()
 
     return _start(rows.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
+TYPED_SCHEMA = "partition int, offset bigint, ts timestamp, key string, time bigint, user_id string, subject string, rate int"
+QUARANTINE_SCHEMA = "topic string, partition int, offset bigint, key string, value string, reason string"
+
+
 def read_decoded(spark: SparkSession, out: str, table: str = "messages") -> DataFrame:
-    cols = decode.MESSAGE_COLUMNS if table == "messages" else decode.QUARANTINE_COLUMNS
-    return spark.read.parquet(f"{out}/{table}").select(*cols)
+    """The typed messages (or quarantine) table written by :func:`start_decode_messages`."""
+    if table == "messages":
+        return runner.read_batches(spark, out, table, TYPED_SCHEMA).select(*decode.MESSAGE_COLUMNS)
+    return runner.read_batches(spark, out, table, QUARANTINE_SCHEMA).select(*decode.QUARANTINE_COLUMNS)
 
 
 def decode_messages_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,24 +91,20 @@ def decode_messages_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- current profile table ---------------------------------------------------
 
 
+PROFILE_TABLE_SCHEMA = "user_id string, rank int, age int, changed_at timestamp, source string"
+
+
 def committed_versions(spark: SparkSession, out: str) -> list[int]:
-    """Versions of a copy-on-write table whose write committed (``_SUCCESS`` present)."""
-    fs, root = runner._hadoop_fs(spark, out)
-    if not fs.exists(root):
-        return []
-    found = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if name.startswith("version=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
-            found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
+    """Versions (batch ids) of the copy-on-write profile table whose write committed."""
+    return sorted(runner.committed_attempts(spark, out, "versions"))
 
 
 def read_profile_table(spark: SparkSession, out: str, before: int | None = None) -> DataFrame | None:
-    versions = [v for v in committed_versions(spark, out) if before is None or v < before]
-    if not versions:
+    """The latest committed version of the profile table (below batch ``before``)."""
+    found = {b: p for b, p in runner.committed_attempts(spark, out, "versions").items() if before is None or b < before}
+    if not found:
         return None
-    return spark.read.parquet(f"{out}/version={versions[-1]}")
+    return spark.read.schema(PROFILE_TABLE_SCHEMA).parquet(found[max(found)])
 
 
 def start_latest_profiles(
@@ -115,7 +118,7 @@ def start_latest_profiles(
 ) -> StreamingQuery:
     """Maintain the current profile table, merging each micro-batch's changes by key.
 
-    The table is copy-on-write: batch ``n`` writes ``out/version=n`` from
+    The table is copy-on-write: batch ``n`` writes version ``n`` from
     the latest committed version before it (the snapshot at first) and the
     batch's changes, the last change per key winning. The profile table
     holds one row per user, so a batch costs a pass over the users, not
@@ -129,7 +132,7 @@ def start_latest_profiles(
     def merge(batch: DataFrame, batch_id: int) -> None:
         base = read_profile_table(spark, out, before=batch_id)
         merged = profile_plans.merge_changes(base if base is not None else base0, batch.select(*decode.PROFILE_COLUMNS))
-        merged.write.mode("overwrite").parquet(f"{out}/version={batch_id}")
+        merged.write.parquet(runner.attempt_path(out, "versions", batch_id))
 
     return _start(rows.writeStream.foreachBatch(merge), checkpoint, trigger)
 
@@ -383,7 +386,7 @@ def start_low_rating_users(
     """Keep the table of low-rating (key, hopping window) rows current, with no watermark.
 
     Update mode emits every window whose aggregate changed in a batch; each
-    batch appends those changes to ``out/changes/batch=<id>``. The table is
+    batch appends those changes to ``out/changes`` (one folder per batch). The table is
     the last change per (key, window) whose mean is below ``below``: a
     window that recovers is removed by its newer change. Without a
     watermark, late rows still update their windows, and the window and
@@ -406,8 +409,8 @@ def start_low_rating_users(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("low", F.col("mean_rate") < below).write.mode("overwrite").parquet(
-            f"{out}/changes/batch={batch_id}"
+        batch.withColumn("low", F.col("mean_rate") < below).write.parquet(
+            runner.attempt_path(out, "changes", batch_id)
         )
 
     return _start(agg.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
@@ -415,7 +418,7 @@ def start_low_rating_users(
 
 def read_low_rating_table(spark: SparkSession, out: str) -> DataFrame:
     """The current low-rating table: the last change of each (key, window), if still low."""
-    changes = spark.read.parquet(f"{out}/changes")
+    changes = runner.read_batches(spark, out, "changes", f"{LOW_RATING_CHANGES}, low boolean")
     last = changes.groupBy("key", "window_start").agg(
         F.max_by(F.struct("window_end", "message_count", "mean_rate", "low"), F.col("batch")).alias("v")
     )
@@ -433,18 +436,13 @@ def low_rating_users_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- explicit late-row accounting ---------------------------------------------
 
-DROPPED_SCHEMA = (
-    "partition int, offset long, user_id string, subject string, time long, watermark long, lateness_ms long, batch int"
-)
-WINDOW_COUNT_SCHEMA = "subject string, window_start long, message_count long, batch int"
+DROPPED_SCHEMA = "partition int, offset long, user_id string, subject string, time long, watermark long, lateness_ms long"
+WINDOW_COUNT_SCHEMA = "subject string, window_start long, message_count long"
 
 
 def _earlier_max_time(spark: SparkSession, out: str, batch_id: int) -> int | None:
-    fs, p = runner._hadoop_fs(spark, f"{out}/progress")
-    if not fs.exists(p):
-        return None
-    prog = spark.read.schema("max_time long, batch int").parquet(f"{out}/progress")
-    row = prog.filter(F.col("batch") < batch_id).agg(F.max("max_time")).first()
+    prog = runner.read_batches(spark, out, "progress", "max_time long", before=batch_id)
+    row = prog.agg(F.max("max_time")).first()
     return None if row is None else row[0]
 
 
@@ -465,8 +463,9 @@ def start_watermark_drops(
     event-time aggregates. Messages behind it go to ``out/dropped`` with
     the watermark they missed; the others are counted per subject and
     ``size_ms`` window in ``out/windows``. Each batch also records its
-    newest time in ``out/progress``; all three are written per batch id,
-    so a replayed batch makes the same decision and replaces its own output.
+    newest time in ``out/progress``. All three are written per batch and
+    attempt, and the watermark of a batch reads only earlier batches, so a
+    replayed batch makes the same decision.
     """
     rows = dedupe_positions(_messages(spark, source, max_files)).filter(F.col("reason").isNull()).select(
         "partition", "offset", "ts", "user_id", "subject", "time"
@@ -482,16 +481,14 @@ def start_watermark_drops(
                 "partition", "offset", "user_id", "subject", "time",
                 F.lit(wm).cast("long").alias("watermark"),
                 (F.lit(wm) - F.col("time")).cast("long").alias("lateness_ms"),
-            ).write.mode("overwrite").parquet(f"{out}/dropped/batch={batch_id}")
+            ).write.parquet(runner.attempt_path(out, "dropped", batch_id))
             accepted = batch.filter(~late)
             accepted.groupBy(
                 "subject", (F.col("time") - F.pmod(F.col("time"), F.lit(size_ms))).alias("window_start")
-            ).agg(F.count(F.lit(1)).alias("message_count")).write.mode("overwrite").parquet(
-                f"{out}/windows/batch={batch_id}"
-            )
-            batch.agg(F.max("time").alias("max_time")).write.mode("overwrite").parquet(
-                f"{out}/progress/batch={batch_id}"
+            ).agg(F.count(F.lit(1)).alias("message_count")).write.parquet(
+                runner.attempt_path(out, "windows", batch_id)
             )
+            batch.agg(F.max("time").alias("max_time")).write.parquet(runner.attempt_path(out, "progress", batch_id))
         finally:
             batch.unpersist()
 
@@ -499,14 +496,13 @@ def start_watermark_drops(
 
 
 def read_dropped(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema(DROPPED_SCHEMA).parquet(f"{out}/dropped")
+    return runner.read_batches(spark, out, "dropped", DROPPED_SCHEMA)
 
 
 def read_window_counts(spark: SparkSession, out: str) -> DataFrame:
     """Counted messages per subject and window, summed over batches."""
     return (
-        spark.read.schema(WINDOW_COUNT_SCHEMA)
-        .parquet(f"{out}/windows")
+        runner.read_batches(spark, out, "windows", WINDOW_COUNT_SCHEMA)
         .groupBy("subject", "window_start")
         .agg(F.sum("message_count").alias("message_count"))
     )

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,3 +101,46 @@ def with_end_marker(df: DataFrame, marker: DataFrame, event_ms: str) -> DataFram
     """Union the data with marker rows (null columns, ``event_ms`` set, ``_end`` true)."""
     m = marker.select(F.col("end_ms").alias(event_ms), F.lit(True).alias("_end"))
     return df.withColumn("_end", F.lit(False)).unionByName(m, allowMissingColumns=True)
+
+
+def attempt_path(out: str, table: str, batch_id: int) -> str:
+    """A new folder for one attempt at writing a micro-batch's rows of ``table``.
+
+    A batch replayed after a failure writes a second attempt next to the
+    first instead of deleting it; readers take the latest committed
+    attempt of each batch, so the result counts every batch once.
+    """
+    name = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
+    return f"{out}/{table}/batch={batch_id}/attempt={name}"
+
+
+def committed_attempts(spark: SparkSession, out: str, table: str) -> dict[int, str]:
+    """Batch id -> folder of its latest attempt that committed (``_SUCCESS`` written)."""
+    fs, root = hadoop_fs(spark, f"{out}/{table}")
+    if not fs.exists(root):
+        return {}
+    jvm = spark.sparkContext._jvm
+    best: dict[int, str] = {}
+    for b in fs.listStatus(root):
+        name = b.getPath().getName()
+        if not name.startswith("batch="):
+            continue
+        done = sorted(
+            a.getPath().getName()
+            for a in fs.listStatus(b.getPath())
+            if a.getPath().getName().startswith("attempt=")
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS"))
+        )
+        if done:
+            best[int(name.split("=", 1)[1])] = f"{out}/{table}/{name}/{done[-1]}"
+    return best
+
+
+def read_batches(spark: SparkSession, out: str, table: str, schema: str, before: int | None = None) -> DataFrame:
+    """Rows of ``table`` over its committed batches (ids below ``before``), with a ``batch`` column."""
+    paths = [p for b, p in committed_attempts(spark, out, table).items() if before is None or b < before]
+    if not paths:
+        return spark.createDataFrame([], f"{schema}, batch int")
+    rows = spark.read.schema(schema).parquet(*paths)
+    batch = F.regexp_extract(F.col("_metadata.file_path"), r"batch=(\d+)/", 1).cast("int")
+    return rows.withColumn("batch", batch)
