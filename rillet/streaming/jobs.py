@@ -83,7 +83,7 @@ def read_decoded(spark: SparkSession, out: str, table: str = "messages") -> Data
 def decode_messages_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the messages log as a stream and return the typed messages table."""
     root = fresh_dir(spark, "decode_messages")
-    q = start_decode_messages(spark, stream_path(tables_dir, topics.MESSAGES_LOG), f"{root}/out", f"{root}/ck")
+    q = start_decode_messages(spark, stream_path(spark, tables_dir, topics.MESSAGES_LOG), f"{root}/out", f"{root}/ck")
     run_available(q)
     return read_decoded(spark, f"{root}/out")
 
@@ -141,7 +141,7 @@ def latest_profiles_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the profile-table job over the whole changelog and return the current table."""
     root = fresh_dir(spark, "latest_profiles")
     q = start_latest_profiles(
-        spark, stream_path(tables_dir, topics.PROFILES_LOG), topics.read_snapshot(spark, tables_dir), f"{root}/out", f"{root}/ck"
+        spark, stream_path(spark, tables_dir, topics.PROFILES_LOG), topics.read_snapshot(spark, tables_dir), f"{root}/out", f"{root}/ck"
     )
     run_available(q)
     table = read_profile_table(spark, f"{root}/out")
@@ -222,14 +222,14 @@ def _run_file_job(spark, name, start, *sources, schema: str) -> DataFrame:
 
 def message_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run_file_job(
-        spark, "message_count", start_message_count, stream_path(tables_dir, topics.MESSAGES_LOG),
+        spark, "message_count", start_message_count, stream_path(spark, tables_dir, topics.MESSAGES_LOG),
         schema=MESSAGE_COUNT_SCHEMA,
     )
 
 
 def low_rank_messages_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run_file_job(
-        spark, "low_rank_messages", start_low_rank_messages, stream_path(tables_dir, topics.MESSAGES_LOG),
+        spark, "low_rank_messages", start_low_rank_messages, stream_path(spark, tables_dir, topics.MESSAGES_LOG),
         schema=LOW_RANK_SCHEMA,
     )
 
@@ -239,8 +239,8 @@ def high_rank_users_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark,
         "high_rank_users",
         start_high_rank_users,
-        stream_path(tables_dir, topics.MESSAGES_LOG),
-        stream_path(tables_dir, topics.PROFILES_LOG),
+        stream_path(spark, tables_dir, topics.MESSAGES_LOG),
+        stream_path(spark, tables_dir, topics.PROFILES_LOG),
         schema=HIGH_RANK_SCHEMA,
     )
 
@@ -353,7 +353,7 @@ def run_windowed(spark: SparkSession, name: str, start, source: str, schema: str
 
 def average_rate_by_text_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, _ = run_windowed(
-        spark, "average_rate_by_text", start_average_rate_by_text, stream_path(tables_dir, topics.MESSAGES_LOG),
+        spark, "average_rate_by_text", start_average_rate_by_text, stream_path(spark, tables_dir, topics.MESSAGES_LOG),
         AVERAGE_RATE_SCHEMA,
     )
     return out
@@ -361,7 +361,7 @@ def average_rate_by_text_stream(spark: SparkSession, tables_dir: str) -> DataFra
 
 def timed_message_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, _ = run_windowed(
-        spark, "timed_message_count", start_timed_message_count, stream_path(tables_dir, topics.MESSAGES_LOG),
+        spark, "timed_message_count", start_timed_message_count, stream_path(spark, tables_dir, topics.MESSAGES_LOG),
         TIMED_COUNT_SCHEMA,
     )
     return out
@@ -369,7 +369,7 @@ def timed_message_count_stream(spark: SparkSession, tables_dir: str) -> DataFram
 
 def users_posting_message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, _ = run_windowed(
-        spark, "users_posting_message", start_users_posting_message, stream_path(tables_dir, topics.MESSAGES_LOG),
+        spark, "users_posting_message", start_users_posting_message, stream_path(spark, tables_dir, topics.MESSAGES_LOG),
         USERS_POSTING_SCHEMA,
     )
     return out
@@ -430,7 +430,7 @@ def read_low_rating_table(spark: SparkSession, out: str) -> DataFrame:
 
 def low_rating_users_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_dir(spark, "low_rating_users")
-    run_available(start_low_rating_users(spark, stream_path(tables_dir, topics.MESSAGES_LOG), f"{root}/out", f"{root}/ck"))
+    run_available(start_low_rating_users(spark, stream_path(spark, tables_dir, topics.MESSAGES_LOG), f"{root}/out", f"{root}/ck"))
     return read_low_rating_table(spark, f"{root}/out")
 
 

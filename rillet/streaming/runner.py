@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import os
 import time
 import uuid
 
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rillet.session import hadoop_fs, work_path
+from rillet.session import hadoop_fs, path_exists, work_path
 from rillet.sources import topics
 
 # Copies of a record share its broker timestamp, so positions are
@@ -23,10 +22,10 @@ DEDUP_DELAY = "1 hour"
 END_OF_INPUT_MS = 253_402_300_799_000  # 9999-12-31 23:59:59 UTC
 
 
-def stream_path(tables_dir: str, name: str) -> str:
+def stream_path(spark: SparkSession, tables_dir: str, name: str) -> str:
     """Stream source path of a landed log: its folder, or a glob naming its single file."""
     folder = f"{tables_dir.rstrip('/')}/{name}"
-    if os.path.isdir(folder):
+    if path_exists(spark, folder):
         return folder
     single = topics.table_path(tables_dir, name)
     # A file stream needs a folder or a glob; ``[t]`` turns the file name
@@ -97,12 +96,6 @@ def mark_end_of_input(spark: SparkSession, folder: str) -> None:
     fs.rename(tmp, jvm.org.apache.hadoop.fs.Path(folder + "/end-of-input.json"))
 
 
-def with_end_marker(df: DataFrame, marker: DataFrame, event_ms: str) -> DataFrame:
-    """Union the data with marker rows (null columns, ``event_ms`` set, ``_end`` true)."""
-    m = marker.select(F.col("end_ms").alias(event_ms), F.lit(True).alias("_end"))
-    return df.withColumn("_end", F.lit(False)).unionByName(m, allowMissingColumns=True)
-
-
 def attempt_path(out: str, table: str, batch_id: int) -> str:
     """A new folder for one attempt at writing a micro-batch's rows of ``table``.
 
