@@ -24,15 +24,15 @@ def exact_mean(s: Column, n: Column) -> Column:
 
 
 def time_of_day(ts: Column) -> Column:
-    """Local time of day in the session zone; zero seconds and zero fractions are left out.
+    """Local time of day in the session zone, as ``LocalTime`` prints it.
 
-    ``00:00:10`` for ten seconds past midnight, ``00:01`` for one minute,
-    ``12:00:00.5`` keeps a fraction, trimmed of trailing zeros.
+    Zero seconds and a zero fraction are left out: ``00:01`` for one
+    minute, ``00:00:10`` for ten seconds; a fraction keeps three digits,
+    ``12:00:00.500``.
     """
     full = F.date_format(ts, "HH:mm:ss.SSS")
     no_ms = F.regexp_replace(full, r"\.000$", "")
-    trimmed = F.regexp_replace(no_ms, r"(\.\d*?)0+$", "$1")
-    return F.regexp_replace(trimmed, r"^(\d\d:\d\d):00$", "$1")
+    return F.regexp_replace(no_ms, r"^(\d\d:\d\d):00$", "$1")
 
 
 def window_label(start: Column, end: Column, key: Column) -> Column:
