@@ -25,11 +25,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillet.llm.joins import sendable
 from rillet.llm.textmap import map_texts
 from rillet.llm.words import ALNUM, blocks, split_words
+from rillet.session import ensure_checkpoint_dir
 
 WORD_BITS = 16
-PAIR_BITS = 19
+PAIR_BITS = 17
 FOLDS = 2
 # Words that a prior counts for: after a given word, and in the whole target.
 PRIOR = 20.0
@@ -69,10 +71,11 @@ def learn_models(docs: DataFrame, target: DataFrame, doc_id: str = "doc_id", tex
 
     ``target`` has the ids of the target documents in its column ``doc_id``.
     """
-    wanted = target.select(F.col(doc_id).alias("id"), F.lit(True).alias("target")).distinct()
+    ensure_checkpoint_dir(docs.sparkSession)
+    wanted = target.select(F.col(doc_id).alias("id"), F.lit(True).alias("target")).distinct().checkpoint()
     fold = F.pmod(F.xxhash64(F.col(doc_id), F.lit("fold")), F.lit(FOLDS))
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), fold.alias("fold"))
-    rows = rows.join(wanted, "id", "left").select("text", "fold", F.coalesce("target", F.lit(False)).alias("target"))
+    rows = rows.join(sendable(wanted), "id", "left").select("text", "fold", F.coalesce("target", F.lit(False)).alias("target"))
     counts = rows.mapInArrow(_count, "model bigint, bucket bigint, n bigint")
     counts = counts.groupBy("model", "bucket").agg(F.sum("n").alias("n")).toArrow()
     table = np.zeros((FOLDS, 2, (1 << WORD_BITS) + (1 << PAIR_BITS)), np.int64)

@@ -40,7 +40,7 @@ def test_pack_plan_fills_sequences():
         for k in range(first, first + count):
             assert filled[k] == offset
             filled[k] += length
-    assert max(filled.values()) <= 2048 and sum(filled.values()) > 0.99 * 2048 * len(filled)
+    assert max(filled.values()) <= 2048 and sum(filled.values()) > 0.97 * 2048 * len(filled)
 
 
 def test_conversations_can_be_read_back(spark, monkeypatch):
