@@ -27,7 +27,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillet.llm.joins import sendable
+from rillet.llm.joins import sendable, stored
 from rillet.session import ensure_checkpoint_dir
 
 LEAST_WORDS = 8
@@ -43,9 +43,18 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
+def _names(words: Column) -> list[Column]:
+    """Two hashes, ``a`` and ``b``, that stand for a line."""
+    return [F.xxhash64(words).alias("a"), F.xxhash64(F.lit(1), words).alias("b")]
+
+
 def _halves(words: Column, n: Column) -> Column:
-    """Hashes of the parts of a line that one edit elsewhere leaves alone."""
-    sizes = (F.floor(n / 2).cast("int"), F.floor((n - 1) / 2).cast("int"))
+    """Hashes of the parts of a line that one edit elsewhere leaves alone.
+
+    Their size, about half the line, grows in steps of two words, so that most
+    lines share it with those that are one word shorter and need one size only.
+    """
+    sizes = [F.greatest(2 * F.floor(m / 4), F.lit(1)).cast("int") for m in (n, n - 1)]
     first = [F.xxhash64(F.lit(0), F.slice(words, 1, size)) for size in sizes]
     second = [F.xxhash64(F.lit(1), F.slice(words, n - size + 1, size)) for size in sizes]
     return F.array_distinct(F.array(*first, *second))
@@ -99,21 +108,22 @@ def repeated_lines(
     lines = _lines(docs).filter(n > 0).select(
         "doc_id",
         "line",
-        F.xxhash64("words").alias("a"),
-        F.xxhash64(F.lit(1), "words").alias("b"),
+        *_names(F.col("words")),
         F.when(n >= least_words, _halves(F.col("words"), n)).alias("halves"),
-    ).checkpoint()
+    )
+    lines = stored(lines, "lines")
     here = F.struct("doc_id", "line")
     texts = lines.groupBy("a", "b").agg(
         F.min(here).alias("first"), F.count(F.lit(1)).alias("copies"), F.first("halves").alias("halves")
-    ).checkpoint()
+    )
+    texts = stored(texts, "distinct-lines")
 
     # Lines with a half that another line has, too.
-    halves = texts.filter("halves is not null").select("a", "b", "first", F.explode("halves").alias("half"))
+    halves = texts.filter("halves is not null").select("first.*", F.explode("halves").alias("half"))
     common = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("half")
-    chosen = halves.join(common, "half").select("first.*", "a", "b").distinct().checkpoint()
+    chosen = halves.join(common, "half").select("doc_id", "line").distinct().checkpoint()
     near = _lines(docs.join(sendable(chosen.select("doc_id").distinct()), "doc_id", "left_semi"))
-    near = near.join(sendable(chosen), ["doc_id", "line"]).checkpoint()
+    near = near.join(sendable(chosen), ["doc_id", "line"]).select("*", *_names(F.col("words"))).checkpoint()
 
     keyed = near.withColumn("ahead", _running_hashes(F.col("words")))
     keyed = keyed.withColumn("behind", _running_hashes(F.reverse("words")))

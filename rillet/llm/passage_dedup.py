@@ -143,7 +143,7 @@ def repeated_passages(docs: DataFrame, width: int = WIDTH, doc_id: str = "doc_id
     windows = dealt.groupBy("block").cogroup(recurring.groupBy("block"))
     windows = windows.applyInArrow(_locate(width), "a bigint, b bigint, doc_id bigint, place bigint, again boolean")
 
-    place = F.row_number().over(Window.partitionBy("a", "b", "again").orderBy("doc_id", "place"))
+    place = F.rank().over(Window.partitionBy("a", "b", "again").orderBy("doc_id", "place"))
     later = windows.withColumn("k", place).filter("again or k > 1").select("doc_id", "place")
     own = Window.partitionBy("doc_id").orderBy("place")
     apart = (F.col("place") > F.lag("place").over(own) + width).cast("int")
