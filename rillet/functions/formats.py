@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 def truncated_div(s: Column, n: Column) -> Column:
     """``s div n`` truncated toward zero (-7 div 2 = -3), null when ``n`` is 0."""
-    return F.when(n != 0, ((s - s % n) / n).cast("long"))
+    return F.when(n != 0, F.call_function("div", s, n))
 
 
 def truncated_mean(s: Column, n: Column) -> Column:
@@ -19,6 +19,17 @@ def truncated_mean(s: Column, n: Column) -> Column:
     return truncated_div(s, n).cast("double")
 
 
+def utc_hour(ms: Column) -> Column:
+    """Start of the UTC hour of an epoch-millisecond time, whatever the session's zone."""
+    return F.timestamp_millis(ms - F.pmod(ms, F.lit(3_600_000)))
+
+
+def utc_day(ms: Column) -> Column:
+    """UTC date of an epoch-millisecond time, whatever the session's zone."""
+    day = F.lit(86_400_000)
+    return F.date_from_unix_date(F.call_function("div", ms - F.pmod(ms, day), day).cast("int"))
+
+
 def exact_mean(s: Column, n: Column) -> Column:
     return F.when(n != 0, s.cast("double") / n)
 

@@ -36,6 +36,8 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKET_MS = 60_000
 
 _BKT = "_scan_bucket"
+# Rows without a place in the order come first.
+FIRST_BUCKET = -(2**63)
 
 # Session setting that overrides the bucket width, in milliseconds.
 BUCKET_CONF = "rillet.scan.bucketMs"
@@ -120,9 +122,10 @@ def prefix_scan(
     (key, bucket) by the earlier scan's join, and no new shuffle of the
     rows is needed -- chained scans move only their small bucket tables.
 
-    ``keys`` must not be null (filter null keys first): the carried totals
-    are joined back with a plain equi-join so that the join reuses the
-    (key, bucket) partitioning of the rows. ``order`` must be a total
+    Rows with a null in ``keys`` are left out: the carried totals are joined
+    back with a plain equi-join so that the join reuses the (key, bucket)
+    partitioning of the rows. They are filtered before the two branches part;
+    a filter on one branch only would make it read and shuffle the rows again. ``order`` must be a total
     order inside a key and ``bucket`` must not decrease along it. With ``inclusive`` the current row counts; without,
     only strictly earlier rows do (an empty prefix gives 0 for count and
     sum and null otherwise).
@@ -131,7 +134,10 @@ def prefix_scan(
     if bucket is None:
         staged = df
     else:
-        staged = df.withColumn(_BKT, bucket).repartition(*part)
+        staged = df.withColumn(_BKT, F.coalesce(bucket, F.lit(FIRST_BUCKET)))
+        for key in keys:
+            staged = staged.filter(F.col(key).isNotNull())
+        staged = staged.repartition(*part)
     if unique:
         # Copies are equal whole rows: a key-only distinct merges them
         # inside the (key, bucket) partitioning without a new exchange.

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.session import path_exists
 from rillet.sources import decode, topics
 
 # The order in which records arrived, used by every order-sensitive query.
@@ -16,25 +17,29 @@ def arrival() -> list[Column]:
     return [F.col(c) for c in ARRIVAL]
 
 
-# Typed tables that a decode job may have written into a tables folder.
-TYPED_MESSAGES = "messages"
-TYPED_PROFILE_CHANGES = "profile_changes"
+@dataclass(frozen=True)
+class DecodedTables:
+    """Paths of typed tables that a job has already decoded; queries take it in place of a tables folder."""
+
+    messages: str
+    profile_changes: str
 
 
 def messages(
-    spark: SparkSession, tables_dir: str, dedupe: bool = True, columns: list[str] | None = None
+    spark: SparkSession,
+    tables_dir: str | DecodedTables,
+    dedupe: bool = True,
+    columns: list[str] | None = None,
 ) -> DataFrame:
-    """Decoded messages of a tables folder.
+    """Decoded messages of a tables folder, or of the tables that a job has decoded.
 
-    When the folder holds the typed messages table written by a decode job,
-    it is read directly (already validated and free of copies); otherwise
-    the raw log is decoded. ``columns`` narrows the result; copies are
-    then merged over those columns and the position only, so the
-    de-duplication shuffle carries just what the query reads.
+    Decoded tables are already validated and free of copies. ``columns``
+    narrows the result; copies are then merged over those columns and the
+    position only, so the de-duplication shuffle carries just what the query
+    reads.
     """
-    typed = f"{tables_dir.rstrip('/')}/{TYPED_MESSAGES}"
-    if path_exists(spark, typed):
-        rows = spark.read.schema(MESSAGES_SCHEMA).parquet(typed)
+    if isinstance(tables_dir, DecodedTables):
+        rows = spark.read.schema(MESSAGES_SCHEMA).parquet(tables_dir.messages)
         return rows.select(*columns) if columns else rows
     if not columns:
         return decode.decode_messages(topics.read_messages_log(spark, tables_dir), dedupe=dedupe)
@@ -45,11 +50,10 @@ def messages(
     return rows.select(*columns)
 
 
-def profile_changes(spark: SparkSession, tables_dir: str, dedupe: bool = True) -> DataFrame:
-    """Decoded profile changes of a tables folder (the typed table when present)."""
-    typed = f"{tables_dir.rstrip('/')}/{TYPED_PROFILE_CHANGES}"
-    if path_exists(spark, typed):
-        return spark.read.schema(PROFILE_CHANGES_SCHEMA).parquet(typed)
+def profile_changes(spark: SparkSession, tables_dir: str | DecodedTables, dedupe: bool = True) -> DataFrame:
+    """Decoded profile changes of a tables folder, or of the tables that a job has decoded."""
+    if isinstance(tables_dir, DecodedTables):
+        return spark.read.schema(PROFILE_CHANGES_SCHEMA).parquet(tables_dir.profile_changes)
     return decode.decode_profiles(topics.read_profiles_log(spark, tables_dir), dedupe=dedupe)
 
 

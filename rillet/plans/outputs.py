@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions import formats
 from rillet.plans import enrichment, running, windows
-from rillet.plans.common import TYPED_MESSAGES, TYPED_PROFILE_CHANGES
+from rillet.plans.common import DecodedTables
 from rillet.session import publish, published, work_path
 from rillet.sources import decode, sinks, topics
 
@@ -68,8 +68,8 @@ def timed_message_count_records(rows: DataFrame) -> DataFrame:
     return sinks.records(rows, value, TIMED_MESSAGE_COUNT)
 
 
-def output_records(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """All seven outputs as topic records, computed from one tables folder."""
+def output_records(spark: SparkSession, tables_dir: str | DecodedTables) -> dict[str, DataFrame]:
+    """All seven outputs as topic records, computed from one tables folder or from decoded tables."""
     return {
         HIGH_RANK_USERS: high_rank_users_records(enrichment.high_rank_users(spark, tables_dir)),
         MESSAGE_COUNT: message_count_records(running.message_count(spark, tables_dir)),
@@ -92,9 +92,9 @@ def run_backfill(spark: SparkSession, tables_dir: str, root: str) -> str:
     new one, never a mix. Returns the run folder.
     """
     run = f"{root}/runs/{uuid.uuid4().hex}"
-    typed = f"{run}/typed"
-    decode.decode_messages(topics.read_messages_log(spark, tables_dir)).write.parquet(f"{typed}/{TYPED_MESSAGES}")
-    decode.decode_profiles(topics.read_profiles_log(spark, tables_dir)).write.parquet(f"{typed}/{TYPED_PROFILE_CHANGES}")
+    typed = DecodedTables(f"{run}/typed/messages", f"{run}/typed/profile_changes")
+    decode.decode_messages(topics.read_messages_log(spark, tables_dir)).write.parquet(typed.messages)
+    decode.decode_profiles(topics.read_profiles_log(spark, tables_dir)).write.parquet(typed.profile_changes)
     for name, recs in output_records(spark, typed).items():
         sinks.write_topic_folder(recs, f"{run}/outputs/{name}")
     publish(spark, root, run)

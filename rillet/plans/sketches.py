@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rillet.functions import formats
 from rillet.plans.common import messages
 
 # Relative standard deviation of the distinct-count sketch. 1% keeps the
@@ -25,7 +26,7 @@ QUANTILE_ACCURACY = 10_000
 def approx_distinct_users_per_subject_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct authors per subject and event-time hour, with exact message counts."""
     m = messages(spark, tables_dir, columns=["subject", "user_id", "time"]).withColumn(
-        "hour", F.date_trunc("hour", F.timestamp_millis("time"))
+        "hour", formats.utc_hour(F.col("time"))
     )
     agg = m.groupBy("subject", "hour").agg(
         F.count(F.lit(1)).alias("messages"),
@@ -63,7 +64,7 @@ def heavy_hitter_users(spark: SparkSession, tables_dir: str, share: float = 0.00
 
 def approx_top_subjects_per_day(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
     """The ``top`` subjects per event-time day by message count."""
-    m = messages(spark, tables_dir, columns=["subject", "time"]).withColumn("day", F.to_date(F.timestamp_millis("time")))
+    m = messages(spark, tables_dir, columns=["subject", "time"]).withColumn("day", formats.utc_day(F.col("time")))
     counts = m.groupBy("day", "subject").agg(F.count(F.lit(1)).alias("approx_messages"))
     w = Window.partitionBy("day").orderBy(F.desc("approx_messages"), F.asc("subject"))
     return (

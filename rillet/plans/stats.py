@@ -38,7 +38,7 @@ def subject_truncated_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
 def subject_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per subject and UTC day of event time: volume, distinct authors, rate range and means."""
     m = messages(spark, tables_dir, columns=["subject", "user_id", "rate", "time"]).withColumn(
-        "day", F.to_date(F.timestamp_millis("time"))
+        "day", formats.utc_day(F.col("time"))
     )
     agg = m.groupBy("subject", "day").agg(
         F.count(F.lit(1)).alias("messages"),
@@ -53,7 +53,7 @@ def subject_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _event_hour(m: DataFrame) -> DataFrame:
-    return m.withColumn("hour", F.date_trunc("hour", F.timestamp_millis("time")))
+    return m.withColumn("hour", formats.utc_hour(F.col("time")))
 
 
 def top_subjects_per_hour(spark: SparkSession, tables_dir: str, top: int = 5) -> DataFrame:
@@ -235,7 +235,7 @@ def subject_rate_trend(spark: SparkSession, tables_dir: str, days: int = 7) -> D
     Days are first reduced to (subject, day) sums and counts; the trailing
     mean is a range frame over those daily rows, at most one per day.
     """
-    m = messages(spark, tables_dir).withColumn("day", F.to_date(F.timestamp_millis("time")))
+    m = messages(spark, tables_dir).withColumn("day", formats.utc_day(F.col("time")))
     daily = m.groupBy("subject", "day").agg(
         F.count(F.lit(1)).alias("messages"), F.sum(F.col("rate").cast("long")).alias("_s")
     ).withColumn("_d", F.datediff("day", F.lit("1970-01-01")))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,24 +31,12 @@ def apply_recommended_conf(spark: SparkSession) -> SparkSession:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs write lineage cuts, models and output folders below it. On a
-    cluster it must be set; a session running in local mode (one machine,
-    which is then the whole cluster) that leaves it unset gets a new
-    scratch folder of its own.
+    Jobs write lineage cuts, models and output folders below it. Where it is
+    unset, they go to a folder below the warehouse, which all executors
+    share as well.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path and spark.sparkContext.master.startswith("local"):
-        path = tempfile.mkdtemp(prefix="rillet-work-")
-        spark.sparkContext.setCheckpointDir(path)
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder for "
-            "checkpoints and job outputs"
-        )
-    return path.rstrip("/")
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (path or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_rillet").rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

@@ -64,8 +64,13 @@ def _get(v: Column, type_name: str) -> Column:
 
 
 def _staged(log: DataFrame) -> DataFrame:
-    """Envelope columns plus the value parsed once as ``_doc`` (null unless a JSON object)."""
-    return log.select(
+    """Envelope columns plus the value parsed once as ``_doc`` (null unless a JSON object).
+
+    The parser ignores what follows the first JSON value, so the value is
+    parsed as the first element of an array whose second is the value's own
+    hash: only if that one is found in its place, the object was all there is.
+    """
+    rows = log.select(
         "topic",
         "partition",
         "offset",
@@ -78,9 +83,12 @@ def _staged(log: DataFrame) -> DataFrame:
         F.expr(
             "CASE WHEN is_valid_utf8(cast(value AS string)) "
             "AND (startswith(cast(value AS string), '{') OR cast(value AS string) RLIKE '^[ \\t\\r\\n]*[{]') "
-            "THEN try_parse_json(cast(value AS string)) END"
-        ).alias("_doc"),
+            "THEN try_parse_json(concat('[', cast(value AS string), ',', xxhash64(value), ']')) END"
+        ).alias("_pair"),
+        F.xxhash64("value").alias("_hash"),
     )
+    whole = F.expr("try_variant_get(_pair, '$[1]', 'bigint') = _hash")
+    return rows.withColumn("_doc", F.when(whole, F.expr("variant_get(_pair, '$[0]')"))).drop("_pair", "_hash")
 
 
 def _barrier(df: DataFrame) -> DataFrame:

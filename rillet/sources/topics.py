@@ -40,6 +40,11 @@ PROFILE_SNAPSHOT = "profile_snapshot"
 MESSAGES_TOPIC = "messages"
 USERS_TOPIC = "users"
 
+# Session setting: tasks over which the raw records of a log are spread before decoding.
+SPREAD_CONF = "rillet.read.partitions"
+# Most bytes of new files that a stream reads in one micro-batch.
+STREAM_BATCH_BYTES = "1g"
+
 POSITION = ["partition", "offset"]
 TOPIC_POSITION = ["topic", "partition", "offset"]
 
@@ -51,26 +56,28 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_log(spark: SparkSession, path: str) -> DataFrame:
     """Read a landed topic log with its explicit schema (no inference).
 
-    Decoding JSON costs far more CPU than reading the bytes. When the files
-    give fewer scan splits than the cluster has cores (a small log in a few
-    large row groups), the raw records are spread round-robin first so the
-    decoding uses every core; a large log already has enough splits and is
-    decoded where it is read.
+    Records are decoded where they are read. A log that lies in a few large
+    row groups keeps few cores busy; set ``rillet.read.partitions`` to spread
+    its raw records over so many tasks first.
     """
     df = spark.read.schema(LOG_SCHEMA).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    spread = spark.conf.get(SPREAD_CONF, None)
+    return df.repartition(int(spread)) if spread else df
 
 
 def read_log_stream(
     spark: SparkSession, path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Read a landed topic log folder as a stream of new files."""
+    """Read a landed topic log folder as a stream of new files.
+
+    A micro-batch takes at most ``max_files_per_trigger`` files or, without
+    that, ``STREAM_BATCH_BYTES``, so a backlog is worked off in bounded steps.
+    """
     reader = spark.readStream.schema(LOG_SCHEMA).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", STREAM_BATCH_BYTES)
     return reader.load(path)
 
 

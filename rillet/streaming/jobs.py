@@ -14,6 +14,8 @@ the job's output table.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -46,44 +48,34 @@ def _start(df_writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
 def start_decode_messages(
     spark: SparkSession, source: str, out: str, checkpoint: str, trigger: dict | None = None, max_files: int | None = None
 ) -> StreamingQuery:
-    """Decode the messages log into ``out/messages`` and ``out/quarantine`` continuously.
+    """Decode the messages log into one table of valid and quarantined records continuously.
 
-    Copies of a position are dropped across batches by a watermarked
-    de-duplication; each batch writes a new attempt folder, and readers
-    take one committed attempt per batch.
+    The table is partitioned by ``valid`` and written by Spark's file sink,
+    which counts every micro-batch once; :func:`read_decoded` reads either part.
     """
-    rows = dedupe_positions(_messages(spark, source, max_files))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            batch.filter(F.col("reason").isNull()).select(*decode.MESSAGE_COLUMNS).write.parquet(
-                runner.attempt_path(out, "messages", batch_id)
-            )
-            batch.filter(F.col("reason").isNotNull()).select(*decode.QUARANTINE_COLUMNS).write.parquet(
-                runner.attempt_path(out, "quarantine", batch_id)
-            )
-        finally:
-            batch.unpersist()
-
-    return _start(rows.writeStream.foreachBatch(write), checkpoint, trigger)
+    rows = dedupe_positions(_messages(spark, source, max_files)).withColumn("valid", F.col("reason").isNull())
+    rows = rows.withColumn("value", F.when(~F.col("valid"), F.col("value")))
+    return _start(_file_sink(rows.select(*(c.split()[0] for c in DECODED_SCHEMA.split(", "))), out).partitionBy("valid"), checkpoint, trigger)
 
 
-TYPED_SCHEMA = "partition int, offset bigint, ts timestamp, key string, time bigint, user_id string, subject string, rate int"
-QUARANTINE_SCHEMA = "topic string, partition int, offset bigint, key string, value string, reason string"
+DECODED_SCHEMA = (
+    "topic string, partition int, offset bigint, ts timestamp, key string, time bigint, user_id string, "
+    "subject string, rate int, value string, reason string, valid boolean"
+)
 
 
 def read_decoded(spark: SparkSession, out: str, table: str = "messages") -> DataFrame:
-    """The typed messages (or quarantine) table written by :func:`start_decode_messages`."""
+    """The typed messages (or ``quarantine``) written by :func:`start_decode_messages`."""
+    rows = spark.read.schema(DECODED_SCHEMA).parquet(out)
     if table == "messages":
-        return runner.read_batches(spark, out, table, TYPED_SCHEMA).select(*decode.MESSAGE_COLUMNS)
-    return runner.read_batches(spark, out, table, QUARANTINE_SCHEMA).select(*decode.QUARANTINE_COLUMNS)
+        return rows.filter("valid").select(*decode.MESSAGE_COLUMNS)
+    return rows.filter("not valid").select(*decode.QUARANTINE_COLUMNS)
 
 
 def decode_messages_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the messages log as a stream and return the typed messages table."""
     root = fresh_dir(spark, "decode_messages")
-    q = start_decode_messages(spark, stream_path(spark, tables_dir, topics.MESSAGES_LOG), f"{root}/out", f"{root}/ck")
+    q = start_decode_messages(spark, stream_path(tables_dir, topics.MESSAGES_LOG), f"{root}/out", f"{root}/ck")
     run_available(q)
     return read_decoded(spark, f"{root}/out")
 
@@ -91,7 +83,10 @@ def decode_messages_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- current profile table ---------------------------------------------------
 
 
-PROFILE_TABLE_SCHEMA = "user_id string, rank int, age int, changed_at timestamp, source string"
+# The last change of every key, deletes included.
+LAST_CHANGE_SCHEMA = (
+    "key string, src int, ts timestamp, partition int, offset bigint, rank int, age int, deleted boolean, source string"
+)
 
 
 def committed_versions(spark: SparkSession, out: str) -> list[int]:
@@ -99,12 +94,15 @@ def committed_versions(spark: SparkSession, out: str) -> list[int]:
     return sorted(runner.committed_attempts(spark, out, "versions"))
 
 
-def read_profile_table(spark: SparkSession, out: str, before: int | None = None) -> DataFrame | None:
-    """The latest committed version of the profile table (below batch ``before``)."""
+def _last_changes(spark: SparkSession, out: str, before: int | None = None) -> DataFrame | None:
     found = {b: p for b, p in runner.committed_attempts(spark, out, "versions").items() if before is None or b < before}
-    if not found:
-        return None
-    return spark.read.schema(PROFILE_TABLE_SCHEMA).parquet(found[max(found)])
+    return spark.read.schema(LAST_CHANGE_SCHEMA).parquet(found[max(found)]) if found else None
+
+
+def read_profile_table(spark: SparkSession, out: str) -> DataFrame | None:
+    """The profiles of the latest committed version of the table."""
+    last = _last_changes(spark, out)
+    return None if last is None else profile_plans.current_profiles(last)
 
 
 def start_latest_profiles(
@@ -118,21 +116,22 @@ def start_latest_profiles(
 ) -> StreamingQuery:
     """Maintain the current profile table, merging each micro-batch's changes by key.
 
-    The table is copy-on-write: batch ``n`` writes version ``n`` from
-    the latest committed version before it (the snapshot at first) and the
-    batch's changes, the last change per key winning. The profile table
-    holds one row per user, so a batch costs a pass over the users, not
-    over the message history.
+    The table is copy-on-write: batch ``n`` writes version ``n`` from the
+    latest committed version before it (the snapshot at first) and the batch's
+    changes. It keeps each key's last change with its position, deletes
+    included, so changes may arrive in any order, and copies do no harm. It
+    holds one row per user, so a batch costs a pass over the users, not over
+    the message history.
     """
-    rows = dedupe_positions(_profiles(spark, source, max_files)).filter(
-        F.col("reason").isNull() & F.col("key").isNotNull()
-    )
+    rows = _profiles(spark, source, max_files).filter(F.col("reason").isNull() & F.col("key").isNotNull())
     base0 = snapshot.withColumn("source", F.lit(profile_plans.SNAPSHOT))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        base = read_profile_table(spark, out, before=batch_id)
-        merged = profile_plans.merge_changes(base if base is not None else base0, batch.select(*decode.PROFILE_COLUMNS))
-        merged.write.parquet(runner.attempt_path(out, "versions", batch_id))
+        changes = profile_plans.changes_with_base(base0, batch.select(*decode.PROFILE_COLUMNS))
+        base = _last_changes(spark, out, before=batch_id)
+        if base is not None:
+            changes = base.unionByName(changes.filter(F.col("src") == 1))
+        profile_plans.last_changes(changes).write.parquet(runner.attempt_path(out, "versions", batch_id))
 
     return _start(rows.writeStream.foreachBatch(merge), checkpoint, trigger)
 
@@ -141,7 +140,7 @@ def latest_profiles_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the profile-table job over the whole changelog and return the current table."""
     root = fresh_dir(spark, "latest_profiles")
     q = start_latest_profiles(
-        spark, stream_path(spark, tables_dir, topics.PROFILES_LOG), topics.read_snapshot(spark, tables_dir), f"{root}/out", f"{root}/ck"
+        spark, stream_path(tables_dir, topics.PROFILES_LOG), topics.read_snapshot(spark, tables_dir), f"{root}/out", f"{root}/ck"
     )
     run_available(q)
     table = read_profile_table(spark, f"{root}/out")
@@ -222,14 +221,14 @@ def _run_file_job(spark, name, start, *sources, schema: str) -> DataFrame:
 
 def message_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run_file_job(
-        spark, "message_count", start_message_count, stream_path(spark, tables_dir, topics.MESSAGES_LOG),
+        spark, "message_count", start_message_count, stream_path(tables_dir, topics.MESSAGES_LOG),
         schema=MESSAGE_COUNT_SCHEMA,
     )
 
 
 def low_rank_messages_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run_file_job(
-        spark, "low_rank_messages", start_low_rank_messages, stream_path(spark, tables_dir, topics.MESSAGES_LOG),
+        spark, "low_rank_messages", start_low_rank_messages, stream_path(tables_dir, topics.MESSAGES_LOG),
         schema=LOW_RANK_SCHEMA,
     )
 
@@ -239,8 +238,8 @@ def high_rank_users_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark,
         "high_rank_users",
         start_high_rank_users,
-        stream_path(spark, tables_dir, topics.MESSAGES_LOG),
-        stream_path(spark, tables_dir, topics.PROFILES_LOG),
+        stream_path(tables_dir, topics.MESSAGES_LOG),
+        stream_path(tables_dir, topics.PROFILES_LOG),
         schema=HIGH_RANK_SCHEMA,
     )
 
@@ -339,7 +338,8 @@ def start_users_posting_message(
 def run_windowed(spark: SparkSession, name: str, start, source: str, schema: str) -> tuple[DataFrame, int]:
     """Run a windowed job over everything landed, then close the last windows.
 
-    Returns the output table and the number of rows dropped as late.
+    Returns the output table and the number of rows dropped as late, which is
+    also logged.
     """
     root = fresh_dir(spark, name)
     control = f"{root}/control"
@@ -347,13 +347,14 @@ def run_windowed(spark: SparkSession, name: str, start, source: str, schema: str
     q1 = run_available(start(spark, source, control, f"{root}/out", f"{root}/ck"))
     runner.mark_end_of_input(spark, control)
     q2 = run_available(start(spark, source, control, f"{root}/out", f"{root}/ck"))
-    dropped = runner.dropped_by_watermark(q1) + runner.dropped_by_watermark(q2)
+    dropped = q1.late_rows + q2.late_rows
+    logging.getLogger(__name__).warning("%s: %d rows dropped as late", name, dropped)
     return spark.read.schema(schema).parquet(f"{root}/out"), dropped
 
 
 def average_rate_by_text_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, _ = run_windowed(
-        spark, "average_rate_by_text", start_average_rate_by_text, stream_path(spark, tables_dir, topics.MESSAGES_LOG),
+        spark, "average_rate_by_text", start_average_rate_by_text, stream_path(tables_dir, topics.MESSAGES_LOG),
         AVERAGE_RATE_SCHEMA,
     )
     return out
@@ -361,7 +362,7 @@ def average_rate_by_text_stream(spark: SparkSession, tables_dir: str) -> DataFra
 
 def timed_message_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, _ = run_windowed(
-        spark, "timed_message_count", start_timed_message_count, stream_path(spark, tables_dir, topics.MESSAGES_LOG),
+        spark, "timed_message_count", start_timed_message_count, stream_path(tables_dir, topics.MESSAGES_LOG),
         TIMED_COUNT_SCHEMA,
     )
     return out
@@ -369,7 +370,7 @@ def timed_message_count_stream(spark: SparkSession, tables_dir: str) -> DataFram
 
 def users_posting_message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, _ = run_windowed(
-        spark, "users_posting_message", start_users_posting_message, stream_path(spark, tables_dir, topics.MESSAGES_LOG),
+        spark, "users_posting_message", start_users_posting_message, stream_path(tables_dir, topics.MESSAGES_LOG),
         USERS_POSTING_SCHEMA,
     )
     return out
@@ -430,7 +431,7 @@ def read_low_rating_table(spark: SparkSession, out: str) -> DataFrame:
 
 def low_rating_users_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_dir(spark, "low_rating_users")
-    run_available(start_low_rating_users(spark, stream_path(spark, tables_dir, topics.MESSAGES_LOG), f"{root}/out", f"{root}/ck"))
+    run_available(start_low_rating_users(spark, stream_path(tables_dir, topics.MESSAGES_LOG), f"{root}/out", f"{root}/ck"))
     return read_low_rating_table(spark, f"{root}/out")
 
 

@@ -10,56 +10,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rillet.session import hadoop_fs, path_exists, work_path
+from rillet.session import hadoop_fs, work_path
 from rillet.sources import topics
 
-# Copies of a record share its broker timestamp, so positions are
-# de-duplicated under a watermark on ``ts``: state for a position is kept
-# for this long after the newest timestamp seen, then evicted.
-DEDUP_DELAY = "1 hour"
-
 # Far-future event time carried by the end-of-input marker.
 END_OF_INPUT_MS = 253_402_300_799_000  # 9999-12-31 23:59:59 UTC
 
 
-def stream_path(spark: SparkSession, tables_dir: str, name: str) -> str:
-    """Stream source path of a landed log: its folder, or a glob naming its single file."""
-    folder = f"{tables_dir.rstrip('/')}/{name}"
-    if path_exists(spark, folder):
-        return folder
-    single = topics.table_path(tables_dir, name)
-    # A file stream needs a folder or a glob; ``[t]`` turns the file name
-    # into a glob that matches only that file.
-    return single[:-1] + f"[{single[-1]}]"
+def stream_path(tables_dir: str, name: str) -> str:
+    """Stream source path of a landed log: a glob, as file streams need, that matches only its table."""
+    table = topics.table_path(tables_dir, name)
+    return table[:-1] + f"[{table[-1]}]"
+
 
+def log_stream(spark: SparkSession, source: str | DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A topic log as a stream: new files of a path, or a streaming DataFrame of records such as ``read_kafka`` gives."""
+    if isinstance(source, DataFrame):
+        return source
+    return topics.read_log_stream(spark, source, max_files_per_trigger)
 
-def log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return topics.read_log_stream(spark, path, max_files_per_trigger)
 
+def dedupe_positions(df: DataFrame) -> DataFrame:
+    """Drop copies of a position across micro-batches.
 
-def dedupe_positions(df: DataFrame, ts: str = "ts", delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop copies of a position across micro-batches, with state bounded by a watermark."""
-    return df.withWatermark(ts, delay).dropDuplicates(["topic", "partition", "offset", ts])
+    Partitions of a topic may lag behind each other by any time, so no
+    watermark bounds this: a position is remembered for the life of the job.
+    Large topics should keep state in RocksDB (``spark.sql.streaming.stateStore.providerClass``).
+    """
+    return df.dropDuplicates(["topic", "partition", "offset"])
 
 
 def run_available(query: StreamingQuery) -> StreamingQuery:
-    """Wait for an ``availableNow`` query to process everything, then surface any failure."""
-    query.awaitTermination()
+    """Wait for an ``availableNow`` query to process everything, then surface any failure.
+
+    ``query.late_rows`` is then the number of rows that its stateful operators
+    dropped as late in this run. Spark keeps the progress of the last batches
+    only, so it is collected while the query runs.
+    """
+    late: dict[int, int] = {}
+    done = False
+    while not done:
+        done = query.awaitTermination(1)
+        for progress in query.recentProgress:
+            late[progress.batchId] = sum(op.numRowsDroppedByWatermark for op in progress.stateOperators)
     if query.exception():
         raise query.exception()
+    query.late_rows = sum(late.values())
     return query
 
 
-def dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows the query's stateful operators dropped as late, over its recent progress."""
-    total = 0
-    for p in query.recentProgress:
-        for op in p.get("stateOperators", []) if isinstance(p, dict) else p.stateOperators:
-            n = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
-            total += int(n or 0)
-    return total
-
-
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A new folder below the shared checkpoint folder for one run of a job."""
     return work_path(spark, "streams", *parts, unique=True)

@@ -52,3 +52,15 @@ def test_profiles_match_row_model(spark, which):
         else:
             g = got[(p, o)]
             assert (g.user_id, g.rank, g.age) == fields and not g.deleted
+
+def test_nothing_may_follow_the_object(spark):
+    # Made-up payloads: one good record with different ends, and a repeated field.
+    good = '{"time":1,"userId":"u","topic":"t","rate":3}'
+    ends = ["", " \n", " trailing", good, "," + good, "]", "}", ",5]", " []"]
+    rows = [(b"k", (good + end).encode(), "messages", 0, i, None) for i, end in enumerate(ends)]
+    log = spark.createDataFrame(rows, topics.LOG_SCHEMA)
+    assert {r.offset for r in decode.decode_messages(log).collect()} == {0, 1}
+    assert {(r.offset, r.reason) for r in decode.message_quarantine(log).collect()} == {(i, "bad_json") for i in range(2, 9)}
+    profile = '{"userId":"u","rank":3,"age":20}'
+    rows = [(b"k", (profile + end).encode(), "users", 0, i, None) for i, end in enumerate(ends)]
+    assert {r.offset for r in decode.decode_profiles(spark.createDataFrame(rows, topics.LOG_SCHEMA)).collect()} == {0, 1}

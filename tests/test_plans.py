@@ -49,6 +49,7 @@ SINGLE_PARTITION_ALLOWED = {"late_messages", "top_users_by_messages", "heavy_hit
 def _plan(spark, df) -> str:
     prev = spark.conf.get("spark.sql.adaptive.enabled")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
     try:
         return df._jdf.queryExecution().executedPlan().toString()
     finally:
@@ -78,6 +79,16 @@ def test_single_partition_only_for_bounded_tables(plans, name):
         assert name in SINGLE_PARTITION_ALLOWED
 
 
+# The episodes overlap two windowings; the lifecycle also merges the changelog into the snapshot.
+SCANNED_AGAIN = {"low_rating_episodes", "profile_lifecycle"}
+
+
+@pytest.mark.parametrize("name", sorted(set(BATCH) - SCANNED_AGAIN))
+def test_each_log_is_read_once(plans, name):
+    scans = re.findall(r"FileScan parquet[^\n]*/(message_log|profile_log)\.parquet", plans[name])
+    assert len(scans) == len(set(scans))
+
+
 def test_scan_shuffles_rows_once_and_reuses_the_exchange(spark, small_dir):
     plan = _plan(spark, running.message_count(spark, small_dir))
     lines = plan.splitlines()

@@ -136,7 +136,7 @@ def test_windows_close_at_end_of_input(spark, landed):
     want = windows.average_rate_by_text(spark, data_dir("odd"))
     assert before < got.count()
     # Only the re-delivered copies arrive behind the watermark; dropping them is right.
-    assert runner.dropped_by_watermark(q) + runner.dropped_by_watermark(q2) <= 5
+    assert q.late_rows + q2.late_rows <= 5
     assert _rows(got) == _rows(want)
 
 
@@ -202,3 +202,30 @@ def test_low_rating_table_survives_restart(spark, landed):
     got = jobs.read_low_rating_table(spark, out)
     want = windows.low_rating_users(spark, data_dir("odd"))
     assert _rows(got, want.columns) == _rows(want)
+
+
+def test_lagging_partitions_lose_nothing(spark, tmp_path):
+    """One file per topic partition: each micro-batch starts over at the beginning of the week."""
+    folder = data_dir("sf0.001")
+    sources = {}
+    for name in (topics.MESSAGES_LOG, topics.PROFILES_LOG):
+        log = pq.read_table(topics.table_path(folder, name))
+        sources[name] = str(tmp_path / name)
+        os.makedirs(sources[name])
+        for p in pc.unique(log["partition"]).to_pylist():
+            pq.write_table(log.filter(pc.equal(log["partition"], p)), f"{sources[name]}/part-{p}.parquet")
+    out = str(tmp_path / "decoded")
+    runner.run_available(jobs.start_decode_messages(spark, sources[topics.MESSAGES_LOG], out, f"{out}-ck", max_files=1))
+    assert _rows(jobs.read_decoded(spark, out)) == _rows(ingest.decode_messages(spark, folder))
+    bad = ingest.quarantine_records(spark, folder).filter("topic = 'messages'")
+    assert jobs.read_decoded(spark, out, "quarantine").exceptAll(bad).count() == 0
+    out = str(tmp_path / "profiles")
+    snapshot = topics.read_snapshot(spark, folder)
+    runner.run_available(
+        jobs.start_latest_profiles(spark, sources[topics.PROFILES_LOG], snapshot, out, f"{out}-ck", max_files=1)
+    )
+    assert _rows(jobs.read_profile_table(spark, out)) == _rows(profiles.merge_profiles(spark, folder))
+    out = str(tmp_path / "counts")
+    runner.run_available(jobs.start_message_count(spark, sources[topics.MESSAGES_LOG], out, f"{out}-ck", max_files=1))
+    counted = spark.read.schema(jobs.MESSAGE_COUNT_SCHEMA).parquet(out).select("partition", "offset")
+    assert _rows(counted) == _rows(running.message_count(spark, folder), ["partition", "offset"])
