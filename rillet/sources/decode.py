@@ -44,10 +44,14 @@ def _absent(v: Column) -> Column:
     return v.isNull() | F.call_function("is_variant_null", v)
 
 
-def _is_int(v: Column, bits32: bool) -> Column:
+def _is_int(v: Column, bits32: bool, quoted: bool = False) -> Column:
+    """A JSON integer or, with ``quoted``, also a string of digits that may begin with a minus sign."""
     ok = _kind(v) == F.lit("BIGINT")
+    n = _get(v, "bigint")
+    if quoted:
+        digits = F.coalesce(_get(v, "string").rlike(r"\A-?[0-9]+\z"), F.lit(False))
+        ok = ok | ((_kind(v) == F.lit("STRING")) & digits & n.isNotNull())
     if bits32:
-        n = F.call_function("try_variant_get", v, F.lit("$"), F.lit("bigint"))
         ok = ok & n.between(INT32_MIN, INT32_MAX)
     return ok
 
@@ -102,9 +106,11 @@ def _barrier(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*df.columns))))
 
 
-def parse_messages(log: DataFrame) -> DataFrame:
+def parse_messages(log: DataFrame, quoted_numbers: bool = False) -> DataFrame:
     """Every stored row of the messages log with its decoded fields and ``reason``.
 
+    ``quoted_numbers`` also accepts integers written as JSON strings.
+
     ``reason`` is null for a valid record. Rows stored twice are not merged
     here; see :func:`decode_messages`. ``value`` keeps the raw text for the
     quarantine and is pruned away when not selected.
@@ -118,7 +124,8 @@ def parse_messages(log: DataFrame) -> DataFrame:
         _field("_doc", "rate"),
     )
     missing = _absent(f_time) | _absent(f_user) | _absent(f_topic) | _absent(f_rate)
-    typed = _is_int(f_time, False) & _is_text(f_user, True) & _is_text(f_topic, False) & _is_int(f_rate, True)
+    numbers = _is_int(f_time, False, quoted_numbers) & _is_int(f_rate, True, quoted_numbers)
+    typed = numbers & _is_text(f_user, True) & _is_text(f_topic, False)
     reason = (
         F.when(F.col("_null"), F.lit(NULL_VALUE))
         .when(doc.isNull(), F.lit(BAD_JSON))
@@ -142,7 +149,7 @@ def parse_messages(log: DataFrame) -> DataFrame:
     )
 
 
-def parse_profiles(log: DataFrame) -> DataFrame:
+def parse_profiles(log: DataFrame, quoted_numbers: bool = False) -> DataFrame:
     """Every stored row of the users changelog with decoded fields and ``reason``.
 
     A null value with a key is a delete (valid). A null value without a key
@@ -152,8 +159,8 @@ def parse_profiles(log: DataFrame) -> DataFrame:
     doc = F.col("_doc")
     f_user, f_rank, f_age = _field("_doc", "userId"), _field("_doc", "rank"), _field("_doc", "age")
     missing = _absent(f_user) | _absent(f_rank)
-    age_ok = _absent(f_age) | _is_int(f_age, True)
-    typed = _is_text(f_user, True) & _is_int(f_rank, True) & age_ok
+    age_ok = _absent(f_age) | _is_int(f_age, True, quoted_numbers)
+    typed = _is_text(f_user, True) & _is_int(f_rank, True, quoted_numbers) & age_ok
     deleted = F.col("_null") & F.col("key").isNotNull()
     reason = (
         F.when(deleted, F.lit(None).cast("string"))
