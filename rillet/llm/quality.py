@@ -7,8 +7,9 @@ medians and absolute deviations, and each refits mean and covariance on the
 ``core`` share of rows that are nearest so far. A document is rejected when its
 squared Mahalanobis distance exceeds ``cutoff``.
 
-The steps are aggregates with partial sums over a narrow statistics table, so a
-source with a third of all documents is no task's burden. Groups with fewer
+The steps are aggregates with partial sums over a narrow statistics table, and the
+few numbers of each group are sent to the rows, so a source with a third of all
+documents is no task's burden. Groups with fewer
 than ``least`` documents are fitted together with the other small ones of their
 language, and what is still too small is not judged (kept). Variances have a
 floor per statistic, so that one that is nearly constant in a group (no repeated
@@ -27,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillet.llm.joins import sendable
 from rillet.llm.textmap import map_texts
 from rillet.llm.words import PRINTED, mix, split_words
 from rillet.session import ensure_checkpoint_dir
@@ -153,22 +155,23 @@ def reject_outliers(
     sizes = rows.groupBy("fine", "broad").count()
     sizes = sizes.withColumn("group", F.when(F.col("count") >= least, F.col("fine")).otherwise(F.col("broad")))
     fitted = sizes.groupBy("group").agg(F.sum("count").alias("n")).filter(F.col("n") >= least)
-    of = sizes.join(fitted, "group").select("fine", "group")
-    judged = rows.join(of, "fine").select("group", *xs)
+    of = sizes.join(fitted, "group").select("fine", "group").checkpoint()
+    judged = rows.join(sendable(of), "fine").select("group", *xs)
 
     floors = list(vector.values())
     centre = judged.groupBy("group").agg(F.array(*(F.percentile_approx(x, 0.5, 1000) for x in xs)).alias("centre"))
-    spread = judged.join(centre, "group").groupBy("group", "centre")
+    spread = judged.join(sendable(centre.checkpoint()), "group").groupBy("group", "centre")
     spread = spread.agg(*(F.percentile_approx(F.abs(F.col(x) - F.col("centre")[i]), 0.5, 1000).alias(x) for i, x in enumerate(xs)))
     cells = [F.pow(1.4826 * F.col(xs[i]), F.lit(2)) if i == j else F.lit(0.0) for i in range(n) for j in range(n)]
     model = spread.select("group", "centre", _precision(floors, 1.0)(F.array(*cells)).alias("precision")).checkpoint()
     for _ in range(steps):
-        near = judged.join(model, "group").select("group", *xs, _distance(n).alias("distance"))
+        near = judged.join(sendable(model), "group").select("group", *xs, _distance(n).alias("distance"))
         edge = near.groupBy("group").agg(F.percentile_approx("distance", core, 1000).alias("edge"))
-        kept = near.join(edge, "group").filter("distance <= edge")
+        kept = near.join(sendable(edge.checkpoint()), "group").filter("distance <= edge")
         pairs = [F.covar_pop(a, b) for a in xs for b in xs]
         fit = kept.groupBy("group").agg(F.array(*(F.avg(x) for x in xs)).alias("centre"), F.array(*pairs).alias("cov"))
         # The core of a normal sample spreads less than the whole; 1.6 restores five dimensions at 0.75.
         model = fit.select("group", "centre", _precision(floors, 1.6)(F.col("cov")).alias("precision")).checkpoint()
-    scored = rows.join(of.join(model, "group"), "fine", "left").withColumn("distance", _distance(n))
+    fits = sendable(of.join(model, "group").checkpoint())
+    scored = rows.join(fits, "fine", "left").withColumn("distance", _distance(n))
     return scored.select(*stats.columns, "distance", F.coalesce(F.col("distance") > cutoff, F.lit(False)).alias("outlier"))
