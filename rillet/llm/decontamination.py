@@ -104,7 +104,7 @@ def find_benchmark(
     text: str = "text",
     item_id: str = "item_id",
     item_text: str = "text",
-    most_chars: int = 16_000_000,
+    most_chars: int = 2_000_000,
 ) -> DataFrame:
     """Scan whole documents for benchmark windows.
 
