@@ -1,138 +1,154 @@
 """Score documents by the difference of two language models' cross-entropy.
 
 One model is trained on target documents (wanted quality), the other on all
-documents. Both are interpolated word-pair models that share one hashed
-vocabulary: words and pairs are counted in a fixed number of buckets, so the
-models have the same size for any corpus and can be sent to every task. The
-score of a document is its mean loss per word under the target model minus that
-under the background model: the lower, the more it reads like the target.
+documents. Both are interpolated word-pair models over one vocabulary: the words
+of the corpus, and one more that stands for all unknown words. The score of a
+document is its mean loss per word under the target model minus that under the
+background model: the lower, the more it reads like the target.
 
 No document is scored by a model that has seen it: documents are dealt into two
-folds by a hash of their id, and each fold is scored by the models of the other.
-
-Every task adds up its own bucket counts before the shuffle, over all
-documents. Words are runs of ASCII letters and digits (A-Z in lower case) and
-non-ASCII characters. Null texts and texts without words have zero words and a
-null score. If there is no target document, all scores are null.
+folds, and each fold is scored by the models of the other.
+
+The models are tables of exact counts of words and word pairs. They grow with the
+corpus and never leave the cluster:
+
+1. Documents are dealt into blocks of bounded size, each of one fold. A block
+   adds up its own counts, so a frequent word is one row for each block.
+2. Rows of one word or pair meet and give its counts in each fold. Every block
+   gets back the counts of the other fold for what occurs in it, and scores its
+   documents with them. What the other fold doesn't have is not sent.
+
+Words are runs of ASCII letters and digits (A-Z in lower case) and non-ASCII
+characters; 64-bit hashes stand for words and pairs. Null texts and texts
+without words have zero words and a null score. Repeated rows count and are
+scored as often as they occur. If the other fold has no target document, scores
+are null. An empty table gives an empty result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet.llm.joins import sendable
-from rillet.llm.textmap import map_texts
 from rillet.llm.words import ALNUM, blocks, split_words
 from rillet.session import ensure_checkpoint_dir
 
-WORD_BITS = 16
-PAIR_BITS = 17
-FOLDS = 2
+BLOCK_BYTES = 16_000_000
 # Words that a prior counts for: after a given word, and in the whole target.
 PRIOR = 20.0
 WORD_PRIOR = 1000.0
-
-
-def _buckets(words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bucket of each word, of each pair, and the place of each pair's first word."""
-    pairs, at = words.ngrams(2)
-    return (
-        (words.hash >> np.uint64(64 - WORD_BITS)).astype(np.int64),
-        (pairs >> np.uint64(64 - PAIR_BITS)).astype(np.int64) + (1 << WORD_BITS),
-        at,
+# Stands for the run of no words, which occurs once for each word of a text.
+_NOTHING = 0
+
+
+def _parts(texts: pa.Table):
+    for batch in texts.to_batches():
+        yield from blocks(batch)
+
+
+def _count(texts: pa.Table) -> pa.Table:
+    """Counts of one block's words and pairs, in all its documents and in target documents."""
+    grams, wanted = [], []
+    for part in _parts(texts):
+        words = split_words(part["text"], ALNUM, lower=True)
+        pairs, at = words.ngrams(2)
+        target = np.asarray(part["target"].cast(pa.int64()))[words.text_of()]
+        grams += [words.hash, pairs]
+        wanted += [target, target[at]]
+    n_words, n_target = sum(map(len, grams[::2])), int(sum(t.sum() for t in wanted[::2]))
+    each = pa.table({"gram": np.concatenate(grams).view(np.int64), "target": np.concatenate(wanted)})
+    sums = each.group_by("gram").aggregate([([], "count_all"), ("target", "sum")])
+    return pa.table(
+        {
+            "block": pa.array(np.full(len(sums) + 1, texts["block"][0].as_py())),
+            "gram": np.append(np.asarray(sums["gram"]), _NOTHING),
+            "n": np.append(np.asarray(sums["count_all"]), n_words),
+            "n_target": np.append(np.asarray(sums["target_sum"]), n_target),
+        }
     )
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    size = (1 << WORD_BITS) + (1 << PAIR_BITS)
-    counts = np.zeros((2 * FOLDS, size), np.int64)
-    for batch in batches:
-        for part in blocks(batch):
-            words = split_words(part["text"], ALNUM, lower=True)
-            model = 2 * np.asarray(part["fold"]) + np.asarray(part["target"].cast(pa.int64()))
-            model = model[words.text_of()]
-            single, pairs, at = _buckets(words)
-            for m in np.unique(model):
-                counts[m] += np.bincount(single[model == m], minlength=size)
-                counts[m] += np.bincount(pairs[model[at] == m], minlength=size)
-    for m in range(2 * FOLDS):
-        used = np.flatnonzero(counts[m])
-        names = [pa.array(np.full(len(used), m)), pa.array(used), pa.array(counts[m][used])]
-        yield pa.RecordBatch.from_arrays(names, ["model", "bucket", "n"])
+class _Models:
+    """Counts of words and pairs, found by their hashes."""
 
+    def __init__(self, counts: pa.Table):
+        grams = np.asarray(counts["gram"]).view(np.uint64)
+        order = np.argsort(grams)
+        # The last place is for what is unknown.
+        self.grams = grams[order]
+        self.n, self.n_target = (np.append(np.asarray(counts[c])[order], 0) for c in ("n", "n_target"))
 
-def learn_models(docs: DataFrame, target: DataFrame, doc_id: str = "doc_id", text: str = "text") -> np.ndarray:
-    """Bucket counts by fold, and in a fold of all documents and of the target documents.
+    def __call__(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        place = np.searchsorted(self.grams, grams)
+        inside = np.minimum(place, max(0, len(self.grams) - 1))
+        known = self.grams[inside] == grams if len(self.grams) else np.zeros(len(grams), bool)
+        place = np.where(known, inside, len(self.grams))
+        return self.n[place], self.n_target[place]
 
-    ``target`` has the ids of the target documents in its column ``doc_id``.
-    """
-    ensure_checkpoint_dir(docs.sparkSession)
-    wanted = target.select(F.col(doc_id).alias("id"), F.lit(True).alias("target")).distinct().checkpoint()
-    fold = F.pmod(F.xxhash64(F.col(doc_id), F.lit("fold")), F.lit(FOLDS))
-    rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), fold.alias("fold"))
-    rows = rows.join(sendable(wanted), "id", "left").select("text", "fold", F.coalesce("target", F.lit(False)).alias("target"))
-    counts = rows.mapInArrow(_count, "model bigint, bucket bigint, n bigint")
-    counts = counts.groupBy("model", "bucket").agg(F.sum("n").alias("n")).toArrow()
-    table = np.zeros((FOLDS, 2, (1 << WORD_BITS) + (1 << PAIR_BITS)), np.int64)
-    model = np.asarray(counts["model"])
-    table[model // 2, model % 2, np.asarray(counts["bucket"])] = np.asarray(counts["n"])
-    table[:, 0] += table[:, 1]
-    return table
-
-
-def _gap(background: np.ndarray, target: np.ndarray, single: np.ndarray, pairs: np.ndarray, at: np.ndarray) -> np.ndarray:
+
+def _gap(models: _Models, words, total: int, total_target: int) -> np.ndarray:
     """Loss of each word after the one before it under the target model less that under the background, in nats.
 
     The background's chances are the target's prior, so a small target changes
     them only as far as its counts go and rare words don't count against a text.
     """
-    size = 1 << WORD_BITS
+    pairs, at = words.ngrams(2)
+    (n, n_target), (n_pair, n_pair_target) = models(words.hash), models(pairs)
 
-    def updated(counts: np.ndarray, alone: np.ndarray, after_word: np.ndarray) -> np.ndarray:
+    def after_word(alone: np.ndarray, prior: np.ndarray, first: np.ndarray, pair: np.ndarray) -> np.ndarray:
         # A pair's evidence weighs more the more often its first word was seen.
-        before = counts[single[at]].astype(float)
         chance = alone.copy()
-        chance[at + 1] = (np.minimum(counts[pairs], before) + PRIOR * after_word[at + 1]) / (before + PRIOR)
+        chance[at + 1] = (pair + PRIOR * prior[at + 1]) / (first[at] + PRIOR)
         return chance
 
-    common = (background[single] + 0.5) / (background[:size].sum() + 0.5 * size)
-    usual = updated(background, common, common)
-    wanted = (target[single] + WORD_PRIOR * common) / (target[:size].sum() + WORD_PRIOR)
-    return np.log(usual) - np.log(updated(target, wanted, (usual + wanted) / 2))
-
-
-def _score(models: np.ndarray):
-    """A function that gives each text's score by the models that leave out a fold, for every fold."""
-    trained = [models.sum(axis=0) - models[fold] for fold in range(FOLDS)]
-
-    def score(texts: pa.Array) -> list[pa.Array]:
-        words = split_words(texts, ALNUM, lower=True)
-        single, pairs, at = _buckets(words)
-        owner, n = words.text_of(), words.counts
-        means = np.full((len(n), FOLDS), np.nan)
-        for fold, (background, target) in enumerate(trained):
-            if target.any():
-                total = np.bincount(owner, _gap(background, target, single, pairs, at), minlength=len(n))
-                np.divide(total, n, out=means[:, fold], where=n > 0)
-        offsets = pa.array(np.arange(0, FOLDS * len(n) + 1, FOLDS, dtype=np.int32))
-        return [
-            pa.array(n.astype(np.int64)),
-            pa.ListArray.from_arrays(offsets, pa.array(means.ravel(), from_pandas=True)),
-        ]
-
-    return score
-
-
-def score_documents(
-    docs: DataFrame, target: DataFrame, doc_id: str = "doc_id", text: str = "text"
-) -> DataFrame:
-    """Return ``row`` (all columns of ``docs``), ``n_words`` and ``score`` (nats per word; lower is closer to the target)."""
-    shared = docs.sparkSession.sparkContext.broadcast(learn_models(docs, target, doc_id, text))
-    found = map_texts(docs, lambda: _score(shared.value), "n_words bigint, by_fold array<double>", text)
-    fold = F.pmod(F.xxhash64(F.col(f"row.`{doc_id}`"), F.lit("fold")), F.lit(FOLDS))
-    return found.select("row", "found.n_words", F.get("found.by_fold", fold).alias("score"))
+    common = np.where(n > 0, n, 0.5) / (total + 0.5)
+    usual = after_word(common, common, n, n_pair)
+    wanted = (n_target + WORD_PRIOR * common) / (total_target + WORD_PRIOR)
+    return np.log(usual) - np.log(after_word(wanted, (usual + wanted) / 2, n_target, n_pair_target))
+
+
+def _score(texts: pa.Table, counts: pa.Table) -> pa.Table:
+    """Score one block's documents by the counts of the other fold."""
+    models = _Models(counts)
+    (total,), (total_target,) = models(np.array([_NOTHING], np.uint64))
+    n_words, scores = [np.zeros(0, np.int64)], [np.zeros(0)]
+    for part in _parts(texts):
+        words = split_words(part["text"], ALNUM, lower=True)
+        n = words.counts
+        means = np.full(len(n), np.nan)
+        if total_target:
+            sums = np.bincount(words.text_of(), _gap(models, words, total, total_target), minlength=len(n))
+            np.divide(sums, n, out=means, where=n > 0)
+        n_words.append(n.astype(np.int64))
+        scores.append(means)
+    found = {"n_words": np.concatenate(n_words), "score": pa.array(np.concatenate(scores), from_pandas=True)}
+    return pa.table({"doc_id": texts["doc_id"], **found})
+
+
+def score_documents(docs: DataFrame, target: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Return ``doc_id``, ``n_words`` and ``score`` (nats per word; lower is closer to the target) of every row.
+
+    ``target`` has the ids of the target documents in its column ``doc_id``.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    wanted = target.select(F.col(doc_id).alias("doc_id"), F.lit(True).alias("target")).distinct().checkpoint()
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    block = F.pmod(F.xxhash64("doc_id", F.lit("block")), F.lit(2 * (1 + size // (2 * BLOCK_BYTES))))
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).join(sendable(wanted), "doc_id", "left")
+    rows = rows.select("doc_id", "text", F.coalesce("target", F.lit(False)).alias("target"), block.alias("block"))
+    dealt = rows.repartition("block")
+
+    counts = dealt.groupBy("block").applyInArrow(_count, "block bigint, gram bigint, n bigint, n_target bigint")
+    # Blocks with an even number are one fold, the others the other.
+    everywhere, even = Window.partitionBy("gram"), F.col("block") % 2 == 0
+    for c in ("n", "n_target"):
+        here = F.sum(F.when(even, F.col(c)).otherwise(0)).over(everywhere)
+        there = F.sum(F.when(even, 0).otherwise(F.col(c))).over(everywhere)
+        counts = counts.withColumn(f"{c}_even", here).withColumn(f"{c}_odd", there)
+    others = [F.when(even, F.col(f"{c}_odd")).otherwise(F.col(f"{c}_even")).alias(c) for c in ("n", "n_target")]
+    models = counts.select("block", "gram", *others).filter("n > 0")
+    result = f"doc_id {docs.schema[doc_id].dataType.simpleString()}, n_words bigint, score double"
+    return dealt.groupBy("block").cogroup(models.groupBy("block")).applyInArrow(_score, result)

@@ -121,5 +121,4 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much closer every document is to labelled good texts than to the corpus."""
     good = _table(spark, folder, "labels").filter("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id")
-    found = lm_scoring.score_documents(_texts(spark, folder), good)
-    return found.select("row.doc_id", "n_words", "score")
+    return lm_scoring.score_documents(_texts(spark, folder), good)

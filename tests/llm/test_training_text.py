@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -98,7 +99,8 @@ def test_languages_of_held_out_documents(spark):
     assert language.identify_language(odd, {}).select("lang_pred").distinct().collect()[0][0] == "und"
 
 
-def test_texts_like_the_target_score_lower(spark):
+def test_texts_like_the_target_score_lower(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "BLOCK_BYTES", 4000)
     # Made-up texts of two topics; only some of the first topic are labelled.
     def topic(i, word):
         return " ".join(f"{word}{k}" for k in random.Random(i).choices(range(30), k=60))
@@ -106,7 +108,34 @@ def test_texts_like_the_target_score_lower(spark):
     docs = [(i, topic(i, "good" if i % 2 else "bad")) for i in range(1, 200)] + [(900, None), (901, "--")]
     table = spark.createDataFrame(docs, DOCS)
     scored = lm_scoring.score_documents(table, table.filter("doc_id % 4 = 1 and doc_id < 200").select("doc_id"))
-    scores = {r.doc_id: r.score for r in scored.select("row.doc_id", "score").collect()}
+    scores = {r.doc_id: r.score for r in scored.collect()}
     assert max(s for d, s in scores.items() if d % 2 and d < 200) < min(s for d, s in scores.items() if not d % 2 and d < 200)
     assert scores[900] is None and scores[901] is None
     assert lm_scoring.score_documents(table, table.limit(0)).filter(F.col("score").isNotNull()).count() == 0
+
+
+def test_scores_match_a_plain_count_of_words_and_pairs():
+    trained, scored = random_docs(60), [(0, "w1 w2 never w2 seen seen"), *random_docs(30, seed=4)]
+    n, good = Counter(), Counter()
+    for i, text in trained:
+        words = re.findall(r"[a-z0-9\x80-\U0010ffff]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        for counts in (n, good) if i % 3 == 0 else (n,):
+            counts.update([*words, *zip(words, words[1:], strict=False)])
+            counts[None] += len(words)
+
+    def loss(words, i):
+        word, pair, before = words[i], tuple(words[i - 1 : i + 1]), words[i - 1]
+        common = (n[word] or 0.5) / (n[None] + 0.5)
+        usual = (n[pair] + 20 * common) / (n[before] + 20) if i else common
+        wanted = (good[word] + 1000 * common) / (good[None] + 1000)
+        if i:
+            wanted = (good[pair] + 10 * (usual + wanted)) / (good[before] + 20)
+        return np.log(usual) - np.log(wanted)
+
+    ids, texts = zip(*trained, strict=True)
+    table = pa.table({"block": [1] * len(ids), "text": pa.array(texts, pa.string()), "target": [i % 3 == 0 for i in ids]})
+    ids, texts = zip(*scored, strict=True)
+    found = lm_scoring._score(pa.table({"doc_id": ids, "text": pa.array(texts, pa.string())}), lm_scoring._count(table))
+    for text, score in zip(texts, found["score"].to_pylist(), strict=True):
+        words = re.findall(r"[a-z0-9\x80-\U0010ffff]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        assert score is None if not words else abs(score - np.mean([loss(words, i) for i in range(len(words))])) < 1e-9
