@@ -9,14 +9,15 @@ background model: the lower, the more it reads like the target.
 No document is scored by a model that has seen it: documents are dealt into two
 folds, and each fold is scored by the models of the other.
 
-The models are tables of exact counts of words and word pairs. They grow with the
-corpus and never leave the cluster:
+The models are exact counts of words and word pairs. They grow with the corpus
+and never leave the cluster:
 
 1. Documents are dealt into blocks of bounded size, each of one fold. A block
-   adds up its own counts, so a frequent word is one row for each block.
-2. Rows of one word or pair meet and give its counts in each fold. Every block
-   gets back the counts of the other fold for what occurs in it, and scores its
-   documents with them. What the other fold doesn't have is not sent.
+   adds up its own counts, so a frequent word is one number for each block. It
+   sends them, sorted by hash, as one array for each shard of the hashes.
+2. A shard adds up what all blocks sent and answers each with the counts of the
+   other fold, in the order in which the block asked.
+3. Each block scores its documents with the answers.
 
 Words are runs of ASCII letters and digits (A-Z in lower case) and non-ASCII
 characters; 64-bit hashes stand for words and pairs. Null texts and texts
@@ -29,103 +30,116 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillet.llm.joins import sendable
 from rillet.llm.words import ALNUM, blocks, split_words
 from rillet.session import ensure_checkpoint_dir
 
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 8_000_000
 # Words that a prior counts for: after a given word, and in the whole target.
 PRIOR = 20.0
 WORD_PRIOR = 1000.0
-# Stands for the run of no words, which occurs once for each word of a text.
-_NOTHING = 0
-
-
-def _parts(texts: pa.Table):
-    for batch in texts.to_batches():
-        yield from blocks(batch)
-
-
-def _count(texts: pa.Table) -> pa.Table:
-    """Counts of one block's words and pairs, in all its documents and in target documents."""
-    grams, wanted = [], []
-    for part in _parts(texts):
-        words = split_words(part["text"], ALNUM, lower=True)
-        pairs, at = words.ngrams(2)
-        target = np.asarray(part["target"].cast(pa.int64()))[words.text_of()]
-        grams += [words.hash, pairs]
-        wanted += [target, target[at]]
-    n_words, n_target = sum(map(len, grams[::2])), int(sum(t.sum() for t in wanted[::2]))
-    each = pa.table({"gram": np.concatenate(grams).view(np.int64), "target": np.concatenate(wanted)})
-    sums = each.group_by("gram").aggregate([([], "count_all"), ("target", "sum")])
-    return pa.table(
-        {
-            "block": pa.array(np.full(len(sums) + 1, texts["block"][0].as_py())),
-            "gram": np.append(np.asarray(sums["gram"]), _NOTHING),
-            "n": np.append(np.asarray(sums["count_all"]), n_words),
-            "n_target": np.append(np.asarray(sums["target_sum"]), n_target),
-        }
-    )
-
-
-class _Models:
-    """Counts of words and pairs, found by their hashes."""
-
-    def __init__(self, counts: pa.Table):
-        grams = np.asarray(counts["gram"]).view(np.uint64)
-        order = np.argsort(grams)
-        # The last place is for what is unknown.
-        self.grams = grams[order]
-        self.n, self.n_target = (np.append(np.asarray(counts[c])[order], 0) for c in ("n", "n_target"))
-
-    def __call__(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        place = np.searchsorted(self.grams, grams)
-        inside = np.minimum(place, max(0, len(self.grams) - 1))
-        known = self.grams[inside] == grams if len(self.grams) else np.zeros(len(grams), bool)
-        place = np.where(known, inside, len(self.grams))
-        return self.n[place], self.n_target[place]
-
-
-def _gap(models: _Models, words, total: int, total_target: int) -> np.ndarray:
+
+COUNTS = "block bigint, shard bigint, n array<bigint>, n_target array<bigint>"
+
+
+class _Block:
+    """Words and pairs of a block of texts, by their place among its distinct ones.
+
+    The first distinct one has hash 0 and stands for the run of no words, which
+    occurs once for each word.
+    """
+
+    def __init__(self, texts: pa.Table):
+        owner, first, single, pairs, n_words, n_texts = [], [], [], [], 0, 0
+        for batch in texts.to_batches():
+            for part in blocks(batch):
+                words = split_words(part["text"], ALNUM, lower=True)
+                hashes, at = words.ngrams(2)
+                single.append(words.hash)
+                pairs.append(hashes)
+                first.append(at + n_words)
+                owner.append(words.text_of() + n_texts)
+                n_words, n_texts = n_words + len(words.hash), n_texts + len(part)
+        none = np.zeros(0, np.int64)
+        self.owner = np.concatenate([none, *owner])  # the text of each word
+        self.first = np.concatenate([none, *first])  # the first word of each pair
+        everything = np.concatenate([np.zeros(1, np.uint64), *single, *pairs])
+        self.distinct, place = np.unique(everything, return_inverse=True)
+        self.word, self.pair = place[1 : n_words + 1], place[n_words + 1 :]
+
+    def count(self, chosen: np.ndarray) -> np.ndarray:
+        """How often each distinct word and pair occurs in the chosen texts."""
+        of_word = chosen[self.owner]
+        size = len(self.distinct)
+        n = np.bincount(self.word[of_word], minlength=size) + np.bincount(self.pair[of_word[self.first]], minlength=size)
+        n[0] = of_word.sum()
+        return n
+
+
+def _count(shards: int):
+    """Counts of one block, in all its texts and in target texts, cut into shards."""
+
+    def count(texts: pa.Table) -> pa.Table:
+        block, target = _Block(texts), np.asarray(texts["target"])
+        shard = ((block.distinct >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
+        used, begins = np.unique(shard, return_index=True)
+        offsets = pa.array(np.append(begins, len(shard)).astype(np.int32))
+        columns = block.distinct.view(np.int64), block.count(np.ones(len(texts), bool)), block.count(target)
+        lists = [pa.ListArray.from_arrays(offsets, pa.array(c)) for c in columns]
+        ids = pa.array(np.full(len(used), texts["block"][0].as_py()))
+        return pa.table([ids, used.astype(np.int64), *lists], ["block", "shard", "grams", "n", "n_target"])
+
+    return count
+
+
+def _other_fold(sent: pa.Table) -> pa.Table:
+    """Replace each block's counts by those of the other fold; even blocks are one fold, odd ones the other."""
+    sent = sent.combine_chunks()
+    lists = {c: sent[c].combine_chunks() for c in ("grams", "n", "n_target")}
+    sizes = np.asarray(lists["grams"].value_lengths())
+    odd = np.repeat(np.asarray(sent["block"]) % 2, sizes)
+    distinct, place = np.unique(np.asarray(lists["grams"].flatten()), return_inverse=True)
+    offsets = pa.array(np.cumsum([0, *sizes]).astype(np.int32))
+    answers = {}
+    for c in ("n", "n_target"):
+        sums = np.bincount(2 * place + odd, np.asarray(lists[c].flatten()), minlength=2 * len(distinct))
+        answers[c] = pa.ListArray.from_arrays(offsets, pa.array(sums[2 * place + 1 - odd].astype(np.int64)))
+    return pa.table({"block": sent["block"], "shard": sent["shard"], **answers})
+
+
+def _gap(block: _Block, n: np.ndarray, n_target: np.ndarray) -> np.ndarray:
     """Loss of each word after the one before it under the target model less that under the background, in nats.
 
     The background's chances are the target's prior, so a small target changes
     them only as far as its counts go and rare words don't count against a text.
     """
-    pairs, at = words.ngrams(2)
-    (n, n_target), (n_pair, n_pair_target) = models(words.hash), models(pairs)
+    at, word, pair = block.first, block.word, block.pair
 
-    def after_word(alone: np.ndarray, prior: np.ndarray, first: np.ndarray, pair: np.ndarray) -> np.ndarray:
+    def after_word(alone: np.ndarray, prior: np.ndarray, counts: np.ndarray) -> np.ndarray:
         # A pair's evidence weighs more the more often its first word was seen.
         chance = alone.copy()
-        chance[at + 1] = (pair + PRIOR * prior[at + 1]) / (first[at] + PRIOR)
+        chance[at + 1] = (counts[pair] + PRIOR * prior[at + 1]) / (counts[word[at]] + PRIOR)
         return chance
 
-    common = np.where(n > 0, n, 0.5) / (total + 0.5)
-    usual = after_word(common, common, n, n_pair)
-    wanted = (n_target + WORD_PRIOR * common) / (total_target + WORD_PRIOR)
-    return np.log(usual) - np.log(after_word(wanted, (usual + wanted) / 2, n_target, n_pair_target))
+    common = np.where(n[word] > 0, n[word], 0.5) / (n[0] + 0.5)
+    usual = after_word(common, common, n)
+    wanted = (n_target[word] + WORD_PRIOR * common) / (n_target[0] + WORD_PRIOR)
+    return np.log(usual) - np.log(after_word(wanted, (usual + wanted) / 2, n_target))
 
 
-def _score(texts: pa.Table, counts: pa.Table) -> pa.Table:
+def _score(texts: pa.Table, answers: pa.Table) -> pa.Table:
     """Score one block's documents by the counts of the other fold."""
-    models = _Models(counts)
-    (total,), (total_target,) = models(np.array([_NOTHING], np.uint64))
-    n_words, scores = [np.zeros(0, np.int64)], [np.zeros(0)]
-    for part in _parts(texts):
-        words = split_words(part["text"], ALNUM, lower=True)
-        n = words.counts
-        means = np.full(len(n), np.nan)
-        if total_target:
-            sums = np.bincount(words.text_of(), _gap(models, words, total, total_target), minlength=len(n))
-            np.divide(sums, n, out=means, where=n > 0)
-        n_words.append(n.astype(np.int64))
-        scores.append(means)
-    found = {"n_words": np.concatenate(n_words), "score": pa.array(np.concatenate(scores), from_pandas=True)}
-    return pa.table({"doc_id": texts["doc_id"], **found})
+    block, answers = _Block(texts), answers.sort_by("shard")
+    n, n_target = (np.asarray(answers[c].combine_chunks().flatten()) for c in ("n", "n_target"))
+    n_words = np.bincount(block.owner, minlength=len(texts))
+    means = np.full(len(texts), np.nan)
+    if n_target[0]:
+        sums = np.bincount(block.owner, _gap(block, n, n_target), minlength=len(texts))
+        np.divide(sums, n_words, out=means, where=n_words > 0)
+    return pa.table({"doc_id": texts["doc_id"], "n_words": n_words, "score": pa.array(means, from_pandas=True)})
 
 
 def score_documents(docs: DataFrame, target: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -136,19 +150,12 @@ def score_documents(docs: DataFrame, target: DataFrame, doc_id: str = "doc_id",
     ensure_checkpoint_dir(docs.sparkSession)
     wanted = target.select(F.col(doc_id).alias("doc_id"), F.lit(True).alias("target")).distinct().checkpoint()
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    block = F.pmod(F.xxhash64("doc_id", F.lit("block")), F.lit(2 * (1 + size // (2 * BLOCK_BYTES))))
+    n_blocks = 2 * (1 + size // (2 * BLOCK_BYTES))
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).join(sendable(wanted), "doc_id", "left")
-    rows = rows.select("doc_id", "text", F.coalesce("target", F.lit(False)).alias("target"), block.alias("block"))
-    dealt = rows.repartition("block")
-
-    counts = dealt.groupBy("block").applyInArrow(_count, "block bigint, gram bigint, n bigint, n_target bigint")
-    # Blocks with an even number are one fold, the others the other.
-    everywhere, even = Window.partitionBy("gram"), F.col("block") % 2 == 0
-    for c in ("n", "n_target"):
-        here = F.sum(F.when(even, F.col(c)).otherwise(0)).over(everywhere)
-        there = F.sum(F.when(even, 0).otherwise(F.col(c))).over(everywhere)
-        counts = counts.withColumn(f"{c}_even", here).withColumn(f"{c}_odd", there)
-    others = [F.when(even, F.col(f"{c}_odd")).otherwise(F.col(f"{c}_even")).alias(c) for c in ("n", "n_target")]
-    models = counts.select("block", "gram", *others).filter("n > 0")
+    block = F.pmod(F.xxhash64("doc_id", F.lit("block")), F.lit(n_blocks))
+    # Both passes over the texts read the same shuffle.
+    dealt = rows.select("doc_id", "text", F.coalesce("target", F.lit(False)).alias("target"), block.alias("block")).repartition("block")
+    sent = dealt.groupBy("block").applyInArrow(_count(n_blocks), f"{COUNTS}, grams array<bigint>")
+    answers = sent.groupBy("shard").applyInArrow(_other_fold, COUNTS)
     result = f"doc_id {docs.schema[doc_id].dataType.simpleString()}, n_words bigint, score double"
-    return dealt.groupBy("block").cogroup(models.groupBy("block")).applyInArrow(_score, result)
+    return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_score, result)

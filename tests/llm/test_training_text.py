@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -132,10 +133,15 @@ def test_scores_match_a_plain_count_of_words_and_pairs():
             wanted = (good[pair] + 10 * (usual + wanted)) / (good[before] + 20)
         return np.log(usual) - np.log(wanted)
 
-    ids, texts = zip(*trained, strict=True)
-    table = pa.table({"block": [1] * len(ids), "text": pa.array(texts, pa.string()), "target": [i % 3 == 0 for i in ids]})
-    ids, texts = zip(*scored, strict=True)
-    found = lm_scoring._score(pa.table({"doc_id": ids, "text": pa.array(texts, pa.string())}), lm_scoring._count(table))
+    def block(k, docs):
+        ids, texts = zip(*docs, strict=True)
+        good = [k == 1 and i % 3 == 0 for i in ids]
+        return pa.table({"doc_id": ids, "block": [k] * len(ids), "text": pa.array(texts, pa.string()), "target": good})
+
+    texts = [text for _, text in scored]
+    sent = pa.concat_tables(lm_scoring._count(1)(block(k, docs)) for k, docs in ((1, trained), (2, scored)))
+    answers = lm_scoring._other_fold(sent)
+    found = lm_scoring._score(block(2, scored), answers.filter(pc.field("block") == 2))
     for text, score in zip(texts, found["score"].to_pylist(), strict=True):
         words = re.findall(r"[a-z0-9\x80-\U0010ffff]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         assert score is None if not words else abs(score - np.mean([loss(words, i) for i in range(len(words))])) < 1e-9
