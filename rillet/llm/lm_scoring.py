@@ -9,7 +9,7 @@ background model: the lower, the more it reads like the target.
 No document is scored by a model that has seen it: documents are dealt into two
 folds, and each fold is scored by the models of the other.
 
-The models are exact counts of words and word pairs. They grow with the corpus
+The models are counts of all words and word pairs. They grow with the corpus
 and never leave the cluster:
 
 1. Documents are dealt into blocks of bounded size, each of one fold. A block
@@ -42,7 +42,9 @@ BLOCK_BYTES = 8_000_000
 PRIOR = 20.0
 WORD_PRIOR = 1000.0
 
-COUNTS = "block bigint, shard bigint, n array<bigint>, n_target array<bigint>"
+SENT = "block bigint, shard bigint, grams array<bigint>, n array<int>, n_target array<int>"
+# Single precision holds counts of any size, and small ones exactly, in half the bytes.
+ANSWERS = "block bigint, shard bigint, n array<float>, n_target array<float>"
 
 
 class _Block:
@@ -87,8 +89,8 @@ def _count(shards: int):
         shard = ((block.distinct >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
         used, begins = np.unique(shard, return_index=True)
         offsets = pa.array(np.append(begins, len(shard)).astype(np.int32))
-        columns = block.distinct.view(np.int64), block.count(np.ones(len(texts), bool)), block.count(target)
-        lists = [pa.ListArray.from_arrays(offsets, pa.array(c)) for c in columns]
+        counts = [block.count(chosen).astype(np.int32) for chosen in (np.ones(len(texts), bool), target)]
+        lists = [pa.ListArray.from_arrays(offsets, pa.array(c)) for c in (block.distinct.view(np.int64), *counts)]
         ids = pa.array(np.full(len(used), texts["block"][0].as_py()))
         return pa.table([ids, used.astype(np.int64), *lists], ["block", "shard", "grams", "n", "n_target"])
 
@@ -106,7 +108,7 @@ def _other_fold(sent: pa.Table) -> pa.Table:
     answers = {}
     for c in ("n", "n_target"):
         sums = np.bincount(2 * place + odd, np.asarray(lists[c].flatten()), minlength=2 * len(distinct))
-        answers[c] = pa.ListArray.from_arrays(offsets, pa.array(sums[2 * place + 1 - odd].astype(np.int64)))
+        answers[c] = pa.ListArray.from_arrays(offsets, pa.array(sums[2 * place + 1 - odd].astype(np.float32)))
     return pa.table({"block": sent["block"], "shard": sent["shard"], **answers})
 
 
@@ -133,7 +135,7 @@ def _gap(block: _Block, n: np.ndarray, n_target: np.ndarray) -> np.ndarray:
 def _score(texts: pa.Table, answers: pa.Table) -> pa.Table:
     """Score one block's documents by the counts of the other fold."""
     block, answers = _Block(texts), answers.sort_by("shard")
-    n, n_target = (np.asarray(answers[c].combine_chunks().flatten()) for c in ("n", "n_target"))
+    n, n_target = (np.asarray(answers[c].combine_chunks().flatten()).astype(float) for c in ("n", "n_target"))
     n_words = np.bincount(block.owner, minlength=len(texts))
     means = np.full(len(texts), np.nan)
     if n_target[0]:
@@ -155,7 +157,7 @@ def score_documents(docs: DataFrame, target: DataFrame, doc_id: str = "doc_id",
     block = F.pmod(F.xxhash64("doc_id", F.lit("block")), F.lit(n_blocks))
     # Both passes over the texts read the same shuffle.
     dealt = rows.select("doc_id", "text", F.coalesce("target", F.lit(False)).alias("target"), block.alias("block")).repartition("block")
-    sent = dealt.groupBy("block").applyInArrow(_count(n_blocks), f"{COUNTS}, grams array<bigint>")
-    answers = sent.groupBy("shard").applyInArrow(_other_fold, COUNTS)
+    sent = dealt.groupBy("block").applyInArrow(_count(n_blocks), SENT)
+    answers = sent.groupBy("shard").applyInArrow(_other_fold, ANSWERS)
     result = f"doc_id {docs.schema[doc_id].dataType.simpleString()}, n_words bigint, score double"
     return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_score, result)
