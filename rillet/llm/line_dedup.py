@@ -15,7 +15,8 @@ edit distance to that line is verified on the words.
 
 Only lines that can have a near repeat emit keys: one edit leaves the first or
 the second half of a line as it was, so a line whose halves both stand alone has
-none. This is exact and leaves few lines, for which texts are read again.
+none, and one that shares only one half is edited outside it. This is exact and
+leaves few lines, for which texts are read again, and about half of their keys.
 
 Lines without a word (blank ones) are never removed. Null and empty texts stay as
 they are. All work is on DataFrame functions; hashes of 128 bits stand for
@@ -48,15 +49,16 @@ def _names(words: Column) -> list[Column]:
     return [F.xxhash64(words).alias("a"), F.xxhash64(F.lit(1), words).alias("b")]
 
 
-def _halves(words: Column, n: Column) -> Column:
-    """Hashes of the parts of a line that one edit elsewhere leaves alone.
+def _half(n: Column) -> Column:
+    """Words in half a line, in steps of two, so that most lines have as many as those one word shorter."""
+    return F.greatest(2 * F.floor(n / 4), F.lit(1)).cast("int")
 
-    Their size, about half the line, grows in steps of two words, so that most
-    lines share it with those that are one word shorter and need one size only.
-    """
-    sizes = [F.greatest(2 * F.floor(m / 4), F.lit(1)).cast("int") for m in (n, n - 1)]
-    first = [F.xxhash64(F.lit(0), F.slice(words, 1, size)) for size in sizes]
-    second = [F.xxhash64(F.lit(1), F.slice(words, n - size + 1, size)) for size in sizes]
+
+def _halves(words: Column, n: Column) -> Column:
+    """Hashes of the parts of a line that one edit elsewhere leaves alone: even for its start, odd for its end."""
+    sizes = [_half(n), _half(n - 1)]
+    first = [F.shiftleft(F.xxhash64(F.slice(words, 1, size)), 1) for size in sizes]
+    second = [F.shiftleft(F.xxhash64(F.slice(words, n - size + 1, size)), 1) + 1 for size in sizes]
     return F.array_distinct(F.array(*first, *second))
 
 
@@ -69,9 +71,15 @@ def _running_hashes(words: Column) -> Column:
     )
 
 
-def _edit_keys(ahead: Column, behind: Column, n: Column) -> Column:
-    """Keys of a line: with each word replaced, with each removed, and the line itself."""
-    places = F.sequence(F.lit(0), n - 1)
+def _edit_keys(ahead: Column, behind: Column, n: Column, starts: Column, ends: Column) -> Column:
+    """Keys of a line: with each word replaced, with each removed, and the line itself.
+
+    A line that only ``starts`` like another has no edit in its first half, and
+    one that only ``ends`` like another has none in its second half.
+    """
+    first = F.when(ends, 0).otherwise(_half(n - 1))
+    last = F.when(starts, n).otherwise(n - 1 - _half(n - 1))
+    places = F.sequence(first, F.least(last, n - 1))
 
     def rest(i: Column, kind: Column) -> Column:
         return F.xxhash64(kind, F.get(ahead, i), F.get(behind, n - 1 - i))
@@ -80,7 +88,7 @@ def _edit_keys(ahead: Column, behind: Column, n: Column) -> Column:
         return F.struct(F.lit(kind).alias("kind"), value.alias("key"))
 
     # A longer line that loses the word after its i-th leaves this line, cut at i.
-    cuts = F.transform(F.sequence(F.lit(0), n), lambda i: key(2, F.xxhash64(F.lit(-1), F.get(ahead, i), F.get(behind, n - i))))
+    cuts = F.transform(F.sequence(first, last), lambda i: key(2, F.xxhash64(F.lit(-1), F.get(ahead, i), F.get(behind, n - i))))
     return F.concat(
         F.transform(places, lambda i: key(0, rest(i, i))),
         F.transform(places, lambda i: key(1, rest(i, F.lit(-1)))),
@@ -101,7 +109,7 @@ def _within_one_edit(a: Column, b: Column) -> Column:
 def repeated_lines(
     docs: DataFrame, least_words: int = LEAST_WORDS, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """Lines to remove: doc_id and line (counted from 0)."""
+    """Lines to remove: doc_id and line (counted from 0). ``least_words`` is 2 or more."""
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     n = F.size("words")
@@ -121,26 +129,30 @@ def repeated_lines(
     # Lines with a half that another line has, too.
     halves = texts.filter("halves is not null").select("first.*", F.explode("halves").alias("half"))
     common = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("half")
-    chosen = halves.join(common, "half").select("doc_id", "line").distinct().checkpoint()
+    at_end = F.col("half") % 2 != 0
+    chosen = halves.join(common, "half").groupBy("doc_id", "line")
+    chosen = chosen.agg(F.bool_or(~at_end).alias("starts"), F.bool_or(at_end).alias("ends")).checkpoint()
     near = _lines(docs.join(sendable(chosen.select("doc_id").distinct()), "doc_id", "left_semi"))
     near = near.join(sendable(chosen), ["doc_id", "line"]).select("*", *_names(F.col("words"))).checkpoint()
 
     keyed = near.withColumn("ahead", _running_hashes(F.col("words")))
     keyed = keyed.withColumn("behind", _running_hashes(F.reverse("words")))
-    keyed = keyed.select("a", "b", here.alias("at"), F.inline(_edit_keys(F.col("ahead"), F.col("behind"), n)))
+    keys = _edit_keys(F.col("ahead"), F.col("behind"), n, F.col("starts"), F.col("ends"))
+    keyed = keyed.select("doc_id", "line", F.inline(keys))
     earliest = keyed.groupBy("key").agg(
-        *(F.min(F.when(F.col("kind") == kind, F.struct("at", "a", "b"))).alias(f"k{kind}") for kind in range(3)),
+        *(F.min(F.when(F.col("kind") == kind, here)).alias(f"k{kind}") for kind in range(3)),
         F.count(F.lit(1)).alias("n"),
     )
     # Replacements meet each other; a line with a word removed meets the shorter line, and that one the longer.
     partner = F.when(F.col("kind") == 0, F.col("k0")).when(F.col("kind") == 1, F.col("k2")).otherwise(F.col("k1"))
-    pairs = keyed.join(earliest.filter("n > 1").drop("n"), "key").select("a", "b", "at", partner.alias("earlier"))
-    pairs = pairs.filter("earlier.at < at").select("a", "b", "earlier").distinct()
-    words = near.select(F.col("a").alias("c"), F.col("b").alias("d"), F.col("words").alias("others"))
-    pairs = pairs.select("a", "b", "earlier.at", F.col("earlier.a").alias("c"), F.col("earlier.b").alias("d"))
-    pairs = pairs.join(near.select("a", "b", "words"), ["a", "b"]).join(words, ["c", "d"])
-    pairs = pairs.filter(_within_one_edit(F.col("words"), F.col("others")))
-    edited = pairs.groupBy("a", "b").agg(F.min("at").alias("near"))
+    pairs = keyed.join(earliest.filter("n > 1").drop("n"), "key").select("doc_id", "line", partner.alias("earlier"))
+    pairs = pairs.filter(F.col("earlier") < here).distinct()
+    pairs = pairs.select("doc_id", "line", F.col("earlier.doc_id").alias("other_doc"), F.col("earlier.line").alias("other_line"))
+    others = near.select(F.col("doc_id").alias("other_doc"), F.col("line").alias("other_line"), F.col("words").alias("others"))
+    pairs = pairs.join(near.select("doc_id", "line", "a", "b", "words"), ["doc_id", "line"])
+    pairs = pairs.join(others, ["other_doc", "other_line"]).filter(_within_one_edit(F.col("words"), F.col("others")))
+    earlier = F.struct(F.col("other_doc").alias("doc_id"), F.col("other_line").alias("line"))
+    edited = pairs.groupBy("a", "b").agg(F.min(earlier).alias("near"))
 
     sources = texts.select("a", "b", "first", "copies").join(edited, ["a", "b"], "left")
     sources = sources.filter("copies > 1 or near is not null")
