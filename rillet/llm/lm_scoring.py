@@ -28,8 +28,11 @@ are null. An empty table gives an empty result.
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,9 +45,20 @@ BLOCK_BYTES = 8_000_000
 PRIOR = 20.0
 WORD_PRIOR = 1000.0
 
-SENT = "block bigint, shard bigint, grams array<bigint>, n array<int>, n_target array<int>"
-# Single precision holds counts of any size, and small ones exactly, in half the bytes.
-ANSWERS = "block bigint, shard bigint, n array<float>, n_target array<float>"
+# Counts are mostly zeros and ones, so compressed arrays take few of the shuffle's bytes.
+ANSWERS = "block bigint, shard bigint, n binary, n_target binary"
+SENT = f"{ANSWERS}, grams array<bigint>"
+
+
+def _packed(counts: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """One compressed array for each range between cuts."""
+    pack = zstandard.ZstdCompressor(level=1).compress
+    return pa.array([pack(counts[i:j].astype("<i8").tobytes()) for i, j in pairwise(cuts)], pa.binary())
+
+
+def _unpacked(column: pa.ChunkedArray) -> np.ndarray:
+    unpack = zstandard.ZstdDecompressor().decompress
+    return np.frombuffer(b"".join(map(unpack, column.to_pylist())), "<i8")
 
 
 class _Block:
@@ -88,27 +102,25 @@ def _count(shards: int):
         block, target = _Block(texts), np.asarray(texts["target"])
         shard = ((block.distinct >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
         used, begins = np.unique(shard, return_index=True)
-        offsets = pa.array(np.append(begins, len(shard)).astype(np.int32))
-        counts = [block.count(chosen).astype(np.int32) for chosen in (np.ones(len(texts), bool), target)]
-        lists = [pa.ListArray.from_arrays(offsets, pa.array(c)) for c in (block.distinct.view(np.int64), *counts)]
+        cuts = np.append(begins, len(shard))
+        counts = [_packed(block.count(chosen), cuts) for chosen in (np.ones(len(texts), bool), target)]
+        grams = pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(block.distinct.view(np.int64)))
         ids = pa.array(np.full(len(used), texts["block"][0].as_py()))
-        return pa.table([ids, used.astype(np.int64), *lists], ["block", "shard", "grams", "n", "n_target"])
+        return pa.table([ids, used.astype(np.int64), *counts, grams], ["block", "shard", "n", "n_target", "grams"])
 
     return count
 
 
 def _other_fold(sent: pa.Table) -> pa.Table:
     """Replace each block's counts by those of the other fold; even blocks are one fold, odd ones the other."""
-    sent = sent.combine_chunks()
-    lists = {c: sent[c].combine_chunks() for c in ("grams", "n", "n_target")}
-    sizes = np.asarray(lists["grams"].value_lengths())
+    grams = sent["grams"].combine_chunks()
+    sizes = np.asarray(grams.value_lengths())
     odd = np.repeat(np.asarray(sent["block"]) % 2, sizes)
-    distinct, place = np.unique(np.asarray(lists["grams"].flatten()), return_inverse=True)
-    offsets = pa.array(np.cumsum([0, *sizes]).astype(np.int32))
+    distinct, place = np.unique(np.asarray(grams.flatten()), return_inverse=True)
     answers = {}
     for c in ("n", "n_target"):
-        sums = np.bincount(2 * place + odd, np.asarray(lists[c].flatten()), minlength=2 * len(distinct))
-        answers[c] = pa.ListArray.from_arrays(offsets, pa.array(sums[2 * place + 1 - odd].astype(np.float32)))
+        sums = np.bincount(2 * place + odd, _unpacked(sent[c]), minlength=2 * len(distinct))
+        answers[c] = _packed(sums[2 * place + 1 - odd], np.cumsum([0, *sizes]))
     return pa.table({"block": sent["block"], "shard": sent["shard"], **answers})
 
 
@@ -135,7 +147,7 @@ def _gap(block: _Block, n: np.ndarray, n_target: np.ndarray) -> np.ndarray:
 def _score(texts: pa.Table, answers: pa.Table) -> pa.Table:
     """Score one block's documents by the counts of the other fold."""
     block, answers = _Block(texts), answers.sort_by("shard")
-    n, n_target = (np.asarray(answers[c].combine_chunks().flatten()).astype(float) for c in ("n", "n_target"))
+    n, n_target = (_unpacked(answers[c]) for c in ("n", "n_target"))
     n_words = np.bincount(block.owner, minlength=len(texts))
     means = np.full(len(texts), np.nan)
     if n_target[0]:
