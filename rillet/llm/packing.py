@@ -82,14 +82,15 @@ def plan_packs(histogram: dict[int, int], capacity: int = CAPACITY) -> list[tupl
     for length in sorted(histogram, reverse=True):
         rank, left = 0, histogram[length]
         while left:
-            if patterns and patterns[0][0] + length <= capacity:
-                filled, first, count = heapq.heappop(patterns)
-                if count > left:
-                    heapq.heappush(patterns, (filled, first + left, count - left))
-                    count = left
-            else:
-                filled, first, count = 0, sequences, left
-                sequences += count
+            if not patterns or patterns[0][0] + length > capacity:
+                # Just as many new sequences as the rest of this length fills.
+                opened = -(-left // (capacity // length))
+                heapq.heappush(patterns, (0, sequences, opened))
+                sequences += opened
+            filled, first, count = heapq.heappop(patterns)
+            if count > left:
+                heapq.heappush(patterns, (filled, first + left, count - left))
+                count = left
             placed.append((length, rank, count, first, filled))
             heapq.heappush(patterns, (filled + length, first, count))
             rank, left = rank + count, left - count
@@ -116,7 +117,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     order = Window.partitionBy("length", "_bucket").orderBy("doc_id", "start")
     ranked = pieces.withColumn("_own", F.row_number().over(order) - 1)
     ranked = ranked.join(counts.drop("_n"), ["length", "_bucket"]).withColumn("_at", F.col("_own") + F.col("_before"))
-    p = F.broadcast(placed.withColumnRenamed("length", "_length"))  # a few rows per length, at most
+    p = F.broadcast(placed.withColumnRenamed("length", "_length"))  # at most a few thousand rows per length
     here = (F.col("length") == p["_length"]) & (F.col("_at") >= p["_rank"]) & (F.col("_at") < p["_rank"] + p["_count"])
     return ranked.join(p, here).select(
         *(c for c in pieces.columns if c != "_bucket"),

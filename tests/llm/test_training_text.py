@@ -45,6 +45,20 @@ def test_pack_plan_fills_sequences():
     assert max(filled.values()) <= 2048 and sum(filled.values()) > 0.97 * 2048 * len(filled)
 
 
+def test_pieces_of_one_length_share_sequences():
+    varied = Counter(random.Random(2).choices(range(1, 2049), [1 / n for n in range(1, 2049)], k=10_000))
+    for histogram, least in (({301: 5000}, 834), ({1: 5000}, 3), ({2048: 7}, 7), (varied + Counter({301: 5000}), None)):
+        filled, ranks = Counter(), Counter()
+        for length, rank, count, first, offset in packing.plan_packs(histogram, 2048):
+            assert rank == ranks[length]
+            ranks[length] += count
+            for k in range(first, first + count):
+                assert filled[k] == offset
+                filled[k] += length
+        assert ranks == histogram and max(filled.values()) <= 2048
+        assert len(filled) == least if least else sum(filled.values()) > 0.97 * 2048 * len(filled)
+
+
 def test_conversations_can_be_read_back(spark, monkeypatch):
     monkeypatch.setattr(chat, "SEGMENT", 3)
     # Made-up chat turns, some of which imitate the template.
