@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rillet.llm.decontamination import drop_contaminated
-from rillet.llm.language import UNKNOWN, identify_language, learn_profiles
+from rillet.llm.language import UNKNOWN, identify_language, learn_profiles, score_bounds
 from rillet.llm.line_dedup import drop_repeated_lines
 from rillet.llm.near_duplicates import drop_near_duplicates
 from rillet.llm.packing import pack, tokenized_pieces
@@ -20,8 +20,14 @@ from rillet.session import work_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any letter; labelled documents teach the languages."""
-    found = identify_language(docs, learn_profiles(docs))
+    """Drop documents without any letter or in a language that no labelled document has.
+
+    Without labelled documents no language is known, and all documents with letters stay.
+    """
+    profiles = learn_profiles(docs)
+    if not profiles:
+        return docs.filter(docs.text.rlike(r"\p{L}"))
+    found = identify_language(docs, profiles, bounds=score_bounds(docs, profiles))
     return found.filter(found.lang_pred != UNKNOWN).select("row.*")
 
 

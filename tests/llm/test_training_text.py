@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from rillet.llm import chat, language, license_scan, lm_scoring, packing
 from tests.conftest import data_dir
 from tests.llm.texts import DOCS, random_docs
@@ -114,6 +115,22 @@ def test_languages_of_held_out_documents(spark):
     assert language.identify_language(odd, {}).select("lang_pred").distinct().collect()[0][0] == "und"
 
 
+def test_documents_in_unknown_languages_are_dropped(spark):
+    docs = spark.read.parquet(data_dir("sf0.01") + "/documents.parquet").select("doc_id", "text", "lang")
+    # Made-up documents: two in languages without labels, one without letters.
+    odd = [
+        (-1, "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem. " * 5, None),
+        (-2, "Все люди рождаются свободными и равными в своем достоинстве и правах.", None),
+        (-3, "12 34", None),
+    ]
+    both = docs.union(spark.createDataFrame(odd, docs.schema))
+    kept = corpus_pipeline.keep_known_languages(spark, both, "")
+    assert sorted(kept.collect()) == sorted(docs.collect())
+    unlabelled = both.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, unlabelled, "")
+    assert kept.filter("doc_id < 0").count() == 2 and kept.count() == docs.count() + 2
+
+
 def test_texts_like_the_target_score_lower(spark, monkeypatch):
     monkeypatch.setattr(lm_scoring, "BLOCK_BYTES", 4000)
     # Made-up texts of two topics; only some of the first topic are labelled.
