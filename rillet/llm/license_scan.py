@@ -26,11 +26,15 @@ SCORE_AT_LEAST = 0.8
 
 @dataclass(frozen=True)
 class Template:
-    """Words of a licence statement; ``key`` is the mandatory phrase within ``text`` (default: all of it)."""
+    """Words of a licence statement; ``key`` is the mandatory phrase within ``text`` (default: all of it).
+
+    ``least`` is the share of words that must stand at their places.
+    """
 
     label: str
     text: str
     key: str = ""
+    least: float = SCORE_AT_LEAST
 
     @property
     def words(self) -> list[str]:
@@ -53,10 +57,22 @@ STATEMENTS = (
     Template("cc-by-nc", "cc by nc"),
 )
 
+
+def _gpl(version: str) -> tuple[Template, ...]:
+    """Title or short mention, and the header of source files for this version or later, and for this version only."""
+    label, name = f"gpl-{version}", "gnu general public license"
+    published = f"{name} as published by the free software foundation"
+    return (
+        # The title has no words before the name, so the key phrase is enough.
+        Template(label, f"under the {name} version {version}", f"{name} version {version}", least=0.75),
+        Template(label, f"under the terms of the {published} either version {version}", f"{published} either version {version}"),
+        Template(label, f"under the terms of the {published} version {version}", f"{published} version {version}"),
+    )
+
+
 # Opening words of well-known licence texts and notices.
 NOTICES = (
-    Template("gpl-3", "under the gnu general public license version 3", "gnu general public license version 3"),
-    Template("gpl-2", "under the gnu general public license version 2", "gnu general public license version 2"),
+    *(t for version in "32" for t in _gpl(version)),
     Template("lgpl", "under the terms of the gnu lesser general public license", "gnu lesser general public license"),
     Template("mpl-2", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
     Template(
@@ -95,14 +111,15 @@ def _postings(templates: tuple[Template, ...], frequency: dict[str, int]) -> dic
 
 
 def _share(words: Column, start: Column, template: Template) -> Column:
-    """Share of the template's words at their places, or null without the key phrase."""
+    """Share of the template's words at their places, or null without the key phrase or with too few words."""
     key_at = start + template.key_at
     phrase = [F.get(words, key_at + i) == w for i, w in enumerate(template.key_words)]
     there = phrase[0]
     for same in phrase[1:]:
         there = there & same
     same = [F.when(F.get(words, start + i) == w, 1).otherwise(0) for i, w in enumerate(template.words)]
-    return F.when(there, sum(same[1:], same[0]) / F.lit(float(len(same))))
+    share = sum(same[1:], same[0]) / F.lit(float(len(same)))
+    return F.when(there & (share >= template.least), share)
 
 
 def find_licenses(
@@ -141,6 +158,6 @@ def find_licenses(
                         F.lit(k < len(statements)).alias("stated"),
                     )
                 )
-        return F.filter(F.array(*found), lambda p: p["score"] >= SCORE_AT_LEAST)
+        return F.filter(F.array(*found), lambda p: p["score"].isNotNull())
 
     return rows.select("row", F.size("words").cast("long").alias("n_words"), F.flatten(F.transform("anchors", places)).alias("places"))

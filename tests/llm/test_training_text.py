@@ -105,6 +105,27 @@ def test_licence_places(spark):
     assert [r.n_words for r in found] == [len(re.findall(r"[A-Za-z0-9]+", t or "")) for _, t in docs]
 
 
+def test_gpl_titles_and_headers(spark):
+    header = (
+        "/* This program is free software{} you can redistribute it and/or modify\n * it under the terms of the GNU {} Public License"
+        " as published by\n * the Free Software Foundation{} version {}"
+    )
+    docs = [
+        (1, "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n"),
+        (2, "\t\t    GNU GENERAL PUBLIC LICENSE\n\t\t       Version 2, June 1991\n"),
+        (3, header.format(":", "General", ", either", "3 of the License, or\n * (at your option) any later version.")),
+        (4, header.format(";", "General", "; either", "2 of the License, or\n * (at your option) any later version.")),
+        (5, header.format(";", "General", ";", "2 of the License.")),
+        (6, "it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation."),
+        (7, header.format(":", "Lesser General", ", either", "3 of the License, or\n * (at your option) any later version.")),
+        (8, header.format(":", "Affero General", ", either", "3 of the License, or\n * (at your option) any later version.")),
+    ]
+    found = license_scan.find_licenses(spark.createDataFrame(docs, DOCS)).select("row.doc_id", "places.label").collect()
+    assert {r.doc_id: r.label for r in found} == {
+        1: ["gpl-3"], 2: ["gpl-2"], 3: ["gpl-3"], 4: ["gpl-2"], 5: ["gpl-2"], 6: ["gpl-2"], 7: ["lgpl"], 8: [],
+    }
+
+
 def test_languages_of_held_out_documents(spark):
     docs = spark.read.parquet(data_dir("sf0.01") + "/documents.parquet").select("doc_id", "text", "lang")
     profiles = language.learn_profiles(docs.filter("doc_id % 4 != 0"))
