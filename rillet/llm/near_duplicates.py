@@ -8,7 +8,7 @@ hashes brings candidates together, and every link is verified on the full
 shingle sets.
 
 Copies never multiply the work: documents with equal shingle sets form a class,
-and only its smallest id takes part. Bands that hold the same documents are
+and only one document of it takes part. Bands that hold the same documents are
 compared once. Pairs are counted inside the tasks and never become rows: each
 document gets its number of links, and links become classes through one row per
 document and band. A band with many documents is cut into blocks of a bounded
@@ -16,8 +16,12 @@ number of documents and shingles, and each pair of blocks is a task of its own.
 
 Words are runs of ASCII letters and digits (A-Z in lower case) and non-ASCII
 characters. A text with fewer words than ``width`` has one shingle of them all.
-Null texts and texts without words are linked to nothing. Ids must be unique and
-not null. An empty table gives an empty result.
+Null texts and texts without words are linked to nothing. An empty table gives an
+empty result.
+
+Ids may be missing or repeat. A row is told from others by its id and text, for
+which hashes of 128 bits stand, so rows with both equal are one document. Missing
+ids come after all others: they name a class only if it has no other id.
 """
 
 from __future__ import annotations
@@ -27,7 +31,7 @@ import math
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.llm.textmap import map_texts
@@ -136,91 +140,120 @@ def _links(threshold: float):
         counted = linked.copy()
         for keys in earlier.T:
             counted &= keys[:, None] != keys
-        # The smallest id that links reach in this block.
-        ids = rows["doc_id"].to_numpy()
+        # The smallest node that links reach in this block.
+        ids = rows["node"].to_numpy()
         root, before = ids.copy(), None
         while before is None or (root != before).any():
             before = root
             root = np.minimum(root, np.where(linked, before, np.iinfo(np.int64).max).min(axis=1))
-        return pd.DataFrame({"doc_id": ids, "n_links": counted.sum(axis=1), "root": root})[linked.any(axis=1)]
+        return pd.DataFrame({"node": ids, "n_links": counted.sum(axis=1), "root": root})[linked.any(axis=1)]
 
     return verify
 
 
 def _classes(links: DataFrame) -> DataFrame:
-    """Smallest id of each document's connected class, from links (doc_id, root)."""
-    both = links.select("doc_id", "root").filter("doc_id != root").distinct()
-    both = both.union(both.select("root", "doc_id")).checkpoint()
-    labels = both.groupBy("doc_id").agg(F.least("doc_id", F.min("root")).alias("class_id")).checkpoint()
+    """Smallest node of each node's connected class, from links (node, root)."""
+    both = links.select("node", "root").filter("node != root").distinct()
+    both = both.union(both.select("root", "node")).checkpoint()
+    labels = both.groupBy("node").agg(F.least("node", F.min("root")).alias("class")).checkpoint()
     while True:
         # Take the smallest class of all neighbours, then that class's own class.
-        near = both.join(labels.withColumnRenamed("doc_id", "root"), "root").select("doc_id", "class_id")
-        near = near.union(labels).groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
-        jump = labels.select(F.col("doc_id").alias("class_id"), F.col("class_id").alias("further"))
-        near = near.join(jump, "class_id", "left")
-        near = near.select("doc_id", F.least("class_id", "further").alias("class_id")).checkpoint()
-        moved = near.join(labels.withColumnRenamed("class_id", "old"), "doc_id").filter("class_id != old")
+        near = both.join(labels.withColumnRenamed("node", "root"), "root").select("node", "class")
+        near = near.union(labels).groupBy("node").agg(F.min("class").alias("class"))
+        jump = labels.select(F.col("node").alias("class"), F.col("class").alias("further"))
+        near = near.join(jump, "class", "left")
+        near = near.select("node", F.least("class", "further").alias("class")).checkpoint()
+        moved = near.join(labels.withColumnRenamed("class", "old"), "node").filter("class != old")
         labels = near
         if moved.isEmpty():
             return labels
 
 
-def near_duplicates(
-    docs: DataFrame,
-    width: int = WIDTH,
-    threshold: float = THRESHOLD,
-    recall: float = RECALL,
-    doc_id: str = "doc_id",
-    text: str = "text",
-) -> DataFrame:
-    """One row per document: doc_id, class_id, copy_of and n_links.
+def _row_names(doc_id: str, text: str) -> list[Column]:
+    """Two hashes, ``row_a`` and ``row_b``, that stand for a row's id and text."""
+    own = [F.col(f"`{doc_id}`").cast("long"), F.col(f"`{text}`")]
+    return [F.xxhash64(*own).alias("row_a"), F.xxhash64(F.lit(1), *own).alias("row_b")]
 
-    ``class_id`` is the smallest id among all documents that links connect,
-    ``copy_of`` the smallest id with the same shingles, and ``n_links`` the
-    number of different shingle sets linked to the document's own.
-    """
+
+def _classified(docs: DataFrame, width: int, threshold: float, recall: float, doc_id: str, text: str) -> DataFrame:
+    """One row per document: ``own``, ``copy`` and ``best`` name it, the first with its shingles and the first of its class."""
     ensure_checkpoint_dir(docs.sparkSession)
     bands, rows = choose_bands(threshold, recall)
-    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    ids = F.col(f"`{doc_id}`").cast("long")
+    own = F.struct(ids.isNull().alias("unnamed"), ids.alias("doc_id"), *_row_names(doc_id, text)).alias("own")
+    texts = docs.select(own, F.col(f"`{text}`").alias("text"))
     signed = map_texts(texts, lambda: _sign(width, bands, rows), "n bigint, a bigint, b bigint, bands array<bigint>")
-    signed = signed.select("row.doc_id", "found.*").checkpoint()
+    signed = signed.select("row.own", "found.*").checkpoint()
 
-    sets = signed.filter("n > 0").groupBy("n", "a", "b").agg(F.min(F.struct("doc_id", "bands")).alias("first"))
-    sets = sets.select("n", "a", "b", "first.*").checkpoint()
-    banded = sets.select("doc_id", "n", "bands", F.posexplode("bands").alias("band", "key"))
+    sets = signed.filter("n > 0").groupBy("n", "a", "b").agg(F.min(F.struct("own", "bands")).alias("first"))
+    sets = sets.select("n", "a", "b", F.col("first.own").alias("copy"), "first.bands")
+    sets = sets.withColumn("node", F.monotonically_increasing_id()).checkpoint()  # numbers hold from here on
+    banded = sets.select("node", "n", "bands", F.posexplode("bands").alias("band", "key"))
     held = banded.groupBy("band", "key").agg(
         F.count(F.lit(1)).alias("docs"),
         F.sum("n").alias("shingles"),
-        F.bit_xor(F.xxhash64("doc_id")).alias("c"),
-        F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("d"),
+        F.bit_xor(F.xxhash64("node")).alias("c"),
+        F.bit_xor(F.xxhash64("node", F.lit(1))).alias("d"),
     )
     held = held.filter("docs > 1").groupBy("docs", "shingles", "c", "d").agg(F.min(F.struct("band", "key")).alias("place"))
     parts = F.greatest(F.ceil(F.col("docs") / BLOCK_DOCS), F.ceil(F.col("shingles") / BLOCK_SHINGLES))
     members = banded.join(held.select("place.*", parts.alias("parts")), ["band", "key"])
-    members = members.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
+    members = members.withColumn("block", F.pmod(F.xxhash64("node"), F.col("parts")))
     members = members.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
     members = members.select(
-        "doc_id", "band", "key", "bands", "block",
+        "node", "band", "key", "bands", "block",
         F.least("block", "with").alias("first_block"), F.greatest("block", "with").alias("other"),
     ).checkpoint()
 
-    needed = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
-    full = map_texts(needed, lambda: _pack_sets(width), "shingles binary").select("row.doc_id", "found.shingles")
-    together = members.join(full, "doc_id").groupBy("band", "key", "first_block", "other")
-    links = together.applyInPandas(_links(threshold), "doc_id bigint, n_links bigint, root bigint").checkpoint()
-
-    counts = links.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
-    known = sets.join(_classes(links), "doc_id", "left").join(counts, "doc_id", "left")
-    known = known.select("n", "a", "b", F.col("doc_id").alias("copy_of"), "class_id", "n_links")
+    # Rows that are stored repeatedly give their shingles once.
+    wanted = sets.join(members.select("node").distinct(), "node", "left_semi").select("node", "copy.row_a", "copy.row_b")
+    needed = texts.select("own.row_a", "own.row_b", "text").join(wanted, ["row_a", "row_b"]).select("node", "text")
+    full = map_texts(needed, lambda: _pack_sets(width), "shingles binary").select("row.node", "found.shingles")
+    together = members.join(full.dropDuplicates(["node"]), "node").groupBy("band", "key", "first_block", "other")
+    links = together.applyInPandas(_links(threshold), "node bigint, n_links bigint, root bigint").checkpoint()
+
+    counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    classes = _classes(links)
+    best = sets.join(classes, "node").groupBy("class").agg(F.min("copy").alias("best"))
+    known = sets.join(classes.join(best, "class"), "node", "left").join(counts, "node", "left")
+    known = known.select("n", "a", "b", "copy", "best", "n_links")
     return signed.join(known, ["n", "a", "b"], "left").select(
-        "doc_id",
-        F.coalesce("class_id", "copy_of", "doc_id").alias("class_id"),
-        F.coalesce("copy_of", "doc_id").alias("copy_of"),
+        "own",
+        F.coalesce("copy", "own").alias("copy"),
+        F.coalesce("best", "copy", "own").alias("best"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
 
 
-def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """Keep the document with the smallest id of each class."""
-    kept = near_duplicates(docs, **options).filter("doc_id = class_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+def near_duplicates(
+    docs: DataFrame,
+    width: int = WIDTH,
+    threshold: float = THRESHOLD,
+    recall: float = RECALL,
+    doc_id: str = "doc_id",
+    text: str = "text",
+) -> DataFrame:
+    """One row per document: doc_id, class_id, copy_of and n_links.
+
+    ``class_id`` is the smallest id among all documents that links connect,
+    ``copy_of`` the smallest id with the same shingles, and ``n_links`` the
+    number of different shingle sets linked to the document's own.
+    """
+    found = _classified(docs, width, threshold, recall, doc_id, text)
+    return found.select(
+        "own.doc_id", F.col("best.doc_id").alias("class_id"), F.col("copy.doc_id").alias("copy_of"), "n_links"
+    )
+
+
+def drop_near_duplicates(
+    docs: DataFrame,
+    width: int = WIDTH,
+    threshold: float = THRESHOLD,
+    recall: float = RECALL,
+    doc_id: str = "doc_id",
+    text: str = "text",
+) -> DataFrame:
+    """Keep one row of each class: that with the smallest id, or any if all ids are missing."""
+    kept = _classified(docs, width, threshold, recall, doc_id, text).filter("own = best").select("own.row_a", "own.row_b")
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), *_row_names(doc_id, text))
+    return rows.dropDuplicates(["row_a", "row_b"]).join(kept, ["row_a", "row_b"], "left_semi").select("row.*")

@@ -1,6 +1,7 @@
 """Near-duplicate documents and lines against comparisons of all pairs."""
 
 import re
+from collections import Counter
 
 from rillet.llm import line_dedup, near_duplicates
 from tests.llm.texts import DOCS, random_docs
@@ -34,6 +35,23 @@ def test_links_and_classes_match_all_pairs(spark, monkeypatch):
     assert near_duplicates.near_duplicates(table.limit(0)).count() == 0
 
 
+def test_one_row_stays_of_repeated_rows_and_missing_ids(spark):
+    a, b, c = (" ".join(f"{k}{i}" for i in range(40)) for k in "abc")
+    near = a + " more"
+    docs = [(None, a), (5, a), (5, a), (3, near), (7, a), (None, b), (None, b), (None, b + " more"), (5, c), (9, c)]
+    docs += [(None, None), (None, "--"), (4, None), (4, None)]
+    table = spark.createDataFrame(docs, DOCS)
+    found = near_duplicates.near_duplicates(table).collect()
+    assert len(found) == len(docs)
+    assert Counter((r.doc_id, r.class_id, r.copy_of, r.n_links) for r in found) == Counter(
+        {(None, 3, 5, 1): 1, (5, 3, 5, 1): 2, (3, 3, 3, 1): 1, (7, 3, 5, 1): 1, (None, None, None, 1): 3}
+        | {(5, 5, 5, 0): 1, (9, 5, 5, 0): 1, (None, None, None, 0): 2, (4, 4, 4, 0): 2}
+    )
+    kept = Counter(map(tuple, near_duplicates.drop_near_duplicates(table).collect()))
+    (unnamed,) = [row for row in kept if row in ((None, b), (None, b + " more"))]
+    assert kept == Counter([(3, near), unnamed, (5, c), (None, None), (None, "--"), (4, None)])
+
+
 def test_band_choice_reaches_the_recall():
     bands, rows = near_duplicates.choose_bands(0.8, 0.999)
     assert bands * rows <= near_duplicates.MOST_HASHES and 1 - (1 - 0.8**rows) ** bands >= 0.999
