@@ -43,7 +43,7 @@ USERS_TOPIC = "users"
 # Session setting: tasks over which the raw records of a log are spread before decoding.
 SPREAD_CONF = "rillet.read.partitions"
 # Most bytes of new files that a stream reads in one micro-batch.
-STREAM_BATCH_BYTES = "1g"
+STREAM_BATCH_BYTES = 1 << 30
 
 POSITION = ["partition", "offset"]
 TOPIC_POSITION = ["topic", "partition", "offset"]
