@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rillet.llm import (
     decontamination,
     language,
+    lexical_search,
     license_scan,
     line_dedup,
     lm_scoring,
@@ -19,6 +20,7 @@ from rillet.llm import (
     packing,
     passage_dedup,
     quality,
+    token_counts,
 )
 
 
@@ -122,3 +124,19 @@ def document_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much closer every document is to labelled good texts than to the corpus."""
     good = _table(spark, folder, "labels").filter("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id")
     return lm_scoring.score_documents(_texts(spark, folder), good)
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a model's window of 2048 tokens."""
+    counted = token_counts.count_tokens(_texts(spark, folder))
+    return counted.select(
+        "row.doc_id",
+        F.coalesce(F.octet_length("row.text"), F.lit(0)).cast("long").alias("n_bytes"),
+        "n_tokens",
+        (F.col("n_tokens") > 2048).alias("over_limit"),
+    )
+
+
+def documents_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item's words best."""
+    return lexical_search.search(_texts(spark, folder), _table(spark, folder, "benchmark"))

@@ -99,6 +99,16 @@ class Words:
         at = np.flatnonzero(inside)
         return mix(h[at]), at
 
+    def texts(self) -> pa.Array:
+        """The words themselves, as an array of bytes."""
+        step = np.zeros(len(self.data) + 1, np.int8)
+        step[self.start] += 1
+        step[self.end] -= 1
+        inside = np.cumsum(step[:-1], dtype=np.int8).view(bool)
+        offsets = np.append(0, np.cumsum(self.end - self.start))
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(self.data[inside])]
+        return pa.Array.from_buffers(pa.large_binary(), len(self.start), buffers)
+
     def word(self, i: int) -> bytes:
         return self.data[self.start[i] : self.end[i]].tobytes()
 
