@@ -73,11 +73,11 @@ def record_line(topic: Column, key: Column, value: Column) -> Column:
 
 
 def message_json(time: Column, user_id: Column, subject: Column, rate: Column, user: Column | None = None) -> Column:
-    """A message as JSON with the field names of the messages topic."""
+    """A message as JSON with the field names of the messages topic; nulls are written."""
     fields = [time.alias("time"), user_id.alias("userId"), subject.alias("topic"), rate.alias("rate")]
     if user is not None:
         fields.append(user.alias("user"))
-    return F.to_json(F.struct(*fields))
+    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
 def user_struct(user_id: Column, rank: Column, age: Column) -> Column:

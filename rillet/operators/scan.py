@@ -201,3 +201,15 @@ def prefix_scan(
     if keep_bucket:
         keep.append(_BKT)
     return joined.select(*keep, *out)
+
+
+def add_carried(rows: DataFrame, carried: DataFrame | None, keys: list[str], totals: list[str]) -> DataFrame:
+    """Add to running ``totals`` what the rows before these came to, where a log is worked off in parts.
+
+    ``carried`` has one row per key with the same columns; keys without one start at 0.
+    """
+    if carried is None:
+        return rows
+    before = carried.select(*keys, *(F.col(c).alias(f"_before_{c}") for c in totals))
+    joined = rows.join(before, keys, "left")
+    return joined.withColumns({c: F.col(c) + F.coalesce(f"_before_{c}", F.lit(0)) for c in totals}).select(*rows.columns)

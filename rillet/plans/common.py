@@ -19,10 +19,14 @@ def arrival() -> list[Column]:
 
 @dataclass(frozen=True)
 class DecodedTables:
-    """Paths of typed tables that a job has already decoded; queries take it in place of a tables folder."""
+    """Typed tables that a job has already decoded, or their paths; queries take it in place of a tables folder."""
 
-    messages: str
-    profile_changes: str
+    messages: str | DataFrame
+    profile_changes: str | DataFrame
+
+
+def _decoded(spark: SparkSession, table: str | DataFrame, schema: str) -> DataFrame:
+    return table if isinstance(table, DataFrame) else spark.read.schema(schema).parquet(table)
 
 
 def messages(
@@ -39,7 +43,7 @@ def messages(
     reads.
     """
     if isinstance(tables_dir, DecodedTables):
-        rows = spark.read.schema(MESSAGES_SCHEMA).parquet(tables_dir.messages)
+        rows = _decoded(spark, tables_dir.messages, MESSAGES_SCHEMA)
         return rows.select(*columns) if columns else rows
     if not columns:
         return decode.decode_messages(topics.read_messages_log(spark, tables_dir), dedupe=dedupe)
@@ -53,7 +57,7 @@ def messages(
 def profile_changes(spark: SparkSession, tables_dir: str | DecodedTables, dedupe: bool = True) -> DataFrame:
     """Decoded profile changes of a tables folder, or of the tables that a job has decoded."""
     if isinstance(tables_dir, DecodedTables):
-        return spark.read.schema(PROFILE_CHANGES_SCHEMA).parquet(tables_dir.profile_changes)
+        return _decoded(spark, tables_dir.profile_changes, PROFILE_CHANGES_SCHEMA)
     return decode.decode_profiles(topics.read_profiles_log(spark, tables_dir), dedupe=dedupe)
 
 
