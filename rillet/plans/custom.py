@@ -77,17 +77,11 @@ def custom_fold(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mean.join(authors, [*keys, *wins])
 
 
-def _count_window(key: tuple, rows: pd.DataFrame):
-    """Emit one (user_id, start_time, count) row for the window."""
-    user_id, start = key[0], key[1]
-    return [(user_id, int(start), len(rows))]
-
-
 def custom_window_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A whole-window function: count each user's messages per sliding event-time window."""
     m = assign_ms_windows(messages(spark, tables_dir).select("user_id", "time"), "time", 10_000, 2_000)
     return custom.apply_windows(
-        m, ["user_id"], ["window_start"], _count_window, "user_id string, start_time long, message_count long"
+        m, ["user_id"], ["window_start"], steps.count_window, "user_id string, start_time long, message_count long"
     )
 
 

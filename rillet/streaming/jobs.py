@@ -248,6 +248,8 @@ def high_rank_users_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 AVERAGE_RATE_SCHEMA = "subject string, window_start timestamp, window_end timestamp, message_count long, mean_rate double"
 TIMED_COUNT_SCHEMA = "user_id string, start_time long, message_count long"
+SESSION_SCHEMA = "user_id string, session_start long, session_end long, messages long, exact_mean double"
+SESSION_GAP_MS = 30 * 60_000
 USERS_POSTING_SCHEMA = "subject string, window_start long, window_end long, users array<string>, users_text string"
 
 
@@ -335,6 +337,61 @@ def start_users_posting_message(
     return _start(_file_sink(out_df, out), checkpoint, trigger)
 
 
+def start_sessions(
+    spark, source, control, out, checkpoint, delay="48 hours", gap_ms=SESSION_GAP_MS, trigger=None, max_files=None
+) -> StreamingQuery:
+    """Messages per user in sessions of payload time that end after more than ``gap_ms`` of silence.
+
+    A late message may extend a session or join two, until the watermark has passed the
+    session's last message by the gap; it is then written once and never revised.
+    """
+    rows = _event_rows(spark, source, max_files).select("topic", "partition", "offset", "event_ts", "time", "user_id", "rate")
+    marked = _with_marker(spark, rows, control, "event_ts", True)
+    deduped = marked.withWatermark("event_ts", delay).dropDuplicates(["topic", "partition", "offset", "event_ts"])
+    # Times are whole milliseconds, so half of one more keeps messages together that are just the gap apart.
+    silence = f"{gap_ms * 1000 + 500} microseconds"
+    sessions = (
+        deduped.filter(~F.col("_end"))
+        .groupBy("user_id", F.session_window("event_ts", silence))
+        .agg(
+            F.min("time").alias("session_start"),
+            F.max("time").alias("session_end"),
+            F.count(F.lit(1)).alias("messages"),
+            F.sum(F.col("rate").cast("long")).alias("_s"),
+        )
+        .select("user_id", "session_start", "session_end", "messages", formats.exact_mean(F.col("_s"), F.col("messages")).alias("exact_mean"))
+    )
+    return _start(_file_sink(sessions, out), checkpoint, trigger)
+
+
+def start_window_apply(
+    spark,
+    source,
+    control,
+    out,
+    checkpoint,
+    fn=steps.count_window,
+    schema=TIMED_COUNT_SCHEMA,
+    keys=("user_id",),
+    size="10 seconds",
+    slide="2 seconds",
+    delay="48 hours",
+    trigger=None,
+    max_files=None,
+) -> StreamingQuery:
+    """Run a user's function once on all messages of each key and payload-time window.
+
+    ``fn(key_and_start, rows)`` returns any rows of ``schema``; it gets the messages of
+    :func:`rillet.sources.decode.decode_messages` as a pandas DataFrame.
+    """
+    rows = _event_rows(spark, source, max_files).select("topic", *decode.MESSAGE_COLUMNS, "event_ts")
+    marked = _with_marker(spark, rows, control, "event_ts", True)
+    deduped = marked.withWatermark("event_ts", delay).dropDuplicates(["topic", "partition", "offset", "event_ts"])
+    whole = deduped.filter(~F.col("_end")).drop("_end", "topic")
+    applied = custom.apply_windows_stream(whole, list(keys), "event_ts", fn, schema, size, slide)
+    return _start(_file_sink(applied, out), checkpoint, trigger)
+
+
 def run_windowed(spark: SparkSession, name: str, start, source: str, schema: str) -> tuple[DataFrame, int]:
     """Run a windowed job over everything landed, then close the last windows.
 
@@ -376,6 +433,63 @@ def users_posting_message_stream(spark: SparkSession, tables_dir: str) -> DataFr
     return out
 
 
+def session_windows_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, _ = run_windowed(
+        spark, "sessions", start_sessions, stream_path(tables_dir, topics.MESSAGES_LOG), SESSION_SCHEMA
+    )
+    return out
+
+
+def custom_window_apply_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count each user's messages per sliding window with a user function."""
+    out, _ = run_windowed(
+        spark, "window_apply", start_window_apply, stream_path(tables_dir, topics.MESSAGES_LOG), TIMED_COUNT_SCHEMA
+    )
+    return out
+
+
+# -- two inputs, one state ------------------------------------------------------
+
+CO_PROCESS_SCHEMA = (
+    "partition int, offset long, user_id string, subject string, rate int, time long, profile_rank int, profile_age int"
+)
+
+
+def start_co_process(
+    spark,
+    message_source,
+    profile_source,
+    out,
+    checkpoint,
+    on_message=steps.attach_profile,
+    on_profile=steps.keep_profile,
+    schema=CO_PROCESS_SCHEMA,
+    message_key="user_id",
+    profile_key="user_id",
+    trigger=None,
+    max_files=None,
+) -> StreamingQuery:
+    """Run two user functions over messages and profile upserts that share a state per key.
+
+    Each function gets one row and the key's state and returns the new state and any rows of ``schema``.
+    """
+    logs = [_messages(spark, message_source, max_files), _profiles(spark, profile_source, max_files).filter(~F.col("deleted"))]
+    messages, profiles = (
+        dedupe_positions(rows.filter(F.col("reason").isNull())).select(*columns)
+        for rows, columns in zip(logs, (decode.MESSAGE_COLUMNS, decode.PROFILE_COLUMNS), strict=True)
+    )
+    found = custom.co_process_stream(
+        messages, profiles, message_key, profile_key, ARRIVAL, on_message, on_profile, schema
+    )
+    return _start(_file_sink(found, out), checkpoint, trigger)
+
+
+def custom_co_process_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attach to each message its author's latest earlier profile with a pair of user functions."""
+    sources = (stream_path(tables_dir, name) for name in (topics.MESSAGES_LOG, topics.PROFILES_LOG))
+    return _run_file_job(spark, "co_process", start_co_process, *sources, schema=CO_PROCESS_SCHEMA)
+
+
 # -- low-rating windows as a maintained table ---------------------------------
 
 LOW_RATING_CHANGES = "key string, window_start timestamp, window_end timestamp, message_count long, mean_rate double"

@@ -97,7 +97,7 @@ class Batch:
         if not touched:
             return
         old = self.read(name, schema, touched)
-        merged = combine(old.unionByName(changes.select(*old.columns))).withColumn("bucket", key)
+        merged = combine(old.unionByName(changes.select(*old.columns))).to(old.schema).withColumn("bucket", key)
         place = f"{self.place}/{name}"
         merged.repartition(len(touched), "bucket").write.partitionBy("bucket").parquet(f"{self.root}/{place}")
         self.tables.setdefault(name, {}).update({b: f"{place}/bucket={b}" for b in touched})
