@@ -24,7 +24,8 @@ from rillet.functions import formats
 from rillet.operators import custom, steps
 from rillet.plans import profiles as profile_plans
 from rillet.sources import decode, topics
-from rillet.streaming import runner
+from rillet.streaming import ledger, runner
+from rillet.streaming.positions import drop_seen
 from rillet.streaming.runner import dedupe_positions, fresh_dir, log_stream, run_available, stream_path
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -48,14 +49,21 @@ def _start(df_writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
 def start_decode_messages(
     spark: SparkSession, source: str, out: str, checkpoint: str, trigger: dict | None = None, max_files: int | None = None
 ) -> StreamingQuery:
-    """Decode the messages log into one table of valid and quarantined records continuously.
+    """Decode the messages log into typed messages and quarantined records continuously.
 
-    The table is partitioned by ``valid`` and written by Spark's file sink,
-    which counts every micro-batch once; :func:`read_decoded` reads either part.
+    Each position counts once, however late its partition or a copy comes; a bit per
+    position is kept for that. :func:`read_decoded` reads either part.
     """
-    rows = dedupe_positions(_messages(spark, source, max_files)).withColumn("valid", F.col("reason").isNull())
-    rows = rows.withColumn("value", F.when(~F.col("valid"), F.col("value")))
-    return _start(_file_sink(rows.select(*(c.split()[0] for c in DECODED_SCHEMA.split(", "))), out).partitionBy("valid"), checkpoint, trigger)
+
+    def decode_batch(rows: DataFrame, batch_id: int) -> None:
+        batch = ledger.Batch(spark, out, batch_id)
+        if not batch.committed:
+            decoded = decode.parse_messages(drop_seen(batch, rows)).withColumn("valid", F.col("reason").isNull())
+            decoded = decoded.withColumn("value", F.when(~F.col("valid"), F.col("value")))
+            batch.write("decoded", decoded.select(*(c.split()[0] for c in DECODED_SCHEMA.split(", "))))
+            batch.commit()
+
+    return _start(log_stream(spark, source, max_files).writeStream.foreachBatch(decode_batch), checkpoint, trigger)
 
 
 DECODED_SCHEMA = (
@@ -66,7 +74,7 @@ DECODED_SCHEMA = (
 
 def read_decoded(spark: SparkSession, out: str, table: str = "messages") -> DataFrame:
     """The typed messages (or ``quarantine``) written by :func:`start_decode_messages`."""
-    rows = spark.read.schema(DECODED_SCHEMA).parquet(out)
+    rows = ledger.read_rows(spark, out, "decoded", DECODED_SCHEMA)
     if table == "messages":
         return rows.filter("valid").select(*decode.MESSAGE_COLUMNS)
     return rows.filter("not valid").select(*decode.QUARANTINE_COLUMNS)
@@ -87,22 +95,15 @@ def decode_messages_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 LAST_CHANGE_SCHEMA = (
     "key string, src int, ts timestamp, partition int, offset bigint, rank int, age int, deleted boolean, source string"
 )
-
-
-def committed_versions(spark: SparkSession, out: str) -> list[int]:
-    """Versions (batch ids) of the copy-on-write profile table whose write committed."""
-    return sorted(runner.committed_attempts(spark, out, "versions"))
-
-
-def _last_changes(spark: SparkSession, out: str, before: int | None = None) -> DataFrame | None:
-    found = {b: p for b, p in runner.committed_attempts(spark, out, "versions").items() if before is None or b < before}
-    return spark.read.schema(LAST_CHANGE_SCHEMA).parquet(found[max(found)]) if found else None
+PROFILES = "profiles"
+PROFILE_BUCKETS = 64
 
 
 def read_profile_table(spark: SparkSession, out: str) -> DataFrame | None:
-    """The profiles of the latest committed version of the table."""
-    last = _last_changes(spark, out)
-    return None if last is None else profile_plans.current_profiles(last)
+    """The profiles as of the latest committed batch; none before the first."""
+    if not ledger.commits(spark, out):
+        return None
+    return profile_plans.current_profiles(ledger.read_table(spark, out, PROFILES, LAST_CHANGE_SCHEMA))
 
 
 def start_latest_profiles(
@@ -113,25 +114,27 @@ def start_latest_profiles(
     checkpoint: str,
     trigger: dict | None = None,
     max_files: int | None = None,
+    buckets: int = PROFILE_BUCKETS,
 ) -> StreamingQuery:
     """Maintain the current profile table, merging each micro-batch's changes by key.
 
-    The table is copy-on-write: batch ``n`` writes version ``n`` from the
-    latest committed version before it (the snapshot at first) and the batch's
-    changes. It keeps each key's last change with its position, deletes
-    included, so changes may arrive in any order, and copies do no harm. It
-    holds one row per user, so a batch costs a pass over the users, not over
-    the message history.
+    The first batch loads the snapshot. The table lies in ``buckets`` by key, which a job
+    keeps for its life; a batch rewrites only those that its keys fall into. It
+    holds each key's last change with its position, deletes included, so changes may
+    arrive in any order, and copies do no harm.
     """
     rows = _profiles(spark, source, max_files).filter(F.col("reason").isNull() & F.col("key").isNotNull())
-    base0 = snapshot.withColumn("source", F.lit(profile_plans.SNAPSHOT))
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        changes = profile_plans.changes_with_base(base0, batch.select(*decode.PROFILE_COLUMNS))
-        base = _last_changes(spark, out, before=batch_id)
-        if base is not None:
-            changes = base.unionByName(changes.filter(F.col("src") == 1))
-        profile_plans.last_changes(changes).write.parquet(runner.attempt_path(out, "versions", batch_id))
+    base = snapshot.withColumn("source", F.lit(profile_plans.SNAPSHOT))
+
+    def merge(changed: DataFrame, batch_id: int) -> None:
+        batch = ledger.Batch(spark, out, batch_id)
+        if batch.committed:
+            return
+        first = PROFILES not in batch.tables
+        changes = profile_plans.changes_with_base(base if first else base.limit(0), changed.select(*decode.PROFILE_COLUMNS))
+        bucket = F.pmod(F.xxhash64("key"), F.lit(buckets))
+        batch.merge(PROFILES, LAST_CHANGE_SCHEMA, bucket, changes, profile_plans.last_changes)
+        batch.commit()
 
     return _start(rows.writeStream.foreachBatch(merge), checkpoint, trigger)
 

@@ -17,7 +17,7 @@ import pytest
 
 from rillet.plans import enrichment, ingest, profiles, running, windows
 from rillet.sources import topics
-from rillet.streaming import jobs, runner
+from rillet.streaming import jobs, ledger, positions, runner
 from tests.conftest import data_dir
 
 PARTS = 4
@@ -115,13 +115,40 @@ def test_profile_table_merges_every_batch(spark, landed):
     for upto in (2, PARTS):
         src = _stage(root / "prof", files["profiles"], "profiles", upto)
         runner.run_available(jobs.start_latest_profiles(spark, src, snap, out, ck, max_files=1))
-    assert len(jobs.committed_versions(spark, out)) >= PARTS
+    assert len(ledger.commits(spark, out)) >= PARTS
     got = jobs.read_profile_table(spark, out)
     assert _rows(got, ["user_id", "rank", "age", "changed_at", "source"]) == _rows(
         profiles.merge_profiles(spark, data_dir("odd"))
     )
 
 
+def test_profile_batch_rewrites_only_touched_buckets(spark, landed, tmp_path):
+    _, files = landed
+    log = pq.read_table(files["profiles"][0])
+    source, out = tmp_path / "source", str(tmp_path / "out")
+    os.makedirs(source)
+    snapshot = topics.read_snapshot(spark, data_dir("odd"))
+    tables = []
+    for i, rows in enumerate((log, log.filter(pc.is_valid(log["key"])).slice(0, 1))):
+        pq.write_table(rows, source / f"part-{i}.parquet")
+        runner.run_available(jobs.start_latest_profiles(spark, str(source), snapshot, out, f"{out}-ck"))
+        tables.append(ledger.entry(spark, out)["tables"][jobs.PROFILES])
+    before, after = tables
+    assert len(before) == len(after) == jobs.PROFILE_BUCKETS
+    assert sum(after[b] != before[b] for b in before) <= 1
+
+
+def test_position_table_takes_about_a_bit_per_record(spark, tmp_path):
+    root = str(tmp_path / "positions")
+    for i, (low, high, new) in enumerate(((0, 400_000, 400_000), (300_000, 1_000_000, 600_000))):
+        batch = ledger.Batch(spark, root, i)
+        records = spark.range(low, high).selectExpr("'t' AS topic", "0 AS partition", "id AS offset")
+        assert positions.drop_seen(batch, records.unionByName(records.limit(10))).count() == new
+        batch.commit()
+    kept = ledger.read_table(spark, root, positions.SEEN, positions.SCHEMA)
+    assert kept.selectExpr("sum(length(bits))").first()[0] * 8 < 1.1 * 1_000_000
+
+
 def test_windows_close_at_end_of_input(spark, landed):
     root, files = landed
     control = str(root / "avg-control")
