@@ -35,6 +35,45 @@ def subject_truncated_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# Subjects of one user that are paired with each other at once.
+PAIRED_SUBJECTS = 200
+
+
+def related_subjects(spark: SparkSession, tables_dir: str, most: int = 10, least_shared: int = 3) -> DataFrame:
+    """The subjects whose authors overlap most with each subject's own, by Jaccard similarity.
+
+    Two subjects share a user who wrote on both, so a user on n subjects gives n * n / 2
+    pairs. The subjects of very active users are cut into blocks, and two blocks at a
+    time are paired, which spreads such a user's pairs over many tasks. Pairs are counted
+    where they are made, so what is shuffled is bounded by the pairs of subjects.
+    """
+    authors = messages(spark, tables_dir, columns=["subject", "user_id"]).distinct()
+    sizes = authors.groupBy("subject").agg(F.count("user_id").alias("users"))
+    blocks = F.ceil(F.col("subjects") / PAIRED_SUBJECTS).cast("int")
+    own = F.pmod(F.xxhash64("subject"), F.col("blocks")).cast("int")
+    active = authors.groupBy("user_id").agg(F.count("subject").alias("subjects")).filter("subjects > 1")
+    spread = authors.join(active.withColumn("blocks", blocks).drop("subjects"), "user_id").withColumn("own", own)
+    spread = spread.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    met = spread.groupBy("user_id", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).agg(
+        F.collect_list(F.when(F.col("own") <= F.col("other"), F.col("subject"))).alias("a"),
+        F.collect_list(F.when(F.col("own") >= F.col("other"), F.col("subject"))).alias("b"),
+    )
+    # Within one block each pair comes in both orders, of which one counts.
+    pairs = met.select("low", "high", F.explode("a").alias("x"), "b").select("low", "high", "x", F.explode("b").alias("y"))
+    pairs = pairs.filter((F.col("low") < F.col("high")) | (F.col("x") < F.col("y")))
+    shared = pairs.groupBy(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).agg(F.count("x").alias("shared_users"))
+    shared = shared.filter(F.col("shared_users") >= least_shared)
+    both = shared.select(F.explode(F.array(F.struct("x", "y"), F.struct(F.col("y").alias("x"), F.col("x").alias("y")))).alias("p"), "shared_users")
+    both = both.select(F.col("p.x").alias("subject"), F.col("p.y").alias("related_subject"), "shared_users")
+    sized = both.join(sizes, "subject").join(sizes.toDF("related_subject", "related_users"), "related_subject")
+    union = F.col("users") + F.col("related_users") - F.col("shared_users")
+    ranked = sized.withColumn("similarity", F.col("shared_users") / union)
+    order = Window.partitionBy("subject").orderBy(F.desc("similarity"), "related_subject")
+    return ranked.withColumn("position", F.row_number().over(order)).filter(F.col("position") <= most).select(
+        "subject", "position", "related_subject", "shared_users", "similarity"
+    )
+
+
 def subject_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per subject and UTC day of event time: volume, distinct authors, rate range and means."""
     m = messages(spark, tables_dir, columns=["subject", "user_id", "rate", "time"]).withColumn(
@@ -274,3 +313,13 @@ SELECT a.subject, a.day, a.messages, CAST(a.s AS DOUBLE) / a.messages AS exact_m
   CAST(a.s AS DOUBLE) / a.messages - CAST(sum(b.s) AS DOUBLE) / sum(b.messages) AS change
 FROM d a LEFT JOIN d b ON a.subject = b.subject AND b.day >= a.day - 7 AND b.day < a.day
 GROUP BY a.subject, a.day, a.messages, a.s"""
+
+RELATED_SUBJECTS_SQL = f"""{WITH_TYPED},
+a AS (SELECT DISTINCT subject, user_id FROM messages),
+n AS (SELECT subject, count(*) AS users FROM a GROUP BY 1),
+p AS (SELECT x.subject, y.subject AS related_subject, count(*) AS shared_users
+  FROM a x JOIN a y ON x.user_id = y.user_id AND x.subject <> y.subject GROUP BY 1, 2 HAVING count(*) >= 3),
+s AS (SELECT p.*, CAST(shared_users AS DOUBLE) / (n.users + m.users - shared_users) AS similarity
+  FROM p JOIN n ON n.subject = p.subject JOIN n m ON m.subject = p.related_subject),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY subject ORDER BY similarity DESC, related_subject) AS INTEGER) AS position FROM s)
+SELECT subject, position, related_subject, shared_users, similarity FROM r WHERE position <= 10"""

@@ -73,7 +73,10 @@ def _staged(log: DataFrame) -> DataFrame:
     The parser ignores what follows the first JSON value, so the value is
     parsed as the first element of an array whose second is the value's own
     hash: only if that one is found in its place, the object was all there is.
+    Of a field name that an object repeats, the last value counts, as JSON readers
+    have it; Spark does so only by a session setting, which is made here.
     """
+    log.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     rows = log.select(
         "topic",
         "partition",
@@ -95,6 +98,12 @@ def _staged(log: DataFrame) -> DataFrame:
     return rows.withColumn("_doc", F.when(whole, F.expr("variant_get(_pair, '$[0]')"))).drop("_pair", "_hash")
 
 
+def parse_objects(log: DataFrame) -> DataFrame:
+    """Topic, position, timestamp and payload of every stored row whose value is a JSON object, as VARIANT ``doc``."""
+    parsed = _barrier(_staged(log).select("topic", "partition", "offset", "ts", F.col("_doc").alias("doc")))
+    return parsed.filter("doc is not null")
+
+
 def _barrier(df: DataFrame) -> DataFrame:
     """Stop Catalyst from inlining the parse into later filters.
 
