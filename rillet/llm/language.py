@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillet.llm.textmap import map_texts
+from rillet.llm.textmap import map_texts, release_memory
 from rillet.llm.words import blocks
 
 UNKNOWN = "und"
@@ -103,6 +103,7 @@ def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             if sum(len(g) for tallies in held.values() for g, _ in tallies) > _HELD:
                 yield from flush()
     yield from flush()
+    release_memory()
 
 
 def learn_profiles(labelled: DataFrame, depth: int = DEPTH, text: str = "text", lang: str = "lang") -> dict[str, np.ndarray]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -15,6 +16,18 @@ from rillet.llm.words import blocks
 TextFunction = Callable[..., list[pa.Array]]
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system at the end of a task.
+
+    Spark keeps Python workers for later tasks. An idle one would otherwise hold
+    hundreds of megabytes while the executor's JVM needs them for the next stage.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def map_texts(
     docs: DataFrame, make: Callable[[], TextFunction], result: str, text: str = "text", also: str | None = None
 ) -> DataFrame:
@@ -38,5 +51,7 @@ def map_texts(
             for part in blocks(rows):
                 results = pa.StructArray.from_arrays(apply(*part.columns[1:]), names)
                 yield pa.RecordBatch.from_arrays([part["row"], results], ["row", "found"])
+            batch = columns = rows = part = results = None
+            release_memory()
 
     return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")).mapInArrow(run, schema)
