@@ -9,13 +9,16 @@ return what the dedicated queries return, which is how they are tested.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rillet.operators import custom, steps
 from rillet.operators.windows import assign_ms_windows, assign_ts_windows
+from rillet.plans.enrichment import messages_with_profile_by_key
 from rillet.plans.common import arrival, messages, profile_changes
 
 LOW_RANK_SCHEMA = T.StructType(
@@ -43,6 +46,29 @@ HIGH_RANK_SCHEMA = T.StructType(
 )
 
 
+def attach_profile(message: Column, profile: Column) -> Column:
+    """The message's own fields and its author's profile."""
+    own = ["partition", "offset", "key", "time", "user_id", "subject", "rate"]
+    user = {"profile_user_id": "user_id", "user_rank": "rank", "user_age": "age"}
+    return F.struct(*(message[c].alias(c) for c in own), *(profile[c].alias(name) for name, c in user.items()))
+
+
+def has_high_rank(row: Column) -> Column:
+    return row["user_rank"] > 10
+
+
+def custom_scalar(
+    spark: SparkSession,
+    tables_dir: str,
+    joiner: Callable[[Column, Column], Column] = attach_profile,
+    keep: Callable[[Column], Column] = has_high_rank,
+) -> DataFrame:
+    """Combine each message with its author's profile at arrival, or null, and keep what a function approves."""
+    found = messages_with_profile_by_key(spark, tables_dir)
+    message = F.struct(*(c for c in found.columns if c != "_match"))
+    return custom.join_rows(found, message, F.when(~F.col("_match.deleted"), F.col("_match")), joiner, keep)
+
+
 def custom_fold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two ordered folds per subject and 10-second record-time window.
 

@@ -34,6 +34,19 @@ def high_rank_users_records(rows: DataFrame) -> DataFrame:
     return sinks.records(rows, value, HIGH_RANK_USERS, F.col("key"))
 
 
+def messages_with_user_records(rows: DataFrame) -> DataFrame:
+    """JSON {user, topic, rate, time} with the profile nested and no key; absent fields are left out."""
+    user = formats.user_struct(F.col("user_id"), F.col("user_rank"), F.col("user_age")).alias("user")
+    value = F.to_json(F.struct(user, F.col("subject").alias("topic"), "rate", "time"))
+    return sinks.records(rows, value, HIGH_RANK_USERS)
+
+
+def user_count_records(rows: DataFrame) -> DataFrame:
+    """JSON {userId, count} with no key."""
+    value = F.to_json(F.struct(F.col("user_id").alias("userId"), F.col("message_count").alias("count")))
+    return sinks.records(rows, value, MESSAGE_COUNT)
+
+
 def message_count_records(rows: DataFrame) -> DataFrame:
     """Key text and count text."""
     return sinks.records(rows, formats.number_text(F.col("message_count")), MESSAGE_COUNT, F.col("key"))

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rillet.functions import formats
 from rillet.operators import custom, steps
+from rillet.plans import outputs
 from rillet.plans import profiles as profile_plans
 from rillet.sources import decode, topics
 from rillet.streaming import ledger, runner
@@ -216,23 +217,33 @@ def start_high_rank_users(
     return _start(_file_sink(enriched, out), checkpoint, trigger)
 
 
-def _run_file_job(spark, name, start, *sources, schema: str) -> DataFrame:
+def start_records(spark, rows, schema, records, out, checkpoint, trigger=None) -> StreamingQuery:
+    """Turn the rows that another job writes to the folder ``rows`` into topic records, each once.
+
+    ``records`` is one of the renderings in :mod:`rillet.plans.outputs`.
+    """
+    return _start(_file_sink(records(spark.readStream.schema(schema).parquet(rows)), out), checkpoint, trigger)
+
+
+def _run_file_job(spark, name, start, *sources, schema: str, records=None) -> DataFrame:
     root = fresh_dir(spark, name)
     run_available(start(spark, *sources, f"{root}/out", f"{root}/ck"))
+    if records:
+        run_available(start_records(spark, f"{root}/out", schema, records, f"{root}/records", f"{root}/records-ck"))
     return spark.read.schema(schema).parquet(f"{root}/out")
 
 
 def message_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run_file_job(
         spark, "message_count", start_message_count, stream_path(tables_dir, topics.MESSAGES_LOG),
-        schema=MESSAGE_COUNT_SCHEMA,
+        schema=MESSAGE_COUNT_SCHEMA, records=outputs.message_count_records,
     )
 
 
 def low_rank_messages_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run_file_job(
         spark, "low_rank_messages", start_low_rank_messages, stream_path(tables_dir, topics.MESSAGES_LOG),
-        schema=LOW_RANK_SCHEMA,
+        schema=LOW_RANK_SCHEMA, records=outputs.low_rank_messages_records,
     )
 
 
@@ -244,6 +255,7 @@ def high_rank_users_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
         stream_path(tables_dir, topics.MESSAGES_LOG),
         stream_path(tables_dir, topics.PROFILES_LOG),
         schema=HIGH_RANK_SCHEMA,
+        records=outputs.high_rank_users_records,
     )
 
 
