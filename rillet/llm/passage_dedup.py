@@ -20,8 +20,10 @@ what is left. Words are runs of anything but ASCII white space, unchanged.
    128 bits; all but the first of equal ones mark their words. A block sends only
    its first occurrence of a window, so frequent passages don't pile up.
 
-Null and empty texts have no words. Texts shorter than a window stay whole. Ids
-must be unique and not null. An empty table gives an empty result.
+Null and empty texts have no words. Texts shorter than a window stay whole. A row
+stored twice is one document: its copies get the same result and don't repeat each
+other. Different texts need different ids. Documents without an id stay whole, and no
+other loses words to them. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -117,7 +119,8 @@ def _locate(width: int):
         place, doc = at - words.first[text], doc[text]
         order = np.lexsort((place, doc, b, a))
         again = np.zeros(len(a), bool)
-        again[order[1:]] = (a[order[1:]] == a[order[:-1]]) & (b[order[1:]] == b[order[:-1]])
+        one, two = order[:-1], order[1:]
+        again[two] = (a[two] == a[one]) & (b[two] == b[one]) & ((doc[two] != doc[one]) | (place[two] != place[one]))
         # What is known to repeat is spread evenly.
         a[again] = mix(a[again] + place[again].astype(np.uint64) + mix(doc[again].astype(np.uint64)))
         columns = {"a": a.view(np.int64), "b": b.view(np.int64), "doc_id": doc, "place": place, "again": again}
@@ -129,7 +132,7 @@ def _locate(width: int):
 def repeated_passages(docs: DataFrame, width: int = WIDTH, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Runs of words to remove: doc_id, start and end (exclusive); the end of a whole copy is null."""
     ensure_checkpoint_dir(docs.sparkSession)
-    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).filter("text is not null")
+    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).dropna()
     seen = texts.select("doc_id", F.md5("text").alias("copy"))
     firsts = seen.groupBy("copy").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     copies = seen.join(firsts, "copy").filter("doc_id > first").select("doc_id").checkpoint()

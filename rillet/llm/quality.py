@@ -9,9 +9,9 @@ squared Mahalanobis distance exceeds ``cutoff``.
 
 The steps are aggregates with partial sums over a narrow statistics table, and the
 few numbers of each group are sent to the rows, so a source with a third of all
-documents is no task's burden. Groups with fewer
-than ``least`` documents are fitted together with the other small ones of their
-language, and what is still too small is not judged (kept). Variances have a
+documents is no task's burden. Documents of a group with fewer than ``least``
+are judged by the estimate over their whole language, and those of a language that
+is as small by the one over the whole corpus. Variances have a
 floor per statistic, so that one that is nearly constant in a group (no repeated
 lines at all, say) doesn't reject every document that differs a little.
 
@@ -50,6 +50,10 @@ VECTOR = {
 }
 
 
+# The group of all documents; the others are JSON objects.
+CORPUS = "all"
+
+
 def _repeats(keys: np.ndarray) -> np.ndarray:
     """True where a value stands twice or more."""
     _, back, n = np.unique(keys, return_inverse=True, return_counts=True)
@@ -135,7 +139,7 @@ def reject_outliers(
     steps: int = 4,
     least: int = 100,
 ) -> DataFrame:
-    """Add ``distance`` (squared; null if not judged) and ``outlier`` to rows with text counts.
+    """Add ``distance`` (squared) and ``outlier`` to rows with text counts.
 
     ``groups`` are one or more columns from the broadest to the finest (language,
     then source). ``vector`` maps SQL expressions to their smallest deviation. For a
@@ -153,10 +157,16 @@ def reject_outliers(
     rows = stats.select("*", key(groups).alias("fine"), key(groups[:1]).alias("broad"))
     rows = rows.select("*", *(F.expr(e).alias(x) for x, e in zip(xs, vector, strict=True))).checkpoint()
     sizes = rows.groupBy("fine", "broad").count()
-    sizes = sizes.withColumn("group", F.when(F.col("count") >= least, F.col("fine")).otherwise(F.col("broad")))
-    fitted = sizes.groupBy("group").agg(F.sum("count").alias("n")).filter(F.col("n") >= least)
-    of = sizes.join(fitted, "group").select("fine", "group").checkpoint()
-    judged = rows.join(sendable(of), "fine").select("group", *xs)
+    broad = sizes.groupBy("broad").agg(F.sum("count").alias("in_broad"), F.min("count").alias("smallest"))
+    sizes = sizes.join(broad, "broad").checkpoint()
+    small, small_broad = F.col("count") < least, F.col("in_broad") < least
+    judge = F.when(~small, F.col("fine")).when(~small_broad, F.col("broad")).otherwise(CORPUS)
+    of = sizes.select("fine", judge.alias("group")).checkpoint()
+    # An estimate takes in all documents of its group, language or corpus, also those with one of their own.
+    corpus = F.lit(not sizes.filter(small_broad).isEmpty())
+    taken = F.array(F.when(~small, F.col("fine")), F.when(~small_broad & (F.col("smallest") < least), F.col("broad")), F.when(corpus, CORPUS))
+    estimates = sizes.select("fine", F.explode(F.array_compact(taken)).alias("group")).checkpoint()
+    judged = rows.join(sendable(estimates), "fine").select("group", *xs)
 
     floors = list(vector.values())
     centre = judged.groupBy("group").agg(F.array(*(F.percentile_approx(x, 0.5, 1000) for x in xs)).alias("centre"))

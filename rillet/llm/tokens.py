@@ -3,8 +3,8 @@
 The vocabulary is a file of ranks (one base64 token and its id per line); its
 folder is an argument and defaults to the environment variable TOKENIZER_DIR.
 Ids equal those of the ``tokenizers`` library for the JSON file of the same
-vocabulary; tiktoken finds them several times faster. Control strings in a text
-are ordinary text.
+vocabulary; tiktoken finds them several times faster. As there, the string of the
+end-of-text token in a text is that token.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 VOCABULARY = "byte_bpe_50k.tiktoken"
+END_OF_TEXT, END_OF_TEXT_ID = "<|endoftext|>", 50256
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -44,6 +45,9 @@ def encoder(path: str) -> Callable[[str], list[int]]:
     usual = _encoding(path, SPLIT_PATTERN).encode_ordinary
 
     def encode(text: str) -> list[int]:
+        if END_OF_TEXT in text:
+            first, *others = text.split(END_OF_TEXT)
+            return encode(first) + [i for part in others for i in (END_OF_TEXT_ID, *encode(part))]
         if len(text) < 50_000 or not _LONG_SPACE.search(text):
             return usual(text)
         # Such a run is one piece by itself, but for its last character if a word follows.

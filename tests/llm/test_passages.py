@@ -1,8 +1,10 @@
 """Passages, benchmark windows and text statistics against plain Python over all words."""
 
+import math
 import re
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from rillet.llm import decontamination, passage_dedup, quality
@@ -87,11 +89,57 @@ def test_outliers_are_judged_within_their_group(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, lang string, source string, text string")
     stats = quality.text_statistics(docs).select("row.*", *quality.COUNTS)
     found = quality.reject_outliers(stats, ["lang", "source"])
-    assert {r.doc_id for r in found.filter("outlier").collect()} == {1000}
-    assert found.filter("distance is null").count() == 2
+    # The text without words is judged by the whole corpus, where it is far from all others.
+    assert {r.doc_id for r in found.filter("outlier").collect()} == {1000, 1002}
+    assert found.filter("distance is null").isEmpty()
     assert quality.reject_outliers(stats.limit(0), ["lang", "source"]).count() == 0
 
 
+def _distances(rows: np.ndarray, own: np.ndarray, floors: np.ndarray) -> np.ndarray:
+    """Squared distances of ``own`` from the estimate over ``rows``, one step at a time."""
+
+    def middle(x):
+        return np.sort(x, axis=0)[(len(x) + 1) // 2 - 1]
+
+    centre = middle(rows)
+    inverse = np.linalg.inv(np.diag((1.4826 * middle(np.abs(rows - centre))) ** 2 + floors**2))
+    for _ in range(4):
+        far = np.einsum("ni,ij,nj->n", rows - centre, inverse, rows - centre)
+        core = rows[far <= np.sort(far)[math.ceil(0.75 * len(far)) - 1]]
+        centre = core.mean(axis=0)
+        inverse = np.linalg.inv(1.6 * np.cov(core.T, bias=True) + np.diag(floors**2))
+    return np.einsum("ni,ij,nj->n", own - centre, inverse, own - centre)
+
+
+def test_outlier_verdicts_match_estimates_by_hand(spark):
+    """A large source, a small one, a small language, and rows without either: each has its estimate."""
+    rng = np.random.default_rng(3)
+    groups = [("a", "x")] * 150 + [("a", "y")] * 20 + [("b", "x")] * 30 + [(None, None)] * 5
+    values = rng.normal(size=(len(groups), 2)) * [1, 3] + [[len(g[0] or ""), len(g[1] or "")] for g in groups]
+    values[::40] += 25
+    table = spark.createDataFrame([(i, *g, *map(float, v)) for i, (g, v) in enumerate(zip(groups, values))], "id int, lang string, source string, u double, v double")
+    found = quality.reject_outliers(table, ["lang", "source"], {"u": 0.1, "v": 0.1}).collect()
+    large, language = np.array([g == ("a", "x") for g in groups]), np.array([g[0] == "a" for g in groups])
+    floors = np.array([0.1, 0.1])
+    want = np.where(
+        large,
+        _distances(values[large], values, floors),
+        np.where(language, _distances(values[language], values, floors), _distances(values, values, floors)),
+    )
+    got = np.array([r.distance for r in sorted(found)])
+    assert np.allclose(got, want) and [r.outlier for r in sorted(found)] == list(want > 40) and 3 <= sum(want > 40) < 20
+
+
+def test_repeated_rows_and_null_ids_keep_their_words(spark):
+    """A row stored twice is one document; documents without an id stay whole and aren't earlier than others."""
+    passage = " ".join(f"w{i}" for i in range(40))
+    docs = [(5, passage), (5, passage), (7, f"own {passage}"), (None, passage), (None, f"x {passage}")]
+    for parts in (1, 4):
+        found = passage_dedup.remove_repeated_passages(spark.createDataFrame(docs, DOCS).repartition(parts))
+        got = sorted((r.row.doc_id or 0, r.n_words, r.n_removed) for r in found.collect())
+        assert got == [(0, 40, 0), (0, 41, 0), (5, 40, 0), (5, 40, 0), (7, 41, 40)]
+
+
 def test_empty_tables_and_clashing_columns(spark):
     docs = spark.createDataFrame([(1, "a b", "kept", 5)], "doc_id bigint, text string, row string, n_words int")
     items = spark.createDataFrame([], "item_id bigint, text string")

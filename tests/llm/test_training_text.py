@@ -22,7 +22,6 @@ def test_packs_hold_every_token_once(spark):
     pieces = packing.tokenized_pieces(spark.createDataFrame(docs, DOCS), capacity=256)
     rows = packing.pack(pieces, capacity=256).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for r in rows:
         by_doc[r.doc_id].append((r.start, np.frombuffer(r.ids, "<u4").tolist()))
