@@ -11,7 +11,7 @@ fixed point is reached.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.operators import scan
@@ -20,8 +20,8 @@ from rillet.session import ensure_checkpoint_dir
 
 EDGE_MIN_MESSAGES = 20
 DAMPING = 0.85
-ROUNDS_PER_CHECK = 1
 TOLERANCE = 1e-13
+ROUNDS_PER_CHECK = 1
 
 
 def user_subject_edges(m: DataFrame, min_messages: int = EDGE_MIN_MESSAGES) -> DataFrame:
@@ -100,10 +100,8 @@ def subject_transitions(m: DataFrame) -> DataFrame:
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING) -> DataFrame:
     """Stationary scores of a weighted directed graph (``node``; ``src``, ``dst``, ``w``).
 
-    Nodes without out-edges spread their score evenly over all nodes. The
-    mass they hold is a window sum over the node table (one row per node,
-    far smaller than the messages it summarises), so a round is a pure
-    DataFrame transformation over the checkpointed previous round.
+    Nodes without out-edges spread their score evenly over all nodes. What they hold is
+    summed, with partial sums per task, along with the change that a round made.
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
@@ -111,36 +109,21 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING) -> Da
     norm = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")).checkpoint()
     nodes = nodes.join(out_w.withColumnRenamed("src", "node"), "node", "left").checkpoint()
     size = nodes.count()
-    everything = Window.partitionBy()
+    held = F.sum(F.when(F.col("out_w").isNull(), F.col("score")))
     scores = nodes.select("node", "out_w", (F.lit(1.0) / size).alias("score")).checkpoint()
+    dangling = scores.agg(held).first()[0] or 0.0
     while True:
-        current = scores
-        for _ in range(ROUNDS_PER_CHECK):
-            flow = (
-                norm.join(current.select(F.col("node").alias("src"), "score"), "src")
-                .groupBy(F.col("dst").alias("node"))
-                .agg(F.sum(F.col("score") * F.col("p")).alias("inflow"))
-            )
-            dangling = F.sum(F.when(F.col("out_w").isNull(), F.col("score"))).over(everything)
-            current = (
-                current.withColumn("_dangling", F.coalesce(dangling, F.lit(0.0)))
-                .join(flow, "node", "left")
-                .select(
-                    "node",
-                    "out_w",
-                    (
-                        F.lit(1.0 - damping) / size
-                        + F.lit(damping) * (F.coalesce(F.col("inflow"), F.lit(0.0)) + F.col("_dangling") / size)
-                    ).alias("score"),
-                )
-            )
-        current = current.checkpoint()
-        delta = (
-            current.join(scores.select("node", F.col("score").alias("old")), "node")
-            .agg(F.max(F.abs(F.col("score") - F.col("old"))))
-            .first()[0]
+        flow = (
+            norm.join(scores.select(F.col("node").alias("src"), "score"), "src")
+            .groupBy(F.col("dst").alias("node"))
+            .agg(F.sum(F.col("score") * F.col("p")).alias("inflow"))
         )
-        scores = current
+        base = (1.0 - damping + damping * dangling) / size if size else 0.0
+        score = F.lit(base) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))
+        current = scores.withColumnRenamed("score", "old").join(flow, "node", "left").select("node", "out_w", "old", score.alias("score"))
+        current = current.checkpoint()
+        delta, dangling = current.agg(F.max(F.abs(F.col("score") - F.col("old"))), F.coalesce(held, F.lit(0.0))).first()
+        scores = current.drop("old")
         if delta is None or delta < TOLERANCE:
             return scores
 
