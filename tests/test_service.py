@@ -8,7 +8,7 @@ from rillet.plans import enrichment, outputs, running, windows
 from rillet.sources import topics
 from rillet.streaming import ledger, positions, runner, service
 from tests.conftest import data_dir
-from tests.test_streaming import PARTS, _stage, landed  # noqa
+from tests.test_streaming import PARTS, _stage, landed
 
 
 def expected(spark, folder):
