@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.plans import enrichment, ingest, outputs, profiles, running, windows
+from rillet.plans import enrichment, features, ingest, outputs, profiles, running, windows
 from rillet.session import work_path
 from rillet.sources import decode, sinks, topics
 
@@ -82,6 +82,11 @@ def profile_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _stored(profiles.profile_history(spark, tables_dir), "profile_history")
 
 
+def message_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the table of features to learn rates from."""
+    return _stored(features.message_features(spark, tables_dir), "message_features")
+
+
 def rekey_messages_by_subject(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the re-keyed messages as a topic folder."""
     return _delivered(running.rekey_messages_by_subject(spark, tables_dir), "rekeyed", running.write_rekeyed_topic)

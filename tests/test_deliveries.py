@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from rillet.plans import custom, deliveries, enrichment, ingest, profiles, running, windows
+from rillet.plans import custom, deliveries, enrichment, features, ingest, privacy, profiles, running, windows
 from rillet.plans.common import messages
 from rillet.session import checkpoint_dir
 from rillet.streaming import jobs
@@ -19,6 +19,7 @@ JOBS = {
     "replayed": (deliveries.quarantine_replay, ingest.quarantine_replay),
     "profiles": (deliveries.merge_profiles, profiles.merge_profiles),
     "profile_history": (deliveries.profile_history, profiles.profile_history),
+    "message_features": (deliveries.message_features, features.message_features),
 }
 SENT = [
     (deliveries.high_rank_users, enrichment.high_rank_users, "highRankUsers"),
@@ -56,6 +57,24 @@ def test_tables_are_written(spark, small_dir, table):
         assert spark.read.parquet(f"{path}/valid=true").count() == query(spark, small_dir).count()
 
 
+def test_deleted_users_are_erased(spark, small_dir):
+    found = {r.user_id for r in privacy.erase_deleted_users(spark, small_dir).collect()}
+    path = newest(spark, "tables", "erased")
+    before = {
+        "messages": (ingest.decode_messages(spark, small_dir), ["key", "user_id"]),
+        "profile_changes": (ingest.decode_profiles(spark, small_dir), ["key", "user_id"]),
+        "snapshot_rows": (spark.read.parquet(f"{small_dir}/profile_snapshot.parquet"), ["user_id"]),
+        "quarantined": (ingest.quarantine_records(spark, small_dir), ["key"]),
+    }
+    assert found
+    for table, (rows, columns) in before.items():
+        named = [any(r[c] in found for c in columns) for r in rows.collect()]
+        left = spark.read.parquet(f"{path}/{table}")
+        assert left.count() == named.count(False)
+        assert not any(r[c] in found for r in left.collect() for c in columns)
+        assert left.exceptAll(rows.select(*left.columns)).isEmpty()
+
+
 @pytest.mark.parametrize(("job", "query", "name"), SENT, ids=lambda v: getattr(v, "__name__", v))
 def test_outputs_are_sent(spark, small_dir, job, query, name):
     rows = job(spark, small_dir)
