@@ -1,20 +1,25 @@
 """Find licence statements in documents with a positional index of rare words.
 
-Each licence template is a sequence of words with a mandatory key phrase in it.
-The index lists templates under their anchor: the word of the key phrase with the
-highest inverse document frequency in the scanned corpus. A document looks up
+Each licence template is a sequence of words, a short notice or a whole licence,
+with a mandatory key phrase in it. The index is data: postings that list
+templates under their anchor, the word of the key phrase with the highest
+inverse document frequency in the scanned corpus. A document looks up
 its anchor words only; each posting says where the template would have to begin,
 and there the key phrase must stand word by word, and enough of the other
 words at their relative positions. Since the anchor is part of the mandatory
-phrase, no place is missed.
+phrase, no place is missed. More licences make the index longer, not the query;
+``templates_from`` reads them from a table.
 
 Words are runs of ASCII letters and digits (A-Z in lower case) and non-ASCII
-characters. Null and empty texts have no words and no licence. All work is on
+characters. Null and empty texts have no words and no licence. Repeated rows are
+scanned each for itself, and an empty table gives an empty result. All work is on
 DataFrame functions, without a shuffle of texts.
 """
 
 from __future__ import annotations
 
+import json
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +27,10 @@ from pyspark.sql import functions as F
 
 BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 SCORE_AT_LEAST = 0.8
+# Words of a licence text that are its key phrase unless another one is given.
+KEY_WORDS = 8
+# The index is part of the query's plan, which every task gets.
+MOST_CHARACTERS = 16_000_000
 
 
 @dataclass(frozen=True)
@@ -95,31 +104,53 @@ NOTICES = (
 )
 
 
+def templates_from(licenses: DataFrame) -> tuple[Template, ...]:
+    """Templates of a table of licences: ``label``, ``text`` and, if it has them, ``key`` and ``least``.
+
+    Texts are split into words like documents. Without a ``key``, the first ``KEY_WORDS`` words are mandatory, so
+    leave out lines that differ from file to file, such as the copyright line. Rows without a label or a word are skipped.
+    """
+    size = licenses.agg(F.sum(F.length("text"))).first()[0] or 0
+    if size > MOST_CHARACTERS:
+        raise ValueError(f"licence texts have {size} characters; at most {MOST_CHARACTERS} fit the index")
+
+    def words(text: str | None) -> list[str]:
+        return [w for w in re.split(BREAKS, (text or "").lower()) if w]
+
+    templates = []
+    for row in (r.asDict() for r in licenses.distinct().collect()):
+        text = words(row["text"])
+        if text and row["label"] is not None:
+            key = words(row.get("key")) or text[:KEY_WORDS]
+            least = row.get("least")
+            templates.append(Template(row["label"], " ".join(text), " ".join(key), SCORE_AT_LEAST if least is None else least))
+    return tuple(sorted(templates, key=lambda t: (t.label, t.text, t.key)))
+
+
 def _document_frequency(docs: DataFrame, words: list[str]) -> dict[str, int]:
     """Number of documents that have each of the words."""
     own = docs.select(F.explode(F.array_intersect("words", F.array(*map(F.lit, words)))).alias("word"))
     return {r.word: r["count"] for r in own.groupBy("word").count().collect()}
 
 
-def _postings(templates: tuple[Template, ...], frequency: dict[str, int]) -> dict[str, list[tuple[int, int]]]:
-    """Anchor word -> (template, position of the anchor in it)."""
-    index: dict[str, list[tuple[int, int]]] = {}
+def _constant(value: object, schema: str) -> Column:
+    """A value of any size as one constant of the plan."""
+    return F.from_json(F.lit(json.dumps(value)), schema)
+
+
+def _postings(templates: tuple[Template, ...], frequency: dict[str, int]) -> dict[str, list[dict[str, int]]]:
+    """Anchor word -> its templates, each with the anchor's position in it."""
+    index: dict[str, list[dict[str, int]]] = {}
     for k, template in enumerate(templates):
         anchor = min(template.key_words, key=lambda w: (frequency.get(w, 0), w))
-        index.setdefault(anchor, []).append((k, template.key_at + template.key_words.index(anchor)))
+        at = template.key_at + template.key_words.index(anchor)
+        index.setdefault(anchor, []).append({"template": k, "at": at})
     return index
 
 
-def _share(words: Column, start: Column, template: Template) -> Column:
-    """Share of the template's words at their places, or null without the key phrase or with too few words."""
-    key_at = start + template.key_at
-    phrase = [F.get(words, key_at + i) == w for i, w in enumerate(template.key_words)]
-    there = phrase[0]
-    for same in phrase[1:]:
-        there = there & same
-    same = [F.when(F.get(words, start + i) == w, 1).otherwise(0) for i, w in enumerate(template.words)]
-    share = sum(same[1:], same[0]) / F.lit(float(len(same)))
-    return F.when(there & (share >= template.least), share)
+def _n_same(words: Column, start: Column, expected: Column) -> Column:
+    """How many of the expected words stand at their places from ``start`` on."""
+    return F.size(F.filter(expected, lambda word, i: F.get(words, start + i) == word))
 
 
 def find_licenses(
@@ -138,26 +169,32 @@ def find_licenses(
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), words.alias("words"))
     frequency = _document_frequency(rows, sorted({w for t in templates for w in t.key_words}))
     index = _postings(templates, frequency)
-
-    anchors = F.filter(
-        F.transform("words", lambda w, i: F.when(w.isin(*index), i)), lambda i: i.isNotNull()
+    postings = _constant(index, "map<string, array<struct<template: int, at: int>>>")
+    known = _constant(
+        [
+            {"label": t.label, "words": t.words, "key": t.key_words, "key_at": t.key_at, "least": t.least, "stated": k < len(statements)}
+            for k, t in enumerate(templates)
+        ],
+        "array<struct<label: string, words: array<string>, key: array<string>, key_at: int, least: double, stated: boolean>>",
     )
+
+    anchors = F.filter(F.transform("words", lambda w, i: F.when(w.isin(*index), i)), lambda i: i.isNotNull())
     rows = rows.select("row", "words", anchors.alias("anchors"))
 
+    def place(i: Column, posting: Column) -> Column:
+        template, start = F.get(known, posting["template"]), i - posting["at"]
+        key = template["key"]
+        there = _n_same(F.col("words"), start + template["key_at"], key) == F.size(key)
+        share = _n_same(F.col("words"), start, template["words"]) / F.size(template["words"])
+        return F.struct(
+            template["label"].alias("label"),
+            start.alias("start"),
+            F.when(there, F.when(share >= template["least"], share)).alias("score"),
+            template["stated"].alias("stated"),
+        )
+
     def places(i: Column) -> Column:
-        found = []
-        for anchor, postings in index.items():
-            for k, at in postings:
-                start = i - at
-                score = F.when(F.get("words", i) == anchor, _share(F.col("words"), start, templates[k]))
-                found.append(
-                    F.struct(
-                        F.lit(templates[k].label).alias("label"),
-                        start.alias("start"),
-                        score.alias("score"),
-                        F.lit(k < len(statements)).alias("stated"),
-                    )
-                )
-        return F.filter(F.array(*found), lambda p: p["score"].isNotNull())
+        found = F.transform(postings[F.get("words", i)], lambda posting: place(i, posting))
+        return F.filter(found, lambda p: p["score"].isNotNull())
 
     return rows.select("row", F.size("words").cast("long").alias("n_words"), F.flatten(F.transform("anchors", places)).alias("places"))

@@ -125,6 +125,34 @@ def test_gpl_titles_and_headers(spark):
     }
 
 
+def test_licence_index_equals_search_at_every_word(spark):
+    rng = random.Random(5)
+    vocabulary = list("abcdef")
+    rows = [(f"l{k}", " ".join(rng.choices(vocabulary, k=rng.randint(3, 9)))) for k in range(300)]
+    table = spark.createDataFrame([*rows, rows[0], ("none", None), (None, "a b c")], "label string, text string")
+    table = table.selectExpr("*", "substring_index(text, ' ', 3) key", "0.6D least")
+    templates = license_scan.templates_from(table)
+    assert {(t.label, t.text) for t in templates} == set(rows)
+
+    docs = [(k, " ".join(rng.choices(vocabulary, k=rng.randint(0, 60)))) for k in range(40)]
+    docs = [*docs, docs[0], (None, None)]
+    table = spark.createDataFrame(docs, DOCS)
+    found = license_scan.find_licenses(table, notices=templates).select("row.*", "places").collect()
+
+    def expected(text):
+        words = (text or "").split()
+        for t in templates:
+            for start in range(len(words)):
+                same = sum(a == b for a, b in zip(words[start:], t.words))
+                if words[start : start + 3] == t.words[:3] and same / len(t.words) >= 0.6:
+                    yield t.label, start, round(same / len(t.words), 9)
+
+    assert len(found) == len(docs)
+    for row in found:
+        assert sorted((p.label, p.start, round(p.score, 9)) for p in row.places) == sorted(expected(row.text))
+    assert license_scan.find_licenses(table.limit(0)).count() == 0
+
+
 def test_languages_of_held_out_documents(spark):
     docs = spark.read.parquet(data_dir("sf0.01") + "/documents.parquet").select("doc_id", "text", "lang")
     profiles = language.learn_profiles(docs.filter("doc_id % 4 != 0"))
