@@ -25,6 +25,8 @@ lines.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,8 @@ from rillet.llm.joins import sendable, stored
 from rillet.session import ensure_checkpoint_dir
 
 LEAST_WORDS = 8
+# Hashes that are gathered before they join those of a line.
+RUN = 128
 
 
 def _words(line: Column) -> Column:
@@ -62,13 +66,24 @@ def _halves(words: Column, n: Column) -> Column:
     return F.array_distinct(F.array(*first, *second))
 
 
-def _running_hashes(words: Column) -> Column:
-    """Hashes of the first 0, 1, 2, ... words."""
-    return F.aggregate(
-        words,
-        F.array(F.lit(7).cast("long")),
-        lambda done, word: F.concat(done, F.array(F.xxhash64(F.element_at(done, -1), word))),
-    )
+def _running_hashes(word: Callable[[Column], Column], n: Column) -> Column:
+    """Hashes of the first 0, 1, 2, ... of ``n`` words.
+
+    An array is copied whenever it grows, so hashes are gathered in short runs, and these in one array.
+    """
+
+    def run(done: Column, start: Column) -> Column:
+        places = F.sequence(start, F.least(start + RUN, n) - 1)
+        before = F.element_at(F.element_at(done, -1), -1)
+        hashes = F.aggregate(
+            places,
+            F.array(before),
+            lambda run, i: F.concat(run, F.array(F.xxhash64(F.element_at(run, -1), word(i)))),
+            lambda run: F.slice(run, 2, RUN),
+        )
+        return F.concat(done, F.array(hashes))
+
+    return F.flatten(F.aggregate(F.sequence(F.lit(0), n - 1, F.lit(RUN)), F.array(F.array(F.lit(7).cast("long"))), run))
 
 
 def _edit_keys(ahead: Column, behind: Column, n: Column, starts: Column, ends: Column) -> Column:
@@ -135,8 +150,8 @@ def repeated_lines(
     near = _lines(docs.join(sendable(chosen.select("doc_id").distinct()), "doc_id", "left_semi"))
     near = near.join(sendable(chosen), ["doc_id", "line"]).select("*", *_names(F.col("words"))).checkpoint()
 
-    keyed = near.withColumn("ahead", _running_hashes(F.col("words")))
-    keyed = keyed.withColumn("behind", _running_hashes(F.reverse("words")))
+    keyed = near.withColumn("ahead", _running_hashes(lambda i: F.get("words", i), n))
+    keyed = keyed.withColumn("behind", _running_hashes(lambda i: F.get("words", n - 1 - i), n))
     keys = _edit_keys(F.col("ahead"), F.col("behind"), n, F.col("starts"), F.col("ends"))
     keyed = keyed.select("doc_id", "line", F.inline(keys))
     earliest = keyed.groupBy("key").agg(

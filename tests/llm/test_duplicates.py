@@ -86,3 +86,11 @@ def test_repeated_lines_match_all_pairs(spark):
         gone = any(d == doc_id for d, _ in expected)
         assert kept.get(doc_id, "gone") == ("gone" if gone and not "".join(left).strip() else text and "\n".join(left))
     assert line_dedup.drop_repeated_lines(table.limit(0)).count() == 0
+
+
+def test_one_edit_in_very_long_lines(spark):
+    words = [f"w{i}" for i in range(700)]
+    lines = [words, [*words[:300], "new", *words[301:]], [*words[:128], *words[129:]], [*words[:640], "more", *words[640:]]]
+    lines.append([*words[:200], "two", *words[201:500], "edits", *words[501:]])
+    docs = spark.createDataFrame([(k, " ".join(line)) for k, line in enumerate(lines)], DOCS)
+    assert {r.doc_id for r in line_dedup.repeated_lines(docs).collect()} == {1, 2, 3}
