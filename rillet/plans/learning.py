@@ -28,24 +28,30 @@ def _day_ms(day: str) -> int:
     return int(d.timestamp() * 1000)
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write rows to a new folder and read them back, so that later steps don't compute them again."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def fit_encodings(train: DataFrame) -> dict[str, DataFrame]:
     """Target encodings from training rows: subject means and shrunk user deviations.
 
-    All are grouped aggregates (map-side reduced); a deviation is measured
-    against the subject mean, so a user who writes on low-rated subjects is
-    not mistaken for a harsh rater.
+    A deviation is measured against the subject mean, so a user who writes on
+    low-rated subjects is not mistaken for a harsh rater. The rows are only read to
+    add up each user's rates per subject; all encodings follow from those sums.
     """
-    overall = train.agg(F.avg("rate").alias("overall"))
-    subj = train.groupBy("subject").agg(F.avg("rate").alias("subject_mean"))
-    resid = train.join(subj, "subject").withColumn("r", F.col("rate") - F.col("subject_mean"))
-    user = resid.groupBy("user_id").agg(
-        (F.sum("r") / (F.count(F.lit(1)) + F.lit(SHRINK))).alias("user_dev")
+    sums = train.groupBy("user_id", "subject").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("rate").cast("long")).alias("s")
     )
-    pair = (
-        resid.join(user, "user_id")
-        .withColumn("r2", F.col("r") - F.col("user_dev"))
-        .groupBy("user_id", "subject")
-        .agg((F.sum("r2") / (F.count(F.lit(1)) + F.lit(SHRINK))).alias("user_subject_dev"))
+    overall = sums.agg((F.sum("s") / F.sum("n")).alias("overall"))
+    subj = sums.groupBy("subject").agg((F.sum("s") / F.sum("n")).alias("subject_mean"))
+    resid = sums.join(subj, "subject").withColumn("r", F.col("s") - F.col("n") * F.col("subject_mean"))
+    user = resid.groupBy("user_id").agg((F.sum("r") / (F.sum("n") + F.lit(SHRINK))).alias("user_dev"))
+    pair = resid.join(user, "user_id").select(
+        "user_id",
+        "subject",
+        ((F.col("r") - F.col("n") * F.col("user_dev")) / (F.col("n") + F.lit(SHRINK))).alias("user_subject_dev"),
     )
     return {"overall": overall, "subject": subj, "user": user, "pair": pair}
 
@@ -78,26 +84,29 @@ def rate_prediction(
     all training days but the last, and a linear model that weighs them is
     fitted on the last training day, so the model learns how far to trust
     each encoding on unseen data. Scoring uses encodings from all training
-    days. The fitted model and encodings are saved to ``model_dir``.
+    days. The fitted model and encodings are saved to ``model_dir``. The enriched
+    messages and both sets of encodings are stored once, as several steps read them.
     """
     start = _day_ms(test_day)
-    rows = enrich_messages(spark, tables_dir).filter(F.col("rate").between(0, 9)).select(
-        "partition", "offset", "user_id", "subject", "rate", "time", "profile_rank"
+    work = work_path(spark, "rate_prediction", unique=True)
+    enriched = enrich_messages(spark, tables_dir).filter(F.col("rate").between(0, 9) & (F.col("time") < start + DAY_MS))
+    rows = stored(
+        enriched.select("partition", "offset", "user_id", "subject", "rate", "time", "profile_rank"), f"{work}/messages"
     )
     train = rows.filter(F.col("time") < start)
-    test = rows.filter((F.col("time") >= start) & (F.col("time") < start + DAY_MS)).drop("rate")
+    test = rows.filter(F.col("time") >= start).drop("rate")
     fit_day = start - DAY_MS
     early, late = train.filter(F.col("time") < fit_day), train.filter(F.col("time") >= fit_day)
 
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     lr = LinearRegression(featuresCol="features", labelCol="label", regParam=0.01, elasticNetParam=0.0)
-    fit_rows = apply_encodings(late, fit_encodings(early)).withColumn("label", F.col("rate").cast("double"))
-    model = Pipeline(stages=[assembler, lr]).fit(fit_rows)
+    early_enc = {name: stored(df, f"{work}/early/{name}") for name, df in fit_encodings(early).items()}
+    fit_rows = apply_encodings(late, early_enc).withColumn("label", F.col("rate").cast("double"))
+    model = Pipeline(stages=[assembler, lr]).fit(fit_rows.select(*FEATURES, "label"))
 
-    enc = fit_encodings(train)
-    scored = model.transform(apply_encodings(test, enc))
     path = model_dir or work_path(spark, "models", "rate_prediction", unique=True)
-    save_model(model, enc, path)
+    save_model(model, fit_encodings(train), path)
+    scored = model.transform(apply_encodings(test, load_encodings(spark, path)))
     return scored.select(
         "partition", "offset", F.least(F.greatest(F.col("prediction"), F.lit(0.0)), F.lit(9.0)).alias("predicted_rate")
     )
@@ -110,10 +119,12 @@ def save_model(model: PipelineModel, enc: dict[str, DataFrame], path: str) -> No
         df.write.parquet(f"{path}/encodings/{name}")
 
 
+def load_encodings(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+    return {n: spark.read.parquet(f"{path}/encodings/{n}") for n in ("overall", "subject", "user", "pair")}
+
+
 def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, dict[str, DataFrame]]:
-    model = PipelineModel.load(f"{path}/pipeline")
-    enc = {n: spark.read.parquet(f"{path}/encodings/{n}") for n in ("overall", "subject", "user", "pair")}
-    return model, enc
+    return PipelineModel.load(f"{path}/pipeline"), load_encodings(spark, path)
 
 
 CLUSTERS = 8
