@@ -142,12 +142,15 @@ def user_taste_clusters(spark: SparkSession, tables_dir: str, k: int = CLUSTERS,
     Each user becomes a sparse vector: the share of their messages on each
     subject, plus their mean rate scaled to the same range; KMeans groups
     the vectors. Messages are first reduced to (user, subject) counts, so a
-    user's row holds at most one entry per subject however much they write.
+    user's row holds at most one entry per subject however much they write. The
+    counts and the vectors are stored once, as several steps read them.
     """
-    m = messages(spark, tables_dir)
-    pair = m.groupBy("user_id", "subject").agg(
+    work = work_path(spark, "user_taste_clusters", unique=True)
+    m = messages(spark, tables_dir, columns=["user_id", "subject", "rate"])
+    counts = m.groupBy("user_id", "subject").agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col("rate").cast("long")).alias("s")
     )
+    pair = stored(counts, f"{work}/counts")
     subjects = pair.select("subject").distinct()
     index = subjects.withColumn("idx", F.row_number().over(Window.orderBy("subject")) - 1)
     size = index.agg(F.count(F.lit(1))).first()[0] + 1
@@ -165,7 +168,7 @@ def user_taste_clusters(spark: SparkSession, tables_dir: str, k: int = CLUSTERS,
     vals = F.concat(
         F.transform("mix", lambda x: x["n"] / F.col("messages")), F.array(F.col("mean_rate") / F.lit(9.0))
     )
-    vectors = per_user.withColumn("features", _sparse(F.lit(size), idx, vals))
+    vectors = stored(per_user.withColumn("features", _sparse(F.lit(size), idx, vals)).drop("mix"), f"{work}/vectors")
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
     return model.transform(vectors).select(
         "user_id", F.col("cluster").cast("int"), "messages", "mean_rate", "top_subject"

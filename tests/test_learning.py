@@ -58,7 +58,7 @@ def test_taste_clusters_cover_every_poster(spark, small_dir):
         assert abs(r.mean_rate - summary[r.user_id].exact_mean) < 1e-9
 
 
-@pytest.mark.parametrize("query", [learning.rate_prediction])
+@pytest.mark.parametrize("query", [learning.rate_prediction, learning.user_taste_clusters])
 def test_results_come_from_stored_rows(spark, mid_dir, query):
     """The log is decoded once, however many steps a model takes."""
     assert not [f for f in query(spark, mid_dir).inputFiles() if "message_log" in f]
