@@ -256,3 +256,10 @@ def test_lagging_partitions_lose_nothing(spark, tmp_path):
     runner.run_available(jobs.start_message_count(spark, sources[topics.MESSAGES_LOG], out, f"{out}-ck", max_files=1))
     counted = spark.read.schema(jobs.MESSAGE_COUNT_SCHEMA).parquet(out).select("partition", "offset")
     assert _rows(counted) == _rows(running.message_count(spark, folder), ["partition", "offset"])
+
+
+@pytest.mark.parametrize("start", [jobs.start_watermark_drops])
+def test_jobs_keep_no_rows_in_memory(spark, small_dir, tmp_path, start):
+    """What a job knows of earlier batches lies in its own tables, not in Spark's state store."""
+    runner.run_available(start(spark, runner.stream_path(small_dir, topics.MESSAGES_LOG), str(tmp_path / "out"), str(tmp_path / "ck")))
+    assert (tmp_path / "ck" / "commits").exists() and not (tmp_path / "ck" / "state").exists()
