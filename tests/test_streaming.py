@@ -258,7 +258,7 @@ def test_lagging_partitions_lose_nothing(spark, tmp_path):
     assert _rows(counted) == _rows(running.message_count(spark, folder), ["partition", "offset"])
 
 
-@pytest.mark.parametrize("start", [jobs.start_watermark_drops])
+@pytest.mark.parametrize("start", [jobs.start_watermark_drops, jobs.start_low_rating_users])
 def test_jobs_keep_no_rows_in_memory(spark, small_dir, tmp_path, start):
     """What a job knows of earlier batches lies in its own tables, not in Spark's state store."""
     runner.run_available(start(spark, runner.stream_path(small_dir, topics.MESSAGES_LOG), str(tmp_path / "out"), str(tmp_path / "ck")))
