@@ -64,3 +64,11 @@ def test_nothing_may_follow_the_object(spark):
     profile = '{"userId":"u","rank":3,"age":20}'
     rows = [(b"k", (profile + end).encode(), "users", 0, i, None) for i, end in enumerate(ends)]
     assert {r.offset for r in decode.decode_profiles(spark.createDataFrame(rows, topics.LOG_SCHEMA)).collect()} == {0, 1}
+
+
+def test_each_field_is_looked_up_once(spark, odd_dir):
+    from rillet.sources import decode, topics
+
+    parsed = decode.parse_messages(topics.read_messages_log(spark, odd_dir))
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert [plan.count(f"$.{name}") for name in ("time", "userId", "topic", "rate")] == [1, 1, 1, 1]
