@@ -119,18 +119,16 @@ def custom_stateful_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _enrich_step(key: tuple, state, rows: pd.DataFrame):
+def _enrich_step(key: tuple, profile, rows: pd.DataFrame):
     """Profiles (input 2) replace the key's state; messages (input 1) are emitted with it when rank > 10."""
     out = []
-    profile = state
-    for r in rows.itertuples(index=False):
-        if r.input_side == 2:
-            profile = (r.user_id, int(r.rank), None if pd.isna(r.age) else int(r.age))
+    fields = ("input_side", "partition", "offset", "time", "subject", "rate", "user_id", "rank", "age")
+    for side, partition, offset, time, subject, rate, user, rank, age in zip(*(rows[c].tolist() for c in fields), strict=True):
+        if side == 2:
+            profile = (user, int(rank), None if pd.isna(age) else int(age))
         elif profile is not None and profile[1] > 10:
-            out.append((r.partition, r.offset, r.time, r.subject, r.rate, profile[0], profile[1], profile[2]))
-    cols = ["partition", "offset", "time", "subject", "rate", "user_id", "user_rank", "user_age"]
-    frame = pd.DataFrame(out, columns=cols)
-    return profile, frame.astype({"user_age": "Int64"}) if len(frame) else frame
+            out.append((partition, offset, int(time), subject, int(rate), *profile))
+    return profile, out
 
 
 def custom_co_process(spark: SparkSession, tables_dir: str) -> DataFrame:

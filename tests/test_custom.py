@@ -1,5 +1,6 @@
 """User-function operators reproduce the dedicated queries they re-express."""
 
+from rillet.operators import custom as custom_operators
 from rillet.plans import custom, enrichment, running, windows
 
 
@@ -41,3 +42,40 @@ def test_stateful_filter_equals_running_mean_filter(spark, odd_dir):
 def test_co_process_equals_payload_enrichment(spark, odd_dir):
     got = _rows(custom.custom_co_process(spark, odd_dir))
     assert got == _rows(enrichment.high_rank_users_payload(spark, odd_dir))
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def number_rows(key, state, rows):
+    """Each row with its place among the key's rows and the rows' numbers so far, which must stay whole."""
+    out = []
+    for at, value in zip(rows["at"].tolist(), rows["value"].tolist(), strict=True):
+        state = (state[0] + 1, state[1] + (0 if value != value or value is None else value))
+        out.append((key[0], at, *state))
+    return state, out
+
+
+def test_state_follows_a_key_through_batches_that_hold_many_keys(spark):
+    """Invented rows: one key has half of them, two keys differ by 1 near the largest numbers, some keys are null."""
+    big = 2**60
+    rows = [(big if i % 2 else [big + 1, None, i][i % 3], i, None if i % 5 == 0 else i) for i in range(200)]
+    df = spark.createDataFrame(rows, "id long, at long, value long")
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, 7)
+    try:
+        got = custom_operators.keyed_state(df, "id", ["at"], number_rows, lambda: (0, 0), "id long, at long, n long, total long")
+        assert "FlatMapGroupsInPandas" not in _plan(got)
+        found = sorted(got.collect(), key=lambda r: r.at)
+        counted = custom_operators.apply_windows(df, ["id"], [], lambda key, part: [(key[0], len(part))], "id long, n long").collect()
+    finally:
+        spark.conf.set(size, before)
+    seen, want = {}, []
+    for key, at, value in rows:
+        n, total = seen.get(key, (0, 0))
+        seen[key] = (n + 1, total + (value or 0))
+        want.append((key, at, *seen[key]))
+    assert list(map(tuple, found)) == want
+    assert dict(map(tuple, counted)) == {key: n for key, (n, _) in seen.items()} and len(counted) == len(seen)
