@@ -79,3 +79,18 @@ def test_state_follows_a_key_through_batches_that_hold_many_keys(spark):
         want.append((key, at, *seen[key]))
     assert list(map(tuple, found)) == want
     assert dict(map(tuple, counted)) == {key: n for key, (n, _) in seen.items()} and len(counted) == len(seen)
+
+
+def test_live_windows_reach_a_function_unpacked(spark):
+    """Invented rows: windows of a null and a whole-numbered key; the lists are unpacked by Spark, not one by one in Python."""
+    rows = spark.sql("SELECT timestamp_seconds(id) AS at, nullif(id % 3, 0) AS id, id AS value FROM range(30)")
+    schema = "id long, start long, total long, kind string"
+
+    def total(key, part):
+        return [(*key, int(part["value"].sum()), str(part["value"].dtype))]
+
+    got = custom_operators.apply_windows_stream(rows, ["id"], "at", total, schema, "10 seconds")
+    assert "inline" in _plan(got)
+    want = {(i % 3 or None, i // 10 * 10_000) for i in range(30)}
+    sums = {k: sum(i for i in range(30) if (i % 3 or None, i // 10 * 10_000) == k) for k in want}
+    assert {(r.id, r.start): r.total for r in got.collect()} == sums
