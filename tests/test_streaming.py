@@ -258,8 +258,18 @@ def test_lagging_partitions_lose_nothing(spark, tmp_path):
     assert _rows(counted) == _rows(running.message_count(spark, folder), ["partition", "offset"])
 
 
-@pytest.mark.parametrize("start", [jobs.start_watermark_drops, jobs.start_low_rating_users])
+@pytest.mark.parametrize(
+    "start",
+    [jobs.start_watermark_drops, jobs.start_low_rating_users, jobs.start_message_count, jobs.start_low_rank_messages],
+)
 def test_jobs_keep_no_rows_in_memory(spark, small_dir, tmp_path, start):
     """What a job knows of earlier batches lies in its own tables, not in Spark's state store."""
     runner.run_available(start(spark, runner.stream_path(small_dir, topics.MESSAGES_LOG), str(tmp_path / "out"), str(tmp_path / "ck")))
     assert (tmp_path / "ck" / "commits").exists() and not (tmp_path / "ck" / "state").exists()
+
+
+@pytest.mark.parametrize("start", [jobs.start_high_rank_users, jobs.start_co_process])
+def test_two_input_jobs_keep_no_rows_in_memory(spark, small_dir, tmp_path, start):
+    sources = [runner.stream_path(small_dir, name) for name in (topics.MESSAGES_LOG, topics.PROFILES_LOG)]
+    runner.run_available(start(spark, *sources, str(tmp_path / "out"), str(tmp_path / "ck")))
+    assert (tmp_path / "ck" / "commits").exists() and not (tmp_path / "ck" / "state").exists()
