@@ -273,3 +273,12 @@ def test_two_input_jobs_keep_no_rows_in_memory(spark, small_dir, tmp_path, start
     sources = [runner.stream_path(small_dir, name) for name in (topics.MESSAGES_LOG, topics.PROFILES_LOG)]
     runner.run_available(start(spark, *sources, str(tmp_path / "out"), str(tmp_path / "ck")))
     assert (tmp_path / "ck" / "commits").exists() and not (tmp_path / "ck" / "state").exists()
+
+
+@pytest.mark.parametrize("start", [jobs.start_timed_message_count, jobs.start_average_rate_by_text])
+def test_windowed_jobs_keep_no_rows_in_memory(spark, small_dir, tmp_path, start):
+    control = str(tmp_path / "control")
+    runner.mark_started(spark, control)
+    source = runner.stream_path(small_dir, topics.MESSAGES_LOG)
+    runner.run_available(start(spark, source, control, str(tmp_path / "out"), str(tmp_path / "ck")))
+    assert (tmp_path / "ck" / "commits").exists() and not (tmp_path / "ck" / "state").exists()
