@@ -4,6 +4,8 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from rillet.operators import scan
+from rillet.plans import running
+from rillet.plans.common import messages
 
 
 def _model(rows, inclusive):
@@ -107,3 +109,10 @@ def test_hot_key_is_spread_over_tasks(spark):
     # The running count stays exact across the buckets.
     counts = sorted(r.n for r in out.filter(F.col("k") == "hot").select("n").collect())
     assert counts == list(range(1, n // 3 + 1))
+
+
+def test_small_shuffles_keep_their_tasks(spark, small_dir):
+    """Few shuffled bytes may be very many rows, so adaptive execution mustn't join a scan's tasks."""
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert running.running_rate_sum(spark, small_dir).rdd.getNumPartitions() == tasks
+    assert messages(spark, small_dir, columns=["key", "rate", "ts"]).rdd.getNumPartitions() == tasks
