@@ -16,7 +16,7 @@ from rillet.functions import formats
 from rillet.operators import scan
 from rillet.plans.common import messages
 from rillet.plans.sqlparts import WITH_TYPED, ms
-from rillet.session import work_path
+from rillet.session import ensure_checkpoint_dir, work_path
 from rillet.streaming import ledger
 
 REVISIONS = "subject string, day date, known_on date, new_messages bigint, messages bigint, exact_mean double"
@@ -37,13 +37,15 @@ def add_arrivals(spark: SparkSession, arrived: DataFrame, root: str) -> None:
     )
     if known:
         dated = dated.filter(F.col("known_on") > F.lit(EPOCH + dt.timedelta(known[-1])))
-    last = dated.agg(F.max("known_on")).first()[0]
+    # Stored, as several steps read these few rows and the messages take long to decode.
+    ensure_checkpoint_dir(spark)
+    new = dated.groupBy("subject", "day", "known_on").agg(
+        F.count("rate").alias("new_messages"), F.sum(F.col("rate").cast("long")).alias("new_sum")
+    ).checkpoint()
+    last = new.agg(F.max("known_on")).first()[0]
     if last is None:
         return
     batch = ledger.Batch(spark, root, (last - EPOCH).days)
-    new = dated.groupBy("subject", "day", "known_on").agg(
-        F.count("rate").alias("new_messages"), F.sum(F.col("rate").cast("long")).alias("new_sum")
-    )
     so_far = Window.partitionBy("subject", "day").orderBy("known_on")
     running = new.withColumns({"messages": F.sum("new_messages").over(so_far), "rate_sum": F.sum("new_sum").over(so_far)})
     running = scan.add_carried(running, batch.read("totals", TOTALS), ["subject", "day"], ["messages", "rate_sum"])
@@ -64,7 +66,7 @@ def read_revisions(spark: SparkSession, root: str) -> DataFrame:
 def daily_stats_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each subject's daily messages and mean rate as known after every day of arrivals."""
     root = work_path(spark, "daily-revisions", unique=True)
-    add_arrivals(spark, messages(spark, tables_dir), root)
+    add_arrivals(spark, messages(spark, tables_dir, columns=["subject", "rate", "time", "ts"]), root)
     return read_revisions(spark, root)
 
 

@@ -12,6 +12,7 @@ from rillet.plans.common import messages
 from rillet.sources import decode, topics
 from rillet.streaming import ledger
 from tests.conftest import data_dir
+from tests.counting import counted
 
 
 def walk(value: dict, path: str = ""):
@@ -74,3 +75,9 @@ def test_revisions_grow_by_new_days_only(spark, small_dir, tmp_path):
     assert len(ledger.commits(spark, root)) == 2
     whole = revisions.daily_stats_revisions(spark, small_dir)
     assert sorted(revisions.read_revisions(spark, root).collect()) == sorted(whole.collect())
+
+
+def test_revisions_compute_arrivals_once(spark, small_dir, tmp_path):
+    arrived, seen = counted(messages(spark, small_dir))
+    revisions.add_arrivals(spark, arrived, f"{tmp_path}/revisions")
+    assert seen.value == messages(spark, small_dir).count()
