@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.plans.common import DecodedTables, messages, profile_changes, snapshot
+from rillet.plans.deliveries import decoded_records
 from rillet.plans.ingest import quarantine_records
 from rillet.plans.sqlparts import WITH_TYPED
 from rillet.session import work_path
+from rillet.sources import decode, topics
 
 
 def deleted_users(changes: DataFrame) -> DataFrame:
@@ -17,13 +19,20 @@ def deleted_users(changes: DataFrame) -> DataFrame:
     return last.agg(F.max_by("deleted", F.struct("ts", "partition", "offset")).alias("gone")).filter("gone").select("user")
 
 
-def _tables(spark: SparkSession, tables_dir: str, decoded: DecodedTables | str) -> dict[str, tuple[DataFrame, list[str]]]:
-    """Each table with the columns that name users."""
+def _tables(spark: SparkSession, tables_dir: str, decoded: DecodedTables | None) -> dict[str, tuple[DataFrame, list[str]]]:
+    """Each table with the columns that name users; each log is decoded once, into a table, unless that was done."""
+    if decoded is None:
+        logs = (topics.distinct_positions(read(spark, tables_dir)) for read in (topics.read_messages_log, topics.read_profiles_log))
+        typed, bad = decoded_records(decode.parse_messages(next(logs)), decode.MESSAGE_COLUMNS, "messages")
+        changes, bad_changes = decoded_records(decode.parse_profiles(next(logs)), decode.PROFILE_COLUMNS, "profile_changes")
+        decoded, quarantined = DecodedTables(typed, changes), bad.unionByName(bad_changes)
+    else:
+        quarantined = quarantine_records(spark, tables_dir)
     return {
         "messages": (messages(spark, decoded), ["key", "user_id"]),
         "profile_changes": (profile_changes(spark, decoded), ["key", "user_id"]),
         "snapshot_rows": (snapshot(spark, tables_dir), ["user_id"]),
-        "quarantined": (quarantine_records(spark, tables_dir), ["key"]),
+        "quarantined": (quarantined, ["key"]),
     }
 
 
@@ -53,7 +62,7 @@ def erase_deleted_users(spark: SparkSession, tables_dir: str, decoded: DecodedTa
 
     The logs are decoded here unless ``decoded`` names their typed tables.
     """
-    tables = _tables(spark, tables_dir, decoded or tables_dir)
+    tables = _tables(spark, tables_dir, decoded)
     changes, _ = tables["profile_changes"]
     path = work_path(spark, "tables", "erased", unique=True)
     deleted_users(changes).write.parquet(f"{path}/users")

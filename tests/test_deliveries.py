@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rillet.plans import custom, deliveries, enrichment, features, ingest, privacy, profiles, running, windows
 from rillet.plans.common import messages
 from rillet.session import checkpoint_dir
+from rillet.sources import decode
 from rillet.streaming import jobs
 
 JOBS = {
@@ -113,3 +114,12 @@ def test_scalar_functions(spark, small_dir):
     )
     want = everything.filter("rate < 3").selectExpr("rate", "user_rank is null AS unknown")
     assert found.columns == ["rate", "unknown"] and sorted(found.collect()) == sorted(want.collect())
+
+
+def test_erasing_decodes_each_log_once(spark, small_dir, monkeypatch):
+    calls = []
+    for name in ("parse_messages", "parse_profiles"):
+        parse = getattr(decode, name)
+        monkeypatch.setattr(decode, name, lambda *args, _parse=parse, _name=name: calls.append(_name) or _parse(*args))
+    privacy.erase_deleted_users(spark, small_dir)
+    assert sorted(calls) == ["parse_messages", "parse_profiles"]
