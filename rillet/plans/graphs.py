@@ -75,10 +75,10 @@ def user_subject_components(spark: SparkSession, tables_dir: str, min_messages:
     )
 
 
-def subject_transitions(m: DataFrame) -> DataFrame:
-    """Weighted edges (a, b): consecutive messages of a user on subjects a then b, a != b.
+def subject_steps(m: DataFrame) -> DataFrame:
+    """How often a user's message on subject ``dst`` followed one on ``src``, which is null for first messages.
 
-    The previous subject of each message comes from a bucketed scan per
+    Every subject is a ``dst``. The previous subject of each message comes from a bucketed scan per
     user, so a hot user's messages are spread over many tasks.
     """
     prev = scan.prefix_scan(
@@ -90,11 +90,16 @@ def subject_transitions(m: DataFrame) -> DataFrame:
         inclusive=False,
         unique=["partition", "offset"],
     )
-    return (
-        prev.filter(F.col("prev_subject").isNotNull() & (F.col("prev_subject") != F.col("subject")))
-        .groupBy(F.col("prev_subject").alias("src"), F.col("subject").alias("dst"))
-        .agg(F.count(F.lit(1)).alias("w"))
-    )
+    return prev.groupBy(F.col("prev_subject").alias("src"), F.col("subject").alias("dst")).agg(F.count(F.lit(1)).alias("w"))
+
+
+def transitions(steps: DataFrame) -> DataFrame:
+    """Weighted edges (a, b): consecutive messages of a user on subjects a then b, a != b."""
+    return steps.filter(F.col("src") != F.col("dst"))
+
+
+def subject_transitions(m: DataFrame) -> DataFrame:
+    return transitions(subject_steps(m))
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING) -> DataFrame:
@@ -130,9 +135,9 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING) -> Da
 
 def subject_transition_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subjects ranked by where users' attention flows (PageRank of subject transitions)."""
-    m = messages(spark, tables_dir)
-    nodes = m.select(F.col("subject").alias("node")).distinct()
-    ranked = pagerank(nodes, subject_transitions(m))
+    ensure_checkpoint_dir(spark)
+    steps = subject_steps(messages(spark, tables_dir, dedupe=False)).checkpoint()
+    ranked = pagerank(steps.select(F.col("dst").alias("node")).distinct(), transitions(steps))
     return ranked.select(
         F.col("node").alias("subject"), "score", F.coalesce(F.col("out_w"), F.lit(0)).cast("long").alias("out_weight")
     )

@@ -3,8 +3,10 @@
 import numpy as np
 
 from rillet.plans import graphs
+from rillet.plans.common import messages
 from rillet.sources.decode import TYPED_SQL
 from tests.conftest import data_dir
+from tests.counting import counted
 from tests.oracle_support import duck
 
 
@@ -76,3 +78,11 @@ def test_transition_rank_matches_power_iteration(spark):
     for s, i in idx.items():
         assert abs(got[s][0] - score[i]) < 1e-9
         assert got[s][1] == int(out_w[i])
+
+
+def test_transition_rank_computes_messages_once(spark, small_dir, monkeypatch):
+    rows, seen = counted(messages(spark, small_dir))
+    monkeypatch.setattr(graphs, "messages", lambda *args, **kwargs: rows)
+    ranked = graphs.subject_transition_rank(spark, small_dir).count()
+    assert ranked == messages(spark, small_dir).select("subject").distinct().count()
+    assert seen.value == messages(spark, small_dir).count()
