@@ -1,8 +1,11 @@
 import random
+import re
+from pathlib import Path
 
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from rillet import session
 from rillet.operators import scan
 from rillet.plans import running
 from rillet.plans.common import messages
@@ -116,3 +119,15 @@ def test_small_shuffles_keep_their_tasks(spark, small_dir):
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert running.running_rate_sum(spark, small_dir).rdd.getNumPartitions() == tasks
     assert messages(spark, small_dir, columns=["key", "rate", "ts"]).rdd.getNumPartitions() == tasks
+
+
+def test_scans_use_more_tasks_for_larger_inputs(spark, small_dir, monkeypatch):
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = session.stored_bytes(messages(spark, small_dir))
+    assert size == sum(f.stat().st_size for f in Path(small_dir).glob("message_log.parquet"))
+    assert session.shuffle_tasks(messages(spark, small_dir)) == least
+    monkeypatch.setattr(session, "TASK_BYTES", size // (3 * least) + 1)
+    for query in (running.message_count, running.message_count_by_payload, running.rate_outliers):
+        plan = query(spark, small_dir)._jdf.queryExecution().toString()
+        tasks = {int(n) for n in re.findall(r"hashpartitioning\([^)]*, (\d+)\), REPARTITION_BY_NUM", plan)}
+        assert tasks and min(tasks) > 2 * least
