@@ -116,3 +116,9 @@ def test_scan_reads_only_the_columns_it_needs(spark, small_dir):
     plan = _plan(spark, out)
     read = re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)
     assert "value" not in read
+
+
+@pytest.mark.parametrize("query", [windows.hopping_rate_mean])
+def test_sliding_windows_shuffle_messages_once(spark, small_dir, query):
+    plan = query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
