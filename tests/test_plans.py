@@ -118,7 +118,7 @@ def test_scan_reads_only_the_columns_it_needs(spark, small_dir):
     assert "value" not in read
 
 
-@pytest.mark.parametrize("query", [windows.hopping_rate_mean, windows.low_rating_users])
+@pytest.mark.parametrize("query", [windows.hopping_rate_mean, windows.low_rating_users, windows.timed_message_count])
 def test_sliding_windows_shuffle_messages_once(spark, small_dir, query):
     plan = query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange ") == 1
